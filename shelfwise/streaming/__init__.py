@@ -1,0 +1 @@
+"""Incremental (Structured Streaming) versions of ingestion and counting jobs."""
