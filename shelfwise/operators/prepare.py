@@ -89,7 +89,7 @@ def user_rating_counts(explicit: DataFrame) -> DataFrame:
 def active_user_ratings(explicit: DataFrame, min_user: int = 20) -> DataFrame:
     """Explicit lines of users with at least ``min_user`` explicit lines."""
     active = user_rating_counts(explicit).where(F.col("n_lines") >= min_user).select("user_id")
-    return explicit.join(active, "user_id", "left_semi")
+    return explicit.join(active, "user_id", "left_semi").select(explicit.columns)
 
 
 def book_rating_counts(active: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def supported_ratings(active: DataFrame, min_book: int = 20, strict: bool = True
     ``ValueError``.
     """
     books = _book_support(active, min_book).select("isbn")
-    out = active.join(books, "isbn", "left_semi")
+    out = active.join(books, "isbn", "left_semi").select(active.columns)
     if strict:
         ensure_not_empty(out, "the support filters")
     return out
