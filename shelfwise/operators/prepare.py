@@ -172,33 +172,59 @@ def prepare_ratings(catalog: DataFrame, lines: DataFrame, min_user: int = 20, mi
     )
 
 
-def _stage(name: str, df: DataFrame, user: str | None, book: str | None) -> DataFrame:
-    cols = [F.count(F.lit(1)).alias("n_rows")]
-    cols.append(F.countDistinct(user).alias("n_users") if user else F.lit(None).cast("bigint").alias("n_users"))
-    cols.append(F.countDistinct(book).alias("n_books") if book else F.lit(None).cast("bigint").alias("n_books"))
-    return df.agg(*cols).select(F.lit(name).alias("stage"), "n_rows", "n_users", "n_books")
+STAGES = ("lines", "parsed", "explicit", "active_users", "supported", "titled")
 
 
 def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 20,
                          min_book: int = 20) -> DataFrame:
-    """Rows, users and books surviving each preparation stage, one row per stage."""
-    coerced = coerce_rating_lines(lines)
-    explicit = explicit_ratings(coerced)
-    active = active_user_ratings(explicit, min_user)
-    supported = supported_ratings(active, min_book, strict=False)
-    titled = prepare_ratings(catalog, lines, min_user, min_book, strict=False)
-    stages = [
-        _stage("lines", lines, None, None),
-        _stage("parsed", coerced, "user_id", "isbn"),
-        _stage("explicit", explicit, "user_id", "isbn"),
-        _stage("active_users", active, "user_id", "isbn"),
-        _stage("supported", supported, "user_id", "isbn"),
-        _stage("titled", titled, "user_id", "book_id"),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    """Rows, users and books surviving each preparation stage, one row per stage.
+
+    One pass over the lines: each line is flagged with the last stage it
+    survives (user counts and per-ISBN support come from aggregations joined
+    back), then expanded into one row per stage it reached and counted per
+    stage. Books are ISBNs up to 'supported' and book ids at 'titled'.
+    """
+    p = _parsed(lines)
+    parsed = F.col("user_id").isNotNull() & F.col("rating").isNotNull() & F.col("isbn").isNotNull()
+    flagged = p.select("seq", "user_id", "isbn", "rating", parsed.alias("_parsed"))
+    flagged = flagged.withColumn("_explicit", F.col("_parsed") & (F.col("rating") != 0))
+    users = (
+        flagged.where("_explicit").groupBy("user_id").agg(F.count(F.lit(1)).alias("_u"))
+        .where(F.col("_u") >= min_user).select("user_id", F.lit(True).alias("_active_user"))
+    )
+    flagged = flagged.join(users, "user_id", "left").withColumn(
+        "_active", F.col("_explicit") & F.coalesce(F.col("_active_user"), F.lit(False)))
+    support = _book_support(flagged.where("_active"), min_book).select("isbn", "first_seq")
+    ids = number_by_seq(support, "first_seq", ["isbn"], out_col="book_id")
+    per_isbn = ids.join(clean_catalog(catalog), "isbn", "left").select(
+        "isbn", F.lit(True).alias("_in_support"),
+        F.when(F.col("title").isNotNull(), F.col("book_id")).alias("_titled_id"))
+    flagged = flagged.join(per_isbn, "isbn", "left")
+    supported = F.col("_active") & F.coalesce(F.col("_in_support"), F.lit(False))
+    def reach(stage: str, book: F.Column) -> F.Column:
+        return F.struct(F.lit(stage).alias("stage"), book.alias("book"))
+
+    reached = F.array_compact(F.array(
+        reach("lines", F.col("isbn")),
+        F.when(F.col("_parsed"), reach("parsed", F.col("isbn"))),
+        F.when(F.col("_explicit"), reach("explicit", F.col("isbn"))),
+        F.when(F.col("_active"), reach("active_users", F.col("isbn"))),
+        F.when(supported, reach("supported", F.col("isbn"))),
+        F.when(supported & F.col("_titled_id").isNotNull(), reach("titled", F.col("_titled_id").cast("string"))),
+    ))
+    per_stage = flagged.select(F.explode(reached).alias("s"), "user_id").select(
+        F.col("s.stage").alias("stage"), "user_id", F.col("s.book").alias("_book"))
+    counted = per_stage.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("user_id").alias("n_users"),
+        F.countDistinct("_book").alias("n_books"),
+    )
+    blank = F.col("stage") == "lines"
+    return counted.select(
+        "stage", "n_rows",
+        F.when(blank, F.lit(None)).otherwise(F.col("n_users")).cast("bigint").alias("n_users"),
+        F.when(blank, F.lit(None)).otherwise(F.col("n_books")).cast("bigint").alias("n_books"),
+    )
 
 
 def users_below_min_after_filter(lines: DataFrame, min_user: int = 20, min_book: int = 20) -> DataFrame:
