@@ -15,7 +15,7 @@ read. Prefer Parquet between stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import require_columns
@@ -38,7 +38,9 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL; a quoted "" stays an empty string. The
+    # reader maps unquoted empties to this sentinel, which Spark then nulls.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
@@ -100,12 +102,14 @@ def read_books_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ratings export (``User-ID,ISBN,Book-Rating``) as text, with a file-order ``seq``.
 
-    ``seq`` orders lines by file, then by position within the file, so "first
-    appearance" is well defined across splits.
+    ``seq`` (bigint, 0-based) numbers lines by file path, then by position in
+    the file, so "first appearance" is well defined across splits. Each split
+    is numbered locally; split offsets come from a table with one row per
+    split, so no task ever sees more than its own split.
     """
     raw = spark.read.options(**{**_READ_OPTIONS, "multiLine": "false"}).csv(path)
     require_columns(raw, ["User-ID", "ISBN", "Book-Rating"], "ratings CSV")
-    ordered = raw.select(
+    lines = raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -113,6 +117,10 @@ def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("ISBN").alias("isbn"),
         F.col("`Book-Rating`").alias("rating"),
     )
-    return ordered.select(
-        F.struct("_file", "_block", "_pos").alias("seq"), "user_id", "isbn", "rating"
+    splits = lines.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("seq"), "user_id", "isbn", "rating"
     )
