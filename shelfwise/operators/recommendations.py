@@ -107,3 +107,26 @@ def user_recommendation_view(recs: DataFrame, ratings: DataFrame, requests: Data
     ranked = rank_user_lists(mine)
     view = with_score_band(attach_rater_counts(ranked, ratings), high, mid)
     return view.select("user_id", "rank", "book_id", "title", "rated_by_users", "score", "band")
+
+
+def request_coverage(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per UTC day of ``requested_at``: requests, blank ones, unknown users and the share served.
+
+    A request is served when its user has at least one rating, so the list
+    page is not empty. Known users come from a distinct-users table joined
+    to the requests (sized at run time by adaptive execution).
+    """
+    known = ratings.select("user_id").distinct().withColumn("_known", F.lit(True))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("requested_at")) / F.lit(86400)).cast("int"))
+    tagged = requests.join(known, "user_id", "left").select(
+        day.alias("day"),
+        F.col("user_id").isNull().alias("_blank"),
+        F.coalesce(F.col("_known"), F.lit(False)).alias("_served"),
+    )
+    counted = tagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("_blank"), 1)).alias("n_blank"),
+        F.count(F.when(~F.col("_blank") & ~F.col("_served"), 1)).alias("n_unknown_user"),
+        F.count(F.when(F.col("_served"), 1)).alias("n_served"),
+    )
+    return counted.withColumn("served_share", F.col("n_served") / F.col("n_requests"))

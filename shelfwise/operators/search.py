@@ -296,3 +296,13 @@ def batch_search_also_liked(searches: DataFrame, ratings: DataFrame, k: int = 10
     return _per_search(classified, ranked).select(
         "search_id", "rank", "book_id", "title", "rated_by_users", "avg_rating")
 
+
+
+def search_volume_by_day(searches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Searches per UTC day of ``searched_at`` and outcome, with distinct stripped queries."""
+    outcomes = search_query_outcomes(searches, ratings)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("searched_at")) / F.lit(86400)).cast("int"))
+    tagged = searches.select("search_id", day.alias("day"), strip_text("query").alias("q")).join(
+        outcomes.select("search_id", "outcome"), "search_id")
+    return tagged.groupBy("day", "outcome").agg(
+        F.count(F.lit(1)).alias("n_searches"), F.countDistinct("q").alias("n_queries"))

@@ -112,3 +112,8 @@ def batch_search_top_matches(spark: SparkSession, folder: str, k: int = 10) -> D
 def batch_search_also_liked(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 8.0) -> DataFrame:
     return S.batch_search_also_liked(read_title_searches(spark, folder), read_book_ratings(spark, folder),
                                      k, min_rating)
+
+
+def search_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per day and outcome, to follow search quality over time."""
+    return S.search_volume_by_day(read_title_searches(spark, folder), read_book_ratings(spark, folder))

@@ -109,6 +109,11 @@ def save_and_reload_model(spark: SparkSession, folder: str, model_dir: str | Non
         "prediction_fitted", "prediction_loaded")
 
 
+def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: recommendation requests, blank ones, unknown users and the share that can be served."""
+    return R.request_coverage(read_rec_requests(spark, folder), read_book_ratings(spark, folder))
+
+
 def holdout_metrics(fitted: HoldoutModel, k: int = 10, threshold: float = 4.0) -> DataFrame:
     """Error over scored test rows and ranking quality of train users with relevant test books.
 

@@ -18,3 +18,10 @@ WHERE split = 'test' AND rating >= 4 GROUP BY user_id"""
 
 ALS_INPUT_RATINGS_SQL = """SELECT CAST(user_id AS INT) AS user_id, CAST(book_id AS INT) AS book_id, rating
 FROM book_ratings WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND rating IS NOT NULL"""
+
+REQUEST_COVERAGE_SQL = """SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS n_requests,
+  count(*) FILTER (WHERE user_id IS NULL) AS n_blank,
+  count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM book_ratings)) AS n_unknown_user,
+  count(*) FILTER (WHERE user_id IN (SELECT user_id FROM book_ratings)) AS n_served,
+  count(*) FILTER (WHERE user_id IN (SELECT user_id FROM book_ratings)) / count(*) AS served_share
+FROM rec_requests GROUP BY 1"""

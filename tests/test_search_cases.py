@@ -66,3 +66,21 @@ def test_salted_co_liking_equals_unsalted(spark):
     salted = S.also_liked_all_books(df, k=5, slice_size=3).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
     assert len(plain) == 60 * 5
+
+
+def test_search_volume_by_day_matches_per_search_outcomes(spark, ratings):
+    import datetime as dt
+
+    day1, day2 = dt.datetime(2024, 3, 1, 23, 59), dt.datetime(2024, 3, 2, 0, 1)
+    rows = [(1, "dune", day1), (2, " dune ", day1), (3, "(", day1), (4, None, day2), (5, "zzz", day2),
+            (6, "b", day2)]
+    searches = spark.createDataFrame(rows, "search_id bigint, query string, searched_at timestamp")
+    got = {(r.day.isoformat(), r.outcome): (r.n_searches, r.n_queries)
+           for r in S.search_volume_by_day(searches, ratings).collect()}
+    outcome = {r.search_id: r.outcome for r in S.search_query_outcomes(searches, ratings).collect()}
+    want = {}
+    for sid, q, at in rows:
+        key = (at.date().isoformat(), outcome[sid])
+        n, qs = want.get(key, (0, set()))
+        want[key] = (n + 1, qs | ({q.strip()} if q is not None else set()))
+    assert got == {k: (n, len(qs)) for k, (n, qs) in want.items()}
