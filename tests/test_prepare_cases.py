@@ -1,7 +1,6 @@
 """Preparation on small hand-built tables (made-up rows) covering the parsing and filter rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
@@ -76,7 +75,8 @@ def test_dense_ids_ignore_partitioning(lines):
     active = P.active_user_ratings(P.explicit_ratings(P.coerce_rating_lines(lines)), 2)
     a = sorted(map(tuple, P.dense_book_ids(active, 2).collect()))
     b = sorted(map(tuple, P.dense_book_ids(active.repartition(5), 2).collect()))
-    assert a == b == [("0001", 2, 3), ("0002", 1, 2)] or a == b
+    # ISBNs with two active lines, numbered by first appearance: 0004 (seq 1), 0002 (seq 2), 0001 (seq 3)
+    assert a == b == [("0001", 3, 3), ("0002", 2, 2), ("0004", 1, 1)]
 
 
 def test_stage_counts_never_rise(lines, catalog):
@@ -85,4 +85,3 @@ def test_stage_counts_never_rise(lines, catalog):
     counts = [rows[s] for s in order]
     assert counts == sorted(counts, reverse=True)
     assert rows["titled"] == 5 and rows["lines"] == 13
-    assert F is not None
