@@ -205,15 +205,50 @@ def classify_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def match_titles(patterns: DataFrame, titles: DataFrame,
-                 max_broadcast: int = MAX_BROADCAST_PATTERNS) -> DataFrame:
-    """(q, title) pairs where ``title`` matches pattern ``q``.
-
-    Both inputs should be distinct. A regular expression has no join key, so
-    the patterns are broadcast (behind a count check) and each task tests
-    its slice of titles against them. Beyond ``max_broadcast`` patterns the
-    pattern table is cut into hash rounds, each broadcast in turn.
+# Patterns of plain ASCII text with no regular-expression metacharacters. Such a
+# pattern matches exactly the titles containing it, ignoring case.
+_PLAIN_ASCII = r"^[A-Za-z0-9 ,:;'!\"#%&/<>=@_`~-]{3,}$"
+
+# Non-ASCII characters that match an ASCII letter under Java's Unicode
+# case-insensitive matching, and that letter: capital I with dot above,
+# dotless i, long s, Kelvin sign.
+_FOLD_FROM = "\u0130\u0131\u017f\u212a"
+_FOLD_TO = "iisk"
+
+
+def _folded(c: Column) -> Column:
+    """Lower-case text in which every character that can match an ASCII letter is that letter."""
+    return F.lower(F.translate(c, _FOLD_FROM, _FOLD_TO))
+
+
+def _trigrams(c: Column) -> Column:
+    """Distinct 3-character substrings of ``c`` (empty for shorter text)."""
+    n = F.length(c)
+    grams = F.transform(F.sequence(F.lit(1), n - 2), lambda i: c.substr(i, F.lit(3)))
+    return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    return pairs.where(title_matches(F.col("title"), F.col("q"))).select("q", "title")
+
+
+def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
+    """Plain-text patterns: candidate titles share the pattern's rarest trigram, then the regex decides.
+
+    A title containing the pattern contains every trigram of it, so the
+    candidate join on the rarest one never misses a match; it is an
+    equi-join, so no pattern is tested against every title.
     """
+    title_grams = titles.select("title", F.explode(_trigrams(_folded(F.col("title")))).alias("gram"))
+    freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    pattern_grams = patterns.select("q", F.explode(_trigrams(F.lower(F.col("q")))).alias("gram"))
+    rarest = pattern_grams.join(freq, "gram", "left").groupBy("q").agg(
+        F.min_by("gram", F.coalesce(F.col("n"), F.lit(0))).alias("gram"))
+    return _verified(rarest.join(title_grams, "gram"))
+
+
+def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int) -> DataFrame:
+    """Any pattern: broadcast the patterns (in rounds of ``max_broadcast``) and test each title."""
     n = patterns.count()
     rounds = max(1, -(-n // max_broadcast))
 
@@ -230,6 +265,24 @@ def match_titles(patterns: DataFrame, titles: DataFrame,
     return out
 
 
+def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS,
+                 use_index: bool = True) -> DataFrame:
+    """(q, title) pairs where ``title`` matches pattern ``q``; both inputs distinct.
+
+    Plain ASCII-text patterns of three or more characters go through a
+    trigram index of the titles (an equi-join). Other patterns are real
+    regular expressions with no join key: they are broadcast behind a count
+    check, in several rounds beyond ``max_broadcast``, and every title is
+    tested against them.
+    """
+    if not use_index:
+        return _match_by_broadcast(patterns, titles, max_broadcast)
+    plain = F.col("q").rlike(_PLAIN_ASCII)
+    indexed = _match_by_trigram(patterns.where(plain), titles)
+    scanned = _match_by_broadcast(patterns.where(~plain), titles, max_broadcast)
+    return indexed.unionByName(scanned)
+
+
 def batch_match_stats(searches: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classified searches and the matching groups of every valid pattern.
 

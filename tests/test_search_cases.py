@@ -84,3 +84,29 @@ def test_search_volume_by_day_matches_per_search_outcomes(spark, ratings):
         n, qs = want.get(key, (0, set()))
         want[key] = (n + 1, qs | ({q.strip()} if q is not None else set()))
     assert got == {k: (n, len(qs)) for k, (n, qs) in want.items()}
+
+
+def test_trigram_index_agrees_with_scanning(spark, data_root):
+    import os
+
+    from shelfwise.sources.tables import read_book_ratings, read_title_searches
+
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, scale)
+        classified = S.classify_searches(read_title_searches(spark, folder))
+        patterns = classified.where(F.col("status") == "valid").select("q").distinct()
+        titles = read_book_ratings(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
+        fast = S.match_titles(patterns, titles)
+        slow = S.match_titles(patterns, titles, use_index=False)
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
+def test_trigram_index_folds_special_letters(spark):
+    # made-up titles with characters that match ASCII letters case-insensitively
+    titles = spark.createDataFrame([("İstanbul",), ("Maſſ",), ("5 Kelvin",), ("Harbor",),
+                                    ("harbour",), ("HARBOR LIGHTS",)], "title string")
+    patterns = spark.createDataFrame([("istanbul",), ("mass",), ("5 kelvin",), ("harbor",), ("bou",)], "q string")
+    fast = sorted(map(tuple, S.match_titles(patterns, titles).collect()))
+    slow = sorted(map(tuple, S.match_titles(patterns, titles, use_index=False).collect()))
+    assert fast == slow
+    assert ("harbor", "HARBOR LIGHTS") in fast and ("istanbul", "İstanbul") in fast
