@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.recommendations import flatten_recs, list_order
 from shelfwise.operators.ordering import top_k_per_group
 from shelfwise.operators.split import complete_ratings
+from shelfwise.session import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -40,27 +41,46 @@ def als_input(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AlsParams:
-    """Model settings; block counts are fixed so a seed reproduces the model."""
+    """Model settings.
+
+    Block counts default to the session's shuffle partitions (at least 10),
+    so the factor blocks grow with the cluster; a given seed and block count
+    reproduce the model.
+    """
 
     rank: int = 20
     max_iter: int = 10
     reg: float = 0.1
     nonnegative: bool = True
     seed: int = 42
-    user_blocks: int = 10
-    item_blocks: int = 10
+    user_blocks: int | None = None
+    item_blocks: int | None = None
+    checkpoint_interval: int = 5
+
+
+def _blocks(train: DataFrame, given: int | None) -> int:
+    if given:
+        return given
+    return max(10, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit explicit-feedback ALS on the complete rows of ``train``."""
+    """Fit explicit-feedback ALS on the complete rows of ``train``.
+
+    The factor lineage is checkpointed to the shared folder every
+    ``checkpoint_interval`` iterations, so a lost executor does not replay
+    every earlier iteration.
+    """
+    shared_root(train.sparkSession)
     als = ALS(
+        checkpointInterval=params.checkpoint_interval,
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg,
         nonnegative=params.nonnegative,
         seed=params.seed,
-        numUserBlocks=params.user_blocks,
-        numItemBlocks=params.item_blocks,
+        numUserBlocks=_blocks(train, params.user_blocks),
+        numItemBlocks=_blocks(train, params.item_blocks),
         userCol="user_id",
         itemCol="book_id",
         ratingCol="rating",
