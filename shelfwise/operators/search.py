@@ -247,9 +247,9 @@ def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     return _verified(rarest.join(title_grams, "gram"))
 
 
-def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int) -> DataFrame:
+def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int, n: int | None = None) -> DataFrame:
     """Any pattern: broadcast the patterns (in rounds of ``max_broadcast``) and test each title."""
-    n = patterns.count()
+    n = patterns.count() if n is None else n
     rounds = max(1, -(-n // max_broadcast))
 
     def one(p: DataFrame) -> DataFrame:
@@ -265,18 +265,27 @@ def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: i
     return out
 
 
+# Up to this many distinct patterns, every title is simply tested against all
+# of them (work linear in titles). Beyond it, plain-text patterns use the index.
+SCAN_ALL_PATTERNS = 2_000
+
+
 def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS,
-                 use_index: bool = True) -> DataFrame:
+                 use_index: bool | None = None) -> DataFrame:
     """(q, title) pairs where ``title`` matches pattern ``q``; both inputs distinct.
 
-    Plain ASCII-text patterns of three or more characters go through a
-    trigram index of the titles (an equi-join). Other patterns are real
-    regular expressions with no join key: they are broadcast behind a count
-    check, in several rounds beyond ``max_broadcast``, and every title is
-    tested against them.
+    A regular expression has no join key, so patterns are broadcast behind a
+    count check and every title is tested against them. When there are more
+    than ``SCAN_ALL_PATTERNS`` patterns (or ``use_index`` is set), plain
+    ASCII-text patterns of three or more characters instead go through a
+    trigram index of the titles (an equi-join), and only true regular
+    expressions are scanned, in rounds of ``max_broadcast``.
     """
+    n = patterns.count()
+    if use_index is None:
+        use_index = n > SCAN_ALL_PATTERNS
     if not use_index:
-        return _match_by_broadcast(patterns, titles, max_broadcast)
+        return _match_by_broadcast(patterns, titles, max_broadcast, n)
     plain = F.col("q").rlike(_PLAIN_ASCII)
     indexed = _match_by_trigram(patterns.where(plain), titles)
     scanned = _match_by_broadcast(patterns.where(~plain), titles, max_broadcast)

@@ -96,7 +96,7 @@ def test_trigram_index_agrees_with_scanning(spark, data_root):
         classified = S.classify_searches(read_title_searches(spark, folder))
         patterns = classified.where(F.col("status") == "valid").select("q").distinct()
         titles = read_book_ratings(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
-        fast = S.match_titles(patterns, titles)
+        fast = S.match_titles(patterns, titles, use_index=True)
         slow = S.match_titles(patterns, titles, use_index=False)
         assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
 
@@ -106,7 +106,7 @@ def test_trigram_index_folds_special_letters(spark):
     titles = spark.createDataFrame([("İstanbul",), ("Maſſ",), ("5 Kelvin",), ("Harbor",),
                                     ("harbour",), ("HARBOR LIGHTS",)], "title string")
     patterns = spark.createDataFrame([("istanbul",), ("mass",), ("5 kelvin",), ("harbor",), ("bou",)], "q string")
-    fast = sorted(map(tuple, S.match_titles(patterns, titles).collect()))
+    fast = sorted(map(tuple, S.match_titles(patterns, titles, use_index=True).collect()))
     slow = sorted(map(tuple, S.match_titles(patterns, titles, use_index=False).collect()))
     assert fast == slow
     assert ("harbor", "HARBOR LIGHTS") in fast and ("istanbul", "İstanbul") in fast
