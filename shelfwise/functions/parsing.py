@@ -20,26 +20,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a plain decimal number can contain.
+_NUMBER_CHARS = "0123456789+-.eE"
+
+
+def _only(text: Column, chars: str) -> Column:
+    return F.translate(text, chars, "") == ""
+
+
 def parse_integral(c: Column | str) -> Column:
     """A ``bigint`` when the trimmed text is an integral number, else NULL.
 
     ``'7.0'`` and ``' 7 '`` give 7 and ``'1e3'`` gives 1000; ``'7.5'``,
     ``'abc'``, ``'12a'`` and values outside the ``bigint`` range give NULL.
-    The value passes through ``decimal(38,18)`` so large ids keep every digit.
+    Plain digit strings take a direct integer cast; anything else passes
+    through ``decimal(38,18)`` so large ids keep every digit.
     """
     text = F.trim(_col(c))
+    direct = F.when(_only(text, "0123456789+-"), text.try_cast("bigint"))
     as_decimal = text.try_cast("decimal(38,18)")
     integral = as_decimal == F.floor(as_decimal)
-    return F.when(text.rlike(DECIMAL_PATTERN) & integral, as_decimal.try_cast("bigint"))
+    general = F.when(text.rlike(DECIMAL_PATTERN) & integral, as_decimal.try_cast("bigint"))
+    return F.coalesce(direct, general)
 
 
 def parse_finite(c: Column | str) -> Column:
     """A ``double`` when the trimmed text is a finite decimal number, else NULL.
 
     ``' 9'`` gives 9.0 and ``'7.5'``, ``'-1'`` and ``'11'`` keep their values;
-    ``'NaN'``, ``'x'``, empty text and NULL give NULL.
+    ``'NaN'``, ``'x'``, ``'1d'``, empty text and NULL give NULL. Text made only
+    of digits, signs, points and exponent marks that casts to a number is
+    exactly a plain decimal number, so no pattern match is needed.
     """
     text = F.trim(_col(c))
     value = text.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(text.rlike(DECIMAL_PATTERN) & finite, value)
+    return F.when(value.isNotNull() & _only(text, _NUMBER_CHARS) & finite, value)

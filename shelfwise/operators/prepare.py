@@ -1,6 +1,7 @@
 """From raw catalog and rating lines to the prepared ratings table.
 
-Pipeline (every step is lazy except the emptiness check):
+Pipeline (lazy, except that the strict emptiness check materializes the
+small per-ISBN table it checks):
 
     rating lines --parse--> coerced --rating != 0--> explicit
         --users with >= min_user lines--> active
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_finite, parse_integral
 from shelfwise.operators.ordering import number_by_seq
+from shelfwise.session import cut_lineage
 from shelfwise.sources.tables import require_columns
 
 RATING_FIELDS = ("user_id", "isbn", "rating")
@@ -117,14 +119,16 @@ def ensure_not_empty(df: DataFrame, what: str) -> None:
 def supported_ratings(active: DataFrame, min_book: int = 20, strict: bool = True) -> DataFrame:
     """Active lines of ISBNs with at least ``min_book`` active lines.
 
-    With ``strict`` the emptiness of the result is checked eagerly and raises
-    ``ValueError``.
+    With ``strict`` the qualifying ISBNs (a table with one row per ISBN) are
+    materialized to the shared checkpoint folder first, checked for emptiness
+    (raising ``ValueError``) and reused by the filter, so the lines are not
+    aggregated twice.
     """
     books = _book_support(active, min_book).select("isbn")
-    out = active.join(books, "isbn", "left_semi").select(active.columns)
     if strict:
-        ensure_not_empty(out, "the support filters")
-    return out
+        books = cut_lineage(books)
+        ensure_not_empty(books, "the support filters")
+    return active.join(books, "isbn", "left_semi").select(active.columns)
 
 
 def dense_book_ids(active: DataFrame, min_book: int = 20) -> DataFrame:
@@ -165,6 +169,7 @@ def prepare_ratings(catalog: DataFrame, lines: DataFrame, min_user: int = 20, mi
     active = active_user_ratings(explicit_ratings(coerce_rating_lines(lines)), min_user)
     ids = dense_book_ids(active, min_book)
     if strict:
+        ids = cut_lineage(ids)
         ensure_not_empty(ids, "the support filters")
     per_isbn = ids.join(clean_catalog(catalog), "isbn").select("isbn", "book_id", "title")
     return active.join(per_isbn, "isbn").select(
