@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.recommendations import flatten_recs, list_order
 from shelfwise.operators.ordering import top_k_per_group
 from shelfwise.operators.split import complete_ratings
-from shelfwise.session import shared_root
+from shelfwise.session import cut_lineage, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -119,29 +119,37 @@ def recommend_for(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
     return flatten_recs(model.recommendForUserSubset(subset, k))
 
 
-def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 10, pool: int | None = None) -> DataFrame:
     """Top ``k`` books each user has not rated, exactly.
 
-    A user who rated ``d`` books needs at most ``k + d`` candidates. Users are
-    grouped into tiers by the next power of two of ``d`` and each tier asks
-    the blocked top-k routine for ``k + 2**tier`` candidates, so no fixed cap
-    drops a heavy rater's recommendations. There are at most ~32 tiers.
+    Every user first gets ``k + pool`` candidates from the blocked top-k
+    routine (``pool`` defaults to ``2 * k``). A user's list is final when at
+    least ``k`` candidates are unrated (the best unrated books are then among
+    them) or when the user rated at most ``pool`` books (the candidates then
+    hold every book the user could be shown). Remaining users, typically a
+    few heavy raters, are asked again with a pool four times larger, so no
+    fixed cap ever drops a recommendation. Each round's lists (at most ``k``
+    rows per user) are checkpointed to the shared folder.
     """
     rated = complete_ratings(ratings).select("user_id", "book_id").distinct()
-    degree = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    tiered = degree.withColumn("tier", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)))).cast("int"))
-    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
-    candidates = None
-    for t in tiers:
-        users = tiered.where(F.col("tier") == t).select("user_id")
-        part = recommend_for(model, users, k + 2**t)
-        candidates = part if candidates is None else candidates.unionByName(part)
-    if candidates is None:
-        return model.userFactors.limit(0).select(
-            F.col("id").cast("bigint").alias("user_id"), F.lit(1).alias("rank"),
-            F.col("id").cast("bigint").alias("book_id"), F.lit(0.0).cast("float").alias("score"))
-    unrated = candidates.drop("rank").join(rated, ["user_id", "book_id"], "left_anti")
-    return top_k_per_group(unrated, ["user_id"], list_order(), k).select("user_id", "rank", "book_id", "score")
+    pending = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+    pool = pool or 2 * k
+    rounds = []
+    while True:
+        candidates = recommend_for(model, pending.select("user_id"), k + pool).drop("rank")
+        unrated = candidates.join(rated, ["user_id", "book_id"], "left_anti")
+        top = cut_lineage(top_k_per_group(unrated, ["user_id"], list_order(), k))
+        full = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+        settled = pending.where(F.col("d") <= pool).select("user_id").unionByName(full.select("user_id"))
+        rounds.append(top.join(settled, "user_id", "left_semi"))
+        pending = cut_lineage(pending.join(settled, "user_id", "left_anti"))
+        if pending.isEmpty():
+            break
+        pool *= 4
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out.select("user_id", "rank", "book_id", "score")
 
 
 def save_model(model: ALSModel, path: str) -> None:

@@ -86,3 +86,24 @@ def test_planted_low_rank_is_recovered(spark, data_root):
     preds = ML.predict(model, SP.side(split, "test"))
     rmse = preds.select(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     assert rmse < 0.5
+
+
+def test_unrated_recommendations_equal_brute_force(ratings):
+    complete = SP.complete_ratings(ratings)
+    model = ML.fit_als(complete, ML.AlsParams(max_iter=3))
+    # a pool of 1 forces several rounds for users with many rated books
+    recs = ML.recommend_unrated(model, complete, 5, pool=1).collect()
+    u = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    b = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    rated = {}
+    for r in complete.select("user_id", "book_id").collect():
+        rated.setdefault(r.user_id, set()).add(r.book_id)
+    got = {}
+    for r in recs:
+        got.setdefault(r.user_id, []).append(r)
+    for user, vec in u.items():
+        scores = sorted((float(vec @ f) for book, f in b.items() if book not in rated[user]), reverse=True)
+        rows = sorted(got.get(user, []), key=lambda r: r.rank)
+        assert len(rows) == min(5, len(scores))
+        for row, want in zip(rows, scores):
+            assert row.score == pytest.approx(want, rel=1e-4, abs=1e-4)
