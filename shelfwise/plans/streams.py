@@ -47,6 +47,6 @@ def stream_daily_rating_counts(spark: SparkSession, folder: str, work: str | Non
 def incremental_book_stats(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Book statistics kept current by per-batch upserts of the changed groups."""
     root = work or new_work_dir(spark, "incremental-book-stats")
-    _finish(I.start_incremental_book_stats(I.book_ratings_stream(spark, folder), f"{root}/keys",
-                                           f"{root}/stats", f"{root}/_checkpoint"))
+    _finish(I.start_incremental_book_stats(I.book_ratings_stream(spark, folder), f"{root}/stats",
+                                           f"{root}/_checkpoint"))
     return I.read_book_stats(spark, f"{root}/stats")

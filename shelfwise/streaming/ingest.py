@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,50 +156,71 @@ def read_daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # --- book statistics kept current by upserts -----------------------------------------------
 
+STATS_SCHEMA = "book_id bigint, title string, rated_by_users bigint, s double, c bigint"
 
-def book_stats_writer(spark: SparkSession, keys_root: str, stats_root: str) -> BatchWriter:
-    """Per batch: record changed (book, title, user) totals, then upsert the changed groups' stats."""
+
+def _previous_stats(spark: SparkSession, stats_root: str, batch_id: int) -> DataFrame:
+    """Newest totals per group written by batches before ``batch_id`` (none for the first batch)."""
+    try:
+        rows = spark.read.schema(f"{STATS_SCHEMA}, batch bigint").parquet(stats_root)
+    except AnalysisException:  # no batch has written yet
+        return spark.createDataFrame([], STATS_SCHEMA)
+    earlier = rows.where(F.col("batch") < batch_id)
+    return earlier.groupBy("book_id", "title").agg(
+        *[F.max_by(c, "batch").alias(c) for c in ("rated_by_users", "s", "c")])
+
+
+def book_stats_writer(spark: SparkSession, stats_root: str) -> BatchWriter:
+    """Per batch: add the batch's deltas to the changed groups' totals and write those groups."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _upsert_stats(batch, batch_id)
+            is_row = F.col("kind") == "row"
+            deltas = batch.groupBy("book_id", "title").agg(
+                F.count(F.when(F.col("kind") == "first", 1)).alias("du"),
+                F.sum(F.when(is_row, F.col("rating").cast("double"))).alias("ds"),
+                F.count(F.when(is_row, F.col("rating"))).alias("dc"),
+            )
+            prev = _previous_stats(spark, stats_root, batch_id).join(
+                deltas.select("book_id", "title"), ["book_id", "title"], "left_semi")
+            totals = deltas.join(prev, ["book_id", "title"], "left").select(
+                "book_id", "title",
+                (F.coalesce("rated_by_users", F.lit(0)) + F.col("du")).alias("rated_by_users"),
+                (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
+                (F.coalesce("c", F.lit(0)) + F.col("dc")).alias("c"),
+            )
+            _write_batch(totals, stats_root, batch_id)
         finally:
             batch.unpersist()
 
-    def _upsert_stats(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, keys_root, batch_id)
-        changed = batch.select("book_id", "title").distinct()
-        keys = _latest(spark, keys_root, "book_id bigint, title string, user_id bigint, n bigint, s double, c bigint",
-                       ["book_id", "title", "user_id"], ["n", "s", "c"])
-        fresh = keys.join(changed, ["book_id", "title"], "left_semi").groupBy("book_id", "title").agg(
-            F.count(F.lit(1)).alias("rated_by_users"),
-            (F.sum("s") / F.sum("c")).alias("avg_rating"),
-        )
-        _write_batch(fresh, stats_root, batch_id)
-
     return write
 
 
-def start_incremental_book_stats(ratings: DataFrame, keys_root: str, stats_root: str, checkpoint: str,
+def start_incremental_book_stats(ratings: DataFrame, stats_root: str, checkpoint: str,
                                  available_now: bool = True) -> StreamingQuery:
-    """Keep per-(book, title) distinct raters and mean rating current as ratings stream in."""
+    """Keep per-(book, title) distinct raters and mean rating current as ratings stream in.
+
+    The stream carries every titled row ('row') plus, from Spark's streaming
+    de-duplication on (book, title, user), the first row of each user in each
+    group ('first'). A batch therefore knows its new raters, rating sum and
+    rating count per group without reading any per-user table; only the
+    changed groups' previous totals are read, and their new totals are
+    upserted.
+    """
     spark = ratings.sparkSession
-    titled = ratings.where(F.col("title").isNotNull())
-    per_key = titled.groupBy("book_id", "title", "user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("rating").cast("double")).alias("s"),
-        F.count("rating").alias("c"),
-    )
-    writer = book_stats_writer(spark, keys_root, stats_root)
-    return _run(per_key.writeStream.outputMode("update"), checkpoint, writer, available_now)
+    titled = ratings.where(F.col("title").isNotNull()).select("book_id", "title", "user_id", "rating")
+    rows = titled.withColumn("kind", F.lit("row"))
+    firsts = titled.dropDuplicates(["book_id", "title", "user_id"]).withColumn("kind", F.lit("first"))
+    both = rows.unionByName(firsts)
+    return _run(both.writeStream, checkpoint, book_stats_writer(spark, stats_root), available_now)
 
 
 def read_book_stats(spark: SparkSession, stats_root: str) -> DataFrame:
-    """The current stats table: newest upserted row per (book, title)."""
-    latest = _latest(spark, stats_root, "book_id bigint, title string, rated_by_users bigint, avg_rating double",
-                     ["book_id", "title"], ["rated_by_users", "avg_rating"])
-    return latest.select("book_id", "title", "rated_by_users", "avg_rating")
+    """The current stats table: newest upserted totals per (book, title)."""
+    latest = _latest(spark, stats_root, STATS_SCHEMA, ["book_id", "title"], ["rated_by_users", "s", "c"])
+    return latest.select("book_id", "title", "rated_by_users",
+                         F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_rating"))
 
 
 def rating_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:

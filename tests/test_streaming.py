@@ -61,9 +61,26 @@ def test_incremental_book_stats(spark, data_root):
     folder = new_work_dir(spark, "stream-input").removeprefix("file:")
     _split_into_files(ratings, folder, "book_ratings", 3)
     root = new_work_dir(spark, "stream-out")
-    q = I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), f"{root}/k", f"{root}/s",
-                                       f"{root}/_cp")
+    q = I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), f"{root}/s", f"{root}/_cp")
     q.awaitTermination()
     got = [(a, b, c, round(d, 9) if d is not None else None) for a, b, c, d in _rows(I.read_book_stats(spark, f"{root}/s"))]
     want = [(a, b, c, round(d, 9) if d is not None else None) for a, b, c, d in _rows(T.book_stats(ratings))]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_incremental_book_stats_resumes_after_restart(spark, data_root):
+    ratings = read_book_ratings(spark, os.path.join(data_root, "odd"))
+    first, second = ratings.randomSplit([0.5, 0.5], seed=3)
+    folder = new_work_dir(spark, "stream-input").removeprefix("file:")
+    _split_into_files(first, folder, "book_ratings-a", 2)
+    root = new_work_dir(spark, "stream-out")
+    args = (f"{root}/s", f"{root}/_cp")
+    I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), *args).awaitTermination()
+    _split_into_files(second, folder, "book_ratings-b", 2)  # new files arrive while the job is stopped
+    I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), *args).awaitTermination()
+    I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), *args).awaitTermination()
+
+    def rounded(df):
+        return sorted(((a, b, c, None if d is None else round(d, 9)) for a, b, c, d in df.collect()), key=str)
+
+    assert rounded(I.read_book_stats(spark, f"{root}/s")) == rounded(T.book_stats(ratings))
