@@ -10,10 +10,12 @@ table format:
   mode, so a batch replayed after a failure replaces its earlier partial
   output instead of duplicating it.
 
-Counting jobs keep Spark-managed state per (key, user) and emit, per batch,
-the keys whose totals changed ("update" mode). Readers take the newest row
-per key and aggregate it, which gives the current table after every batch.
-Late rows need no special path: their key's total simply changes again.
+Counting jobs keep running totals per key (rows, distinct users, value sum
+and count). Spark's streaming de-duplication on (key, user) flags each
+user's first row per key, so every batch computes per-key deltas, adds them
+to the changed keys' previous totals and writes those keys: the table is
+current after every batch, and readers take the newest row per key. Late
+rows need no special path: their key's totals simply change again.
 """
 
 from __future__ import annotations
@@ -102,125 +104,129 @@ CLEAN_SCHEMA = "seq bigint, user_id bigint, isbn string, rating double"
 REJECTED_SCHEMA = "seq bigint, user_id string, isbn string, rating string, reason string"
 
 
-# --- running per-key counts --------------------------------------------------------------
+# --- running totals per key, upserted per batch ----------------------------------------------
 
 
-def _upsert_writer(output: str) -> BatchWriter:
+def _schema_of(df: DataFrame, cols: list[str]) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return ", ".join(f"`{c}` {fields[c]}" for c in cols)
+
+
+def _latest(spark: SparkSession, root: str, schema: str, keys: list[str], values: list[str],
+            before: int | None = None) -> DataFrame:
+    """Newest emitted row per key across the batches under ``root`` (optionally only earlier batches)."""
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(root)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    return rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col("batch")).alias(v) for v in values])
+
+
+_TOTALS = ["n", "users", "s", "c"]
+
+
+def totals_writer(spark: SparkSession, root: str, keys: list[str], key_schema: str) -> BatchWriter:
+    """Per batch: add the batch's deltas to the changed keys' totals and write those keys."""
+    schema = f"{key_schema}, n bigint, users bigint, s double, c bigint"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output, batch_id)
+        batch.persist()
+        try:
+            is_row = F.col("kind") == "row"
+            deltas = batch.groupBy(*keys).agg(
+                F.count(F.when(is_row, 1)).alias("dn"),
+                F.count(F.when(F.col("kind") == "first", 1)).alias("du"),
+                F.sum(F.when(is_row, F.col("value").cast("double"))).alias("ds"),
+                F.count(F.when(is_row, F.col("value"))).alias("dc"),
+            )
+            try:
+                prev = _latest(spark, root, schema, keys, _TOTALS, before=batch_id)
+            except AnalysisException:  # no batch has written yet
+                prev = spark.createDataFrame([], schema)
+            prev = prev.join(deltas.select(*keys), keys, "left_semi")
+            totals = deltas.join(prev, keys, "left").select(
+                *keys,
+                (F.coalesce("n", F.lit(0)) + F.col("dn")).alias("n"),
+                (F.coalesce("users", F.lit(0)) + F.col("du")).alias("users"),
+                (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
+                (F.coalesce("c", F.lit(0)) + F.col("dc")).alias("c"),
+            )
+            _write_batch(totals, root, batch_id)
+        finally:
+            batch.unpersist()
 
     return write
 
 
-def _latest(spark: SparkSession, root: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest emitted row per key across all batches."""
-    rows = spark.read.schema(f"{schema}, batch bigint").parquet(root)
-    return rows.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col("batch")).alias(v) for v in values]
-    )
+def start_running_totals(rows: DataFrame, keys: list[str], user: str, value: str, root: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep, per key, rows seen, distinct users, and the sum and count of ``value``.
+
+    The stream carries every row ('row') plus, from Spark's streaming
+    de-duplication on (key, user), the first row of each user per key
+    ('first'). A batch therefore knows its new users per key without reading
+    any per-user table; it reads only the changed keys' previous totals and
+    upserts their new totals under ``root``. The de-duplication state is the
+    only per-(key, user) data, and Spark keeps it in the checkpoint.
+    """
+    base = rows.select(*keys, F.col(user).alias("user"), F.col(value).alias("value"))
+    tagged = base.withColumn("kind", F.lit("row")).unionByName(
+        base.dropDuplicates([*keys, "user"]).withColumn("kind", F.lit("first")))
+    writer = totals_writer(rows.sparkSession, root, keys, _schema_of(rows, keys))
+    return _run(tagged.writeStream, checkpoint, writer, available_now)
+
+
+def read_running_totals(spark: SparkSession, root: str, key_schema: str, keys: list[str]) -> DataFrame:
+    """Current totals per key: ``keys..., n, users, s, c``."""
+    schema = f"{key_schema}, n bigint, users bigint, s double, c bigint"
+    return _latest(spark, root, schema, keys, _TOTALS)
+
+
+def _explicit_lines(lines: DataFrame) -> DataFrame:
+    return P.explicit_ratings(P.coerce_rating_lines(lines))
 
 
 def start_book_rating_counts(lines: DataFrame, output: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Maintain explicit lines per (isbn, user) as lines stream in."""
-    explicit = P.explicit_ratings(P.coerce_rating_lines(lines))
-    per_key = explicit.groupBy("isbn", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return _run(per_key.writeStream.outputMode("update"), checkpoint, _upsert_writer(output), available_now)
+    """Explicit lines and distinct users per exact ISBN, as lines stream in."""
+    return start_running_totals(_explicit_lines(lines), ["isbn"], "user_id", "rating", output, checkpoint,
+                                available_now)
 
 
 def read_book_rating_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current ``isbn, n_lines, n_users`` from the emitted per-(isbn, user) totals."""
-    latest = _latest(spark, output, "isbn string, user_id bigint, n bigint", ["isbn", "user_id"], ["n"])
-    return latest.groupBy("isbn").agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_users"))
+    t = read_running_totals(spark, output, "isbn string", ["isbn"])
+    return t.select("isbn", F.col("n").alias("n_lines"), F.col("users").alias("n_users"))
 
 
 def start_daily_rating_counts(lines: DataFrame, output: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Maintain explicit lines and rating sums per (UTC day of rated_at, user).
+    """Explicit lines, distinct users and rating sums per UTC day of ``rated_at``.
 
     No watermark: a line counts in its own day however late it arrives, so
     earlier days are updated when late lines come in.
     """
-    explicit = P.explicit_ratings(P.coerce_rating_lines(lines)).where(F.col("rated_at").isNotNull())
-    per_key = explicit.groupBy(utc_day("rated_at").alias("day"), "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    return _run(per_key.writeStream.outputMode("update"), checkpoint, _upsert_writer(output), available_now)
+    timed = _explicit_lines(lines).where(F.col("rated_at").isNotNull()).withColumn("day", utc_day("rated_at"))
+    return start_running_totals(timed, ["day"], "user_id", "rating", output, checkpoint, available_now)
 
 
 def read_daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
-    latest = _latest(spark, output, "day date, user_id bigint, n bigint, s double", ["day", "user_id"], ["n", "s"])
-    return latest.groupBy("day").agg(
-        F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_users"), (F.sum("s") / F.sum("n")).alias("avg_rating")
-    )
-
-
-# --- book statistics kept current by upserts -----------------------------------------------
-
-STATS_SCHEMA = "book_id bigint, title string, rated_by_users bigint, s double, c bigint"
-
-
-def _previous_stats(spark: SparkSession, stats_root: str, batch_id: int) -> DataFrame:
-    """Newest totals per group written by batches before ``batch_id`` (none for the first batch)."""
-    try:
-        rows = spark.read.schema(f"{STATS_SCHEMA}, batch bigint").parquet(stats_root)
-    except AnalysisException:  # no batch has written yet
-        return spark.createDataFrame([], STATS_SCHEMA)
-    earlier = rows.where(F.col("batch") < batch_id)
-    return earlier.groupBy("book_id", "title").agg(
-        *[F.max_by(c, "batch").alias(c) for c in ("rated_by_users", "s", "c")])
-
-
-def book_stats_writer(spark: SparkSession, stats_root: str) -> BatchWriter:
-    """Per batch: add the batch's deltas to the changed groups' totals and write those groups."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            is_row = F.col("kind") == "row"
-            deltas = batch.groupBy("book_id", "title").agg(
-                F.count(F.when(F.col("kind") == "first", 1)).alias("du"),
-                F.sum(F.when(is_row, F.col("rating").cast("double"))).alias("ds"),
-                F.count(F.when(is_row, F.col("rating"))).alias("dc"),
-            )
-            prev = _previous_stats(spark, stats_root, batch_id).join(
-                deltas.select("book_id", "title"), ["book_id", "title"], "left_semi")
-            totals = deltas.join(prev, ["book_id", "title"], "left").select(
-                "book_id", "title",
-                (F.coalesce("rated_by_users", F.lit(0)) + F.col("du")).alias("rated_by_users"),
-                (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
-                (F.coalesce("c", F.lit(0)) + F.col("dc")).alias("c"),
-            )
-            _write_batch(totals, stats_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
+    t = read_running_totals(spark, output, "day date", ["day"])
+    return t.select("day", F.col("n").alias("n_lines"), F.col("users").alias("n_users"),
+                    (F.col("s") / F.col("c")).alias("avg_rating"))
 
 
 def start_incremental_book_stats(ratings: DataFrame, stats_root: str, checkpoint: str,
                                  available_now: bool = True) -> StreamingQuery:
-    """Keep per-(book, title) distinct raters and mean rating current as ratings stream in.
-
-    The stream carries every titled row ('row') plus, from Spark's streaming
-    de-duplication on (book, title, user), the first row of each user in each
-    group ('first'). A batch therefore knows its new raters, rating sum and
-    rating count per group without reading any per-user table; only the
-    changed groups' previous totals are read, and their new totals are
-    upserted.
-    """
-    spark = ratings.sparkSession
-    titled = ratings.where(F.col("title").isNotNull()).select("book_id", "title", "user_id", "rating")
-    rows = titled.withColumn("kind", F.lit("row"))
-    firsts = titled.dropDuplicates(["book_id", "title", "user_id"]).withColumn("kind", F.lit("first"))
-    both = rows.unionByName(firsts)
-    return _run(both.writeStream, checkpoint, book_stats_writer(spark, stats_root), available_now)
+    """Per-(book, title) distinct raters and rating sums, upserted for the groups each batch changes."""
+    titled = ratings.where(F.col("title").isNotNull())
+    return start_running_totals(titled, ["book_id", "title"], "user_id", "rating", stats_root, checkpoint,
+                                available_now)
 
 
 def read_book_stats(spark: SparkSession, stats_root: str) -> DataFrame:
-    """The current stats table: newest upserted totals per (book, title)."""
-    latest = _latest(spark, stats_root, STATS_SCHEMA, ["book_id", "title"], ["rated_by_users", "s", "c"])
-    return latest.select("book_id", "title", "rated_by_users",
-                         F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_rating"))
+    """The current stats table: distinct raters and mean rating (NULL without ratings) per group."""
+    t = read_running_totals(spark, stats_root, "book_id bigint, title string", ["book_id", "title"])
+    return t.select("book_id", "title", F.col("users").alias("rated_by_users"),
+                    F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_rating"))
 
 
 def rating_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -84,3 +84,20 @@ def test_incremental_book_stats_resumes_after_restart(spark, data_root):
         return sorted(((a, b, c, None if d is None else round(d, 9)) for a, b, c, d in df.collect()), key=str)
 
     assert rounded(I.read_book_stats(spark, f"{root}/s")) == rounded(T.book_stats(ratings))
+
+
+def test_daily_counts_take_late_lines_in_later_batches(spark, data_root, lines_dir):
+    from pyspark.sql import functions as F
+
+    root = new_work_dir(spark, "stream-out")
+    I.start_daily_rating_counts(I.rating_lines_stream(spark, lines_dir, 1), f"{root}/d", f"{root}/_cp").awaitTermination()
+    lines = read_rating_lines(spark, os.path.join(data_root, "sf0.001"))
+    explicit = P.explicit_ratings(P.coerce_rating_lines(lines)).where(F.col("rated_at").isNotNull())
+    want = explicit.groupBy(I.utc_day("rated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("user_id").alias("n_users"),
+        F.avg("rating").alias("avg_rating"))
+
+    def rounded(df):
+        return sorted((a, b, c, round(d, 9)) for a, b, c, d in df.collect())
+
+    assert rounded(I.read_daily_rating_counts(spark, f"{root}/d")) == rounded(want)
