@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
 from shelfwise.session import new_work_dir
+from shelfwise.sources.csv import write_ratings_csv
 from shelfwise.sources.tables import read_book_catalog, read_rating_lines
 
 LINE_COLUMNS = ["seq", "user_id", "isbn", "rating"]
@@ -72,18 +73,23 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_book_ratings(spark: SparkSession, folder: str, min_user: int = 20, min_book: int = 20,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, csv_output: str | None = None) -> DataFrame:
     """Build the prepared ratings table, write it (Parquet) and return the written table.
 
     Writing cuts the lineage, so training and the query front end start from
     stored rows instead of re-running preparation. ``output`` defaults to a
-    fresh folder under the shared checkpoint root.
+    fresh folder under the shared checkpoint root. With ``csv_output`` the
+    table is also exported in the external CSV form
+    (``userId,bookId,rating,title``), replacing earlier output.
     """
     prepared = P.prepare_ratings(read_book_catalog(spark, folder), read_rating_lines(spark, folder),
                                  min_user, min_book, strict=True)
     path = output or new_work_dir(spark, "prepared-ratings")
     prepared.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    if csv_output:
+        write_ratings_csv(stored, csv_output)
+    return stored
 
 
 def prepare_stage_counts(spark: SparkSession, folder: str, min_user: int = 20, min_book: int = 20) -> DataFrame:
