@@ -50,3 +50,18 @@ def test_raw_exports_read_by_name_in_file_order(spark):
     assert (first.user_id, first.isbn, first.rating) == ("0", "0001", "5")
     prepared = P.prepare_ratings(books, raw, min_user=2, min_book=2)
     assert prepared.count() == 40
+
+
+def test_prepared_table_csv_export(spark, data_root):
+    import os
+
+    from shelfwise.plans.preparation import prepare_book_ratings
+
+    folder = os.path.join(data_root, "odd")
+    out = new_work_dir(spark, "prepared")
+    csv = new_work_dir(spark, "prepared-csv")
+    stored = prepare_book_ratings(spark, folder, output=out, csv_output=csv)
+    back = read_ratings_csv(spark, csv)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
+    header = spark.read.text(csv).first()[0]
+    assert header == "userId,bookId,rating,title"
