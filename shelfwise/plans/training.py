@@ -18,7 +18,7 @@ from shelfwise.operators import model as ML
 from shelfwise.operators import recommendations as R
 from shelfwise.operators import split as SP
 from shelfwise.plans.preparation import prepare_book_ratings
-from shelfwise.session import new_work_dir
+from shelfwise.session import cut_lineage, new_work_dir
 from shelfwise.sources.csv import write_recs_csv, read_recs_csv
 from shelfwise.sources.tables import read_book_ratings, read_rec_requests
 
@@ -114,19 +114,24 @@ def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return R.request_coverage(read_rec_requests(spark, folder), read_book_ratings(spark, folder))
 
 
-def holdout_metrics(fitted: HoldoutModel, k: int = 10, threshold: float = 4.0) -> DataFrame:
+def holdout_metrics(fitted: HoldoutModel, k: int = 10, threshold: float = 4.0,
+                    lists: DataFrame | None = None) -> DataFrame:
     """Error over scored test rows and ranking quality of train users with relevant test books.
 
     Lists are the model's top ``k`` over train books, already-rated books
     included; truth keeps test books the model never saw. When no user can be
-    ranked the ranking metrics are NULL and a notice is logged.
+    ranked the ranking metrics are NULL and a notice is logged. ``lists`` may
+    pass every train user's top ``k`` when it is already computed.
     """
     scored = ML.predict(fitted.model, fitted.test)
     errors = M.regression_report(scored).withColumnRenamed("n", "n_scored")
     truth = M.relevant_pairs(fitted.test, threshold)
     ranked_users = truth.select("user_id").distinct().join(
         fitted.train.select("user_id").distinct(), "user_id", "left_semi")
-    lists = ML.recommend_for(fitted.model, ranked_users, k)
+    if lists is None:
+        lists = ML.recommend_for(fitted.model, ranked_users, k)
+    else:
+        lists = lists.join(ranked_users, "user_id", "left_semi")
     per_user = M.per_user_ranking_metrics(lists, truth, k)
     ranking = M.ranking_report(per_user)
     return _side_by_side(errors, ranking)
@@ -172,12 +177,15 @@ def train_evaluate_recommend_run(ratings: DataFrame, output: str, k: int = 10) -
     """Split, fit, report holdout metrics and write every train user's titled top-k list.
 
     The list is written as a header CSV (``user_id,book_id,score,title``),
-    replacing earlier output, in parallel part files.
+    replacing earlier output, in parallel part files. The top-k lists, the
+    costliest step, are computed once and checkpointed; evaluation takes its
+    users' lists from them.
     """
     fitted = fit_on_train(ratings)
-    metrics = holdout_metrics(fitted, k)
+    lists = cut_lineage(ML.recommend_all(fitted.model, k))
+    metrics = holdout_metrics(fitted, k, lists=lists)
     _log_report(metrics)
-    recs = R.attach_titles(ML.recommend_all(fitted.model, k), ratings).select(
+    recs = R.attach_titles(lists, ratings).select(
         "user_id", "book_id", F.col("score").cast("float").alias("score"), "title")
     write_recs_csv(recs, output)
     return TrainingRun(fitted.model, metrics, recs, output)
