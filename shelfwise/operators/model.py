@@ -43,9 +43,9 @@ def als_input(ratings: DataFrame) -> DataFrame:
 class AlsParams:
     """Model settings.
 
-    Block counts default to the session's shuffle partitions (at least 10),
-    so the factor blocks grow with the cluster; a given seed and block count
-    reproduce the model.
+    Block counts default to the cluster's default parallelism (at least 10),
+    so the factor blocks grow with the cores available; a given seed and
+    block count reproduce the model.
     """
 
     rank: int = 20
@@ -61,7 +61,7 @@ class AlsParams:
 def _blocks(train: DataFrame, given: int | None) -> int:
     if given:
         return given
-    return max(10, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(10, train.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
