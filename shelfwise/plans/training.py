@@ -109,6 +109,12 @@ def save_and_reload_model(spark: SparkSession, folder: str, model_dir: str | Non
         "prediction_fitted", "prediction_loaded")
 
 
+def recommendation_coverage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Share of the train catalog that appears in at least one user's top-k list."""
+    fitted = fit_on_train(read_book_ratings(spark, folder))
+    return M.catalog_coverage(ML.recommend_all(fitted.model, k), fitted.train.select("book_id"))
+
+
 def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: recommendation requests, blank ones, unknown users and the share that can be served."""
     return R.request_coverage(read_rec_requests(spark, folder), read_book_ratings(spark, folder))

@@ -70,3 +70,12 @@ def test_titled_lists(spark, folder):
     train_users = {r.user_id for r in training.holdout_split_hash(spark, folder)
                    .where(F.col("split") == "train").select("user_id").distinct().collect()}
     assert {r.user_id for r in rows} == train_users
+
+
+def test_recommendation_coverage_laws(spark, folder):
+    r = training.recommendation_coverage(spark, folder).first()
+    train = training.holdout_split_hash(spark, folder).where(F.col("split") == "train")
+    assert r.users == train.select("user_id").distinct().count()
+    assert r.books_available == train.select("book_id").distinct().count()
+    assert 0 < r.books_recommended <= r.books_available
+    assert r.coverage == pytest.approx(r.books_recommended / r.books_available)
