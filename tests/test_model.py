@@ -107,3 +107,12 @@ def test_unrated_recommendations_equal_brute_force(ratings):
         assert len(rows) == min(5, len(scores))
         for row, want in zip(rows, scores):
             assert row.score == pytest.approx(want, rel=1e-4, abs=1e-4)
+
+
+def test_factors_fit_train_better_than_the_mean(fitted):
+    model, train, _ = fitted
+    preds = ML.predict(model, train)
+    rmse = preds.select(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
+    mean = train.select(F.avg("rating")).first()[0]
+    baseline = train.select(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+    assert rmse < baseline
