@@ -37,8 +37,10 @@ def number_by_seq(df: DataFrame, seq_col: str, tie_cols: Sequence[str] = (), out
     """Number the rows 1..N by ascending ``seq_col`` (then ``tie_cols``), with no gaps.
 
     ``seq_col`` should be unique, so each bucket holds at most ``2**shift``
-    rows. The bucket-size table has one row per bucket and is the only input
-    of the small ordered window that yields the offsets.
+    rows, and dense like line positions, so there are about
+    ``max(seq) / 2**shift`` buckets. The bucket-size table has one row per
+    non-empty bucket and is the only input of the small ordered window that
+    yields the offsets.
     """
     bucketed = df.withColumn("_bucket", F.shiftright(F.col(seq_col), shift))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
