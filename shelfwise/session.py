@@ -40,6 +40,32 @@ def local_session(app_name: str = "shelfwise", cores: str = "*", shuffle_partiti
     )
 
 
+def cluster_conf(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a cluster and an input volume.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of input (at least two per core), which keeps sort and aggregation buffers
+    within executor memory; adaptive execution then merges small partitions,
+    splits skewed ones and broadcasts join sides only after measuring them.
+    Pass the result to ``SparkSession.builder.config(map=...)`` or
+    ``spark-submit --conf``; ``spark.checkpoint.dir`` must be set separately
+    to a folder every executor can reach.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.default.parallelism": str(2 * total_cores),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

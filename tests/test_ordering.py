@@ -37,3 +37,11 @@ def test_rank_within_groups_splits_a_hot_group(spark):
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     assert sorted(map(tuple, got.select("user_id", "book_id", "rank").collect())) == sorted(
         map(tuple, want.select("user_id", "book_id", "rank").collect()))
+
+
+def test_cluster_conf_sizes_partitions():
+    from shelfwise.session import cluster_conf
+
+    big = cluster_conf(8000, 100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 << 20))
+    assert cluster_conf(8, 1000)["spark.sql.shuffle.partitions"] == "16"
