@@ -113,11 +113,20 @@ class SearchReport:
     also_liked: DataFrame
 
 
-def search_report(ratings: DataFrame, query: str, k: int = 10, min_rating: float = 8.0) -> SearchReport:
-    """Answer one title search. The target's id is resolved eagerly (one row)."""
+def search_report(ratings: DataFrame, query: str, k: int = 10, min_rating: float = 8.0,
+                  stats: DataFrame | None = None) -> SearchReport:
+    """Answer one title search. The target's id is resolved eagerly (one row).
+
+    ``stats`` may be a persisted ``book_stats`` table; because the title is
+    part of its key, filtering it by the pattern gives exactly the matching
+    groups, so a front end answering many searches aggregates only once.
+    """
     spark = ratings.sparkSession
     q = normalize_query(spark, query)
-    stats = title_match_stats(ratings, q)
+    if stats is None:
+        stats = title_match_stats(ratings, q)
+    else:
+        stats = stats.where(title_matches("title", q)).withColumnRenamed("rated_by_users", "rating_count")
     target_df = target_book(stats).select("book_id", "title", "rating_count", "avg_rating")
     first: Row | None = target_df.first()
     if first is None:

@@ -110,3 +110,19 @@ def test_trigram_index_folds_special_letters(spark):
     slow = sorted(map(tuple, S.match_titles(patterns, titles, use_index=False).collect()))
     assert fast == slow
     assert ("harbor", "HARBOR LIGHTS") in fast and ("istanbul", "İstanbul") in fast
+
+
+def test_search_on_persisted_stats_equals_search_on_rows(spark, data_root):
+    import os
+
+    from shelfwise.operators.stats import book_stats
+    from shelfwise.sources.tables import read_book_ratings
+
+    ratings = read_book_ratings(spark, os.path.join(data_root, "odd"))
+    stats = book_stats(ratings).cache()
+    for q in ("harbor", "tide|lantern", "école"):
+        a = S.search_report(ratings, q)
+        b = S.search_report(ratings, q, stats=stats)
+        for x, y in ((a.target, b.target), (a.top_matches, b.top_matches), (a.also_liked, b.also_liked),
+                     (a.high_raters, b.high_raters)):
+            assert sorted(map(tuple, x.collect()), key=str) == sorted(map(tuple, y.collect()), key=str)
