@@ -79,3 +79,15 @@ def test_recommendation_coverage_laws(spark, folder):
     assert r.books_available == train.select("book_id").distinct().count()
     assert 0 < r.books_recommended <= r.books_available
     assert r.coverage == pytest.approx(r.books_recommended / r.books_available)
+
+
+def test_raw_to_recommendations(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    recs = training.raw_to_recommendations(spark, folder).collect()
+    prepared = training.prepare_book_ratings(spark, folder)
+    titles = {r.book_id: r.title for r in prepared.groupBy("book_id").agg(F.min("title").alias("title")).collect()}
+    users = {r.user_id for r in prepared.select("user_id").distinct().collect()}
+    assert recs
+    assert len({(r.user_id, r.book_id) for r in recs}) == len(recs)
+    assert {r.user_id for r in recs} <= users
+    assert all(r.title == titles[r.book_id] and r.score >= 0 for r in recs)
