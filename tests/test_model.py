@@ -116,3 +116,16 @@ def test_factors_fit_train_better_than_the_mean(fitted):
     mean = train.select(F.avg("rating")).first()[0]
     baseline = train.select(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert rmse < baseline
+
+
+def test_regression_report_agrees_with_mllib(fitted):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from shelfwise.operators import metrics as M
+
+    model, _, test = fitted
+    preds = ML.predict(model, test)
+    row = M.regression_report(preds).first()
+    for name, value in (("rmse", row.rmse), ("mae", row.mae)):
+        ev = RegressionEvaluator(metricName=name, labelCol="rating", predictionCol="prediction")
+        assert value == pytest.approx(ev.evaluate(preds), rel=1e-9)
