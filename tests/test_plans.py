@@ -44,3 +44,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     active = P.active_user_ratings(P.explicit_ratings(P.coerce_rating_lines(lines)))
     active2 = P.active_user_ratings(P.explicit_ratings(P.coerce_rating_lines(shuffled_lines)))
     assert _rows(P.dense_book_ids(active)) == _rows(P.dense_book_ids(active2))
+
+
+def test_results_do_not_depend_on_session_settings(spark, data_root):
+    from tests.compare import diff, duck, duck_rows, spark_rows
+
+    from shelfwise.plans import preparation_sql, streams, streams_sql
+
+    folder = os.path.join(data_root, "odd")
+    con = duck(folder)
+    cases = [
+        ("spark.sql.ansi.enabled", "false", preparation.coerce_rating_lines, preparation_sql.COERCE_RATING_LINES_SQL),
+        ("spark.sql.session.timeZone", "America/Los_Angeles", streams.stream_daily_rating_counts,
+         streams_sql.STREAM_DAILY_RATING_COUNTS_SQL),
+    ]
+    for key, value, job, sql in cases:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            problem = diff(spark_rows(job(spark, folder)), duck_rows(con, sql))
+        finally:
+            spark.conf.set(key, before)
+        assert problem is None, (key, problem)
