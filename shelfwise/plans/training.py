@@ -19,7 +19,7 @@ from shelfwise.operators import recommendations as R
 from shelfwise.operators import split as SP
 from shelfwise.plans.preparation import prepare_book_ratings
 from shelfwise.session import cut_lineage, new_work_dir
-from shelfwise.sources.csv import write_recs_csv, read_recs_csv
+from shelfwise.sources.csv import read_recs_csv, write_csv, write_recs_csv
 from shelfwise.sources.tables import read_book_ratings, read_rec_requests
 
 log = logging.getLogger(__name__)
@@ -179,18 +179,22 @@ class TrainingRun:
     output: str
 
 
-def train_evaluate_recommend_run(ratings: DataFrame, output: str, k: int = 10) -> TrainingRun:
+def train_evaluate_recommend_run(ratings: DataFrame, output: str, k: int = 10,
+                                 metrics_output: str | None = None) -> TrainingRun:
     """Split, fit, report holdout metrics and write every train user's titled top-k list.
 
     The list is written as a header CSV (``user_id,book_id,score,title``),
-    replacing earlier output, in parallel part files. The top-k lists, the
-    costliest step, are computed once and checkpointed; evaluation takes its
-    users' lists from them.
+    replacing earlier output, in parallel part files. The one-row metrics
+    table is logged and written as a header CSV to ``metrics_output``
+    (default: ``<output>-metrics``). The top-k lists, the costliest step, are
+    computed once and checkpointed; evaluation takes its users' lists from
+    them.
     """
     fitted = fit_on_train(ratings)
     lists = cut_lineage(ML.recommend_all(fitted.model, k))
-    metrics = holdout_metrics(fitted, k, lists=lists)
+    metrics = cut_lineage(holdout_metrics(fitted, k, lists=lists))
     _log_report(metrics)
+    write_csv(metrics, metrics_output or f"{output.rstrip('/')}-metrics", single_file=True)
     recs = R.attach_titles(lists, ratings).select(
         "user_id", "book_id", F.col("score").cast("float").alias("score"), "title")
     write_recs_csv(recs, output)

@@ -91,3 +91,15 @@ def test_raw_to_recommendations(spark, data_root):
     assert len({(r.user_id, r.book_id) for r in recs}) == len(recs)
     assert {r.user_id for r in recs} <= users
     assert all(r.title == titles[r.book_id] and r.score >= 0 for r in recs)
+
+
+def test_training_run_writes_metrics(spark, folder):
+    from shelfwise.session import new_work_dir
+    from shelfwise.sources.csv import read_csv_text
+
+    out = new_work_dir(spark, "recs")
+    run = training.train_evaluate_recommend_run(read_book_ratings(spark, folder), out)
+    written = read_csv_text(spark, f"{out}-metrics").first()
+    row = run.metrics.first()
+    assert int(written["n_scored"]) == row.n_scored and int(written["users"]) == row.users
+    assert float(written["rmse"]) == pytest.approx(row.rmse)
