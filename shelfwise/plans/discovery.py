@@ -21,10 +21,12 @@ def book_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_rated_books(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` groups with the most distinct raters."""
     return T.most_rated_books(T.book_stats(read_book_ratings(spark, folder)), k)
 
 
 def highest_rated_books(spark: SparkSession, folder: str, k: int = 10, min_raters: int = 20) -> DataFrame:
+    """The ``k`` best mean ratings among groups with at least ``min_raters`` raters."""
     return T.highest_rated_books(T.book_stats(read_book_ratings(spark, folder)), k, min_raters)
 
 
@@ -34,23 +36,28 @@ def popular_leaderboards(spark: SparkSession, folder: str, k: int = 10, min_rate
 
 
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (book, title): estimated distinct raters and the exact mean rating."""
     return T.approx_book_stats(read_book_ratings(spark, folder))
 
 
 def approx_most_rated_books(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` groups with the most raters by estimate."""
     return T.approx_most_rated_books(read_book_ratings(spark, folder), k)
 
 
 def book_title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Book ids carried under two or more titles, with rows and users."""
     return Q.book_title_variants(read_book_ratings(spark, folder))
 
 
 def title_match_stats(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """All groups whose title matches the search pattern, with raters and mean rating."""
     q = S.normalize_query(spark, query)
     return S.title_match_stats(read_book_ratings(spark, folder), q)
 
 
 def title_match_stats_literal(spark: SparkSession, folder: str, text: str = DEFAULT_LITERAL) -> DataFrame:
+    """All groups whose title contains the text literally, ignoring case."""
     t = (text or "").strip()
     if not t:
         raise ValueError("the search text is blank")
@@ -58,20 +65,27 @@ def title_match_stats_literal(spark: SparkSession, folder: str, text: str = DEFA
 
 
 def search_target_book(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    return S.search_report(read_book_ratings(spark, folder), query).target
+    """The matching group that anchors the search page (one row, or none)."""
+    q = S.normalize_query(spark, query)
+    stats = S.title_match_stats(read_book_ratings(spark, folder), q)
+    return S.target_book(stats).select("book_id", "title", "rating_count", "avg_rating")
 
 
 def search_top_matches(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
-    return S.search_report(read_book_ratings(spark, folder), query, k).top_matches
+    """The ``k`` matching groups with the most distinct raters."""
+    q = S.normalize_query(spark, query)
+    return S.top_matches(S.title_match_stats(read_book_ratings(spark, folder), q), k)
 
 
 def search_high_raters(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, k: int = 10,
                        min_rating: float = 8.0) -> DataFrame:
+    """The target book's ``k`` highest ratings of at least ``min_rating``."""
     return S.search_report(read_book_ratings(spark, folder), query, k, min_rating).high_raters
 
 
 def search_also_liked(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, k: int = 10,
                       min_rating: float = 8.0) -> DataFrame:
+    """The ``k`` other books the target's high raters liked most."""
     return S.search_report(read_book_ratings(spark, folder), query, k, min_rating).also_liked
 
 
@@ -85,31 +99,38 @@ def high_raters_of_book(spark: SparkSession, folder: str, book: int = DEFAULT_BO
 
 def co_liked_book_stats(spark: SparkSession, folder: str, book: int = DEFAULT_BOOK,
                         min_rating: float = 8.0) -> DataFrame:
+    """For one book, every other group its likers also liked."""
     return S.co_liked_book_stats(read_book_ratings(spark, folder), book, min_rating)
 
 
 def similar_books(spark: SparkSession, folder: str, book: int = DEFAULT_BOOK, k: int = 10,
                   min_rating: float = 8.0) -> DataFrame:
+    """For one book, the ``k`` other groups most liked by its likers."""
     return S.similar_books(read_book_ratings(spark, folder), book, k, min_rating)
 
 
 def also_liked_all_books(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 8.0) -> DataFrame:
+    """For every liked book, the ``k`` other books its likers liked most."""
     return S.also_liked_all_books(read_book_ratings(spark, folder), k, min_rating)
 
 
 def search_query_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged search as blank, invalid, no_match or matched, with its group count."""
     return S.search_query_outcomes(read_title_searches(spark, folder), read_book_ratings(spark, folder))
 
 
 def batch_search_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The target book of every valid logged search that matches."""
     return S.batch_search_targets(read_title_searches(spark, folder), read_book_ratings(spark, folder))
 
 
 def batch_search_top_matches(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` top matching groups of every valid logged search."""
     return S.batch_search_top_matches(read_title_searches(spark, folder), read_book_ratings(spark, folder), k)
 
 
 def batch_search_also_liked(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 8.0) -> DataFrame:
+    """The also-liked list of every valid logged search."""
     return S.batch_search_also_liked(read_title_searches(spark, folder), read_book_ratings(spark, folder),
                                      k, min_rating)
 

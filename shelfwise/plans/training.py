@@ -28,10 +28,12 @@ SPLIT_COLUMNS = ["user_id", "book_id", "rating", "title", "split"]
 
 
 def holdout_split_hash(spark: SparkSession, folder: str, seed: int = 42, train_share: float = 0.8) -> DataFrame:
+    """Every complete rating labelled 'train' or 'test' by the seeded hash of user and book."""
     return SP.hash_split(read_book_ratings(spark, folder), seed, train_share).select(SPLIT_COLUMNS)
 
 
 def holdout_split_random(spark: SparkSession, folder: str, seed: int = 42, train_share: float = 0.8) -> DataFrame:
+    """Every complete rating labelled 'train' or 'test' by a seeded random split."""
     return SP.random_split(read_book_ratings(spark, folder), seed, train_share).select(SPLIT_COLUMNS)
 
 
@@ -76,6 +78,7 @@ def predict_holdout_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_top_k_all_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top-k books for every train user of the model fitted on the train split."""
     fitted = fit_on_train(read_book_ratings(spark, folder))
     return ML.recommend_all(fitted.model, k)
 
@@ -151,6 +154,7 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def learned_holdout_metrics(spark: SparkSession, folder: str, k: int = 10, threshold: float = 4.0) -> DataFrame:
+    """Holdout error and ranking quality of the model fitted on the train split."""
     fitted = fit_on_train(read_book_ratings(spark, folder))
     report = holdout_metrics(fitted, k, threshold)
     _log_report(report)
