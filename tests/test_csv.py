@@ -4,7 +4,7 @@ from shelfwise.session import new_work_dir
 from shelfwise.sources.csv import read_ratings_csv, read_recs_csv, write_ratings_csv, write_recs_csv
 
 TITLES = ['Say "Hi", Bob', "back\\slash", "two\nlines", "  outer spaces  ", "NA", "", None, "École, déjà",
-          '"', "a,b", "\\\"", "trailing\\"]
+          '"', "a,b", "\\\"", "trailing\\", "a\r\nb", "c\rd", "tab\there", "\u2028sep", "emoji \U0001F4DA", "  "]
 
 
 def test_ratings_round_trip(spark):
