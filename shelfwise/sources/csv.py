@@ -105,7 +105,8 @@ def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     ``seq`` (bigint, 0-based) numbers lines by file path, then by position in
     the file, so "first appearance" is well defined across splits. Each split
     is numbered locally; split offsets come from a table with one row per
-    split, so no task ever sees more than its own split.
+    split (joined without a forced broadcast, since it grows with the number
+    of splits), so no task ever sees more than its own split.
     """
     raw = spark.read.options(**{**_READ_OPTIONS, "multiLine": "false"}).csv(path)
     require_columns(raw, ["User-ID", "ISBN", "Book-Rating"], "ratings CSV")
@@ -121,6 +122,6 @@ def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return lines.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("seq"), "user_id", "isbn", "rating"
     )
