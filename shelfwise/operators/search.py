@@ -198,9 +198,11 @@ def also_liked_all_books(ratings: DataFrame, k: int = 10, min_rating: float = 8.
 
 # --- a whole log of searches at once ---------------------------------------------
 
-# Distinct patterns broadcast to every title-scanning task in one join. Above
-# this, the patterns are processed in several broadcast rounds.
+# Distinct patterns, and bytes of pattern text (at up to 4 bytes per
+# character), broadcast to every title-scanning task in one join. Above either,
+# the patterns are processed in several broadcast rounds.
 MAX_BROADCAST_PATTERNS = 20_000
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def classify_searches(searches: DataFrame) -> DataFrame:
@@ -256,10 +258,16 @@ def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     return _verified(rarest.join(title_grams, "gram"))
 
 
-def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int, n: int | None = None) -> DataFrame:
-    """Any pattern: broadcast the patterns (in rounds of ``max_broadcast``) and test each title."""
-    n = patterns.count() if n is None else n
-    rounds = max(1, -(-n // max_broadcast))
+def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int,
+                        max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Any pattern: broadcast the patterns in rounds and test each title against them.
+
+    Each round holds at most ``max_broadcast`` patterns and about
+    ``max_bytes`` of pattern text, measured before anything is broadcast.
+    """
+    size = patterns.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("q")).alias("chars")).first()
+    n, chars = size["n"], size["chars"] or 0
+    rounds = max(1, -(-n // max_broadcast), -(-(4 * chars) // max_bytes))
 
     def one(p: DataFrame) -> DataFrame:
         return titles.join(F.broadcast(p), title_matches(F.col("title"), F.col("q"))).select("q", "title")
@@ -290,11 +298,10 @@ def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MA
     trigram index of the titles (an equi-join), and only true regular
     expressions are scanned, in rounds of ``max_broadcast``.
     """
-    n = patterns.count()
     if use_index is None:
-        use_index = n > SCAN_ALL_PATTERNS
+        use_index = patterns.count() > SCAN_ALL_PATTERNS
     if not use_index:
-        return _match_by_broadcast(patterns, titles, max_broadcast, n)
+        return _match_by_broadcast(patterns, titles, max_broadcast)
     plain = F.col("q").rlike(_PLAIN_ASCII)
     indexed = _match_by_trigram(patterns.where(plain), titles)
     scanned = _match_by_broadcast(patterns.where(~plain), titles, max_broadcast)

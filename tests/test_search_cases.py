@@ -126,3 +126,17 @@ def test_search_on_persisted_stats_equals_search_on_rows(spark, data_root):
         for x, y in ((a.target, b.target), (a.top_matches, b.top_matches), (a.also_liked, b.also_liked),
                      (a.high_raters, b.high_raters)):
             assert sorted(map(tuple, x.collect()), key=str) == sorted(map(tuple, y.collect()), key=str)
+
+
+def test_broadcast_rounds_agree_with_one_round(spark, data_root):
+    import os
+
+    from shelfwise.sources.tables import read_book_ratings, read_title_searches
+
+    folder = os.path.join(data_root, "sf0.01")
+    classified = S.classify_searches(read_title_searches(spark, folder))
+    patterns = classified.where(F.col("status") == "valid").select("q").distinct()
+    titles = read_book_ratings(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
+    one = S.match_titles(patterns, titles, use_index=False)
+    many = S.match_titles(patterns, titles, max_broadcast=4, use_index=False)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect()))
