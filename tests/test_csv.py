@@ -39,9 +39,9 @@ def test_raw_exports_read_by_name_in_file_order(spark):
     # made-up export files; extra and reordered columns are bound by header name
     with open(f"{folder}/Books.csv", "w") as f:
         f.write('Book-Author,ISBN,Book-Title\nX,0001,"Dune, ""Book 1"""\nY,0002,"two\nlines"\n')
-    os_lines = ["ISBN,Book-Rating,User-ID"] + [f"000{1 + i % 2},{5 + i % 3},{i % 4}" for i in range(40)]
+    export_lines = ["ISBN,Book-Rating,User-ID"] + [f"000{1 + i % 2},{5 + i % 3},{i % 4}" for i in range(40)]
     with open(f"{folder}/Ratings.csv", "w") as f:
-        f.write("\n".join(os_lines) + "\n")
+        f.write("\n".join(export_lines) + "\n")
     books = read_books_csv(spark, f"{folder}/Books.csv")
     assert sorted(map(tuple, books.collect())) == [("0001", 'Dune, "Book 1"'), ("0002", "two\nlines")]
     raw = read_raw_ratings_csv(spark, f"{folder}/Ratings.csv")
