@@ -187,7 +187,8 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
     One pass over the lines: each line is flagged with the last stage it
     survives (user counts and per-ISBN support come from aggregations joined
     back), then expanded into one row per stage it reached and counted per
-    stage. Books are ISBNs up to 'supported' and book ids at 'titled'.
+    stage. Books are counted as distinct ISBNs; at 'titled' these correspond
+    one to one with the prepared table's book ids.
     """
     p = _parsed(lines)
     parsed = F.col("user_id").isNotNull() & F.col("rating").isNotNull() & F.col("isbn").isNotNull()
@@ -199,13 +200,15 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
     )
     flagged = flagged.join(users, "user_id", "left").withColumn(
         "_active", F.col("_explicit") & F.coalesce(F.col("_active_user"), F.lit(False)))
-    support = _book_support(flagged.where("_active"), min_book).select("isbn", "first_seq")
-    ids = number_by_seq(support, "first_seq", ["isbn"], out_col="book_id")
-    per_isbn = ids.join(clean_catalog(catalog), "isbn", "left").select(
-        "isbn", F.lit(True).alias("_in_support"),
-        F.when(F.col("title").isNotNull(), F.col("book_id")).alias("_titled_id"))
+    # Surviving ISBNs and book ids correspond one to one, so distinct ISBNs of
+    # titled lines count the books of the prepared table without numbering them.
+    support = _book_support(flagged.where("_active"), min_book).select("isbn")
+    titled = clean_catalog(catalog).select("isbn", F.lit(True).alias("_has_title"))
+    per_isbn = support.join(titled, "isbn", "left").select(
+        "isbn", F.lit(True).alias("_in_support"), F.coalesce(F.col("_has_title"), F.lit(False)).alias("_titled"))
     flagged = flagged.join(per_isbn, "isbn", "left")
     supported = F.col("_active") & F.coalesce(F.col("_in_support"), F.lit(False))
+
     def reach(stage: str, book: F.Column) -> F.Column:
         return F.struct(F.lit(stage).alias("stage"), book.alias("book"))
 
@@ -215,7 +218,7 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
         F.when(F.col("_explicit"), reach("explicit", F.col("isbn"))),
         F.when(F.col("_active"), reach("active_users", F.col("isbn"))),
         F.when(supported, reach("supported", F.col("isbn"))),
-        F.when(supported & F.col("_titled_id").isNotNull(), reach("titled", F.col("_titled_id").cast("string"))),
+        F.when(supported & F.col("_titled"), reach("titled", F.col("isbn"))),
     ))
     per_stage = flagged.select(F.explode(reached).alias("s"), "user_id").select(
         F.col("s.stage").alias("stage"), "user_id", F.col("s.book").alias("_book"))
