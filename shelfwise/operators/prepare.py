@@ -20,7 +20,7 @@ partitions and broadcasts key tables that turn out small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_finite, parse_integral
@@ -184,11 +184,13 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
                          min_book: int = 20) -> DataFrame:
     """Rows, users and books surviving each preparation stage, one row per stage.
 
-    One pass over the lines: each line is flagged with the last stage it
-    survives (user counts and per-ISBN support come from aggregations joined
-    back), then expanded into one row per stage it reached and counted per
-    stage. Books are counted as distinct ISBNs; at 'titled' these correspond
-    one to one with the prepared table's book ids.
+    Each line is flagged with the deepest stage it survives (user counts and
+    per-ISBN support come from aggregations joined back). Because the stages
+    are nested, a stage's rows are the lines at that depth or deeper, and its
+    users and books are those whose deepest line is that deep or deeper: one
+    partial aggregation by line depth, user and ISBN, then suffix sums over
+    the six depths. Books are counted as distinct ISBNs; at 'titled' these
+    correspond one to one with the prepared table's book ids.
     """
     p = _parsed(lines)
     parsed = F.col("user_id").isNotNull() & F.col("rating").isNotNull() & F.col("isbn").isNotNull()
@@ -208,30 +210,42 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
         "isbn", F.lit(True).alias("_in_support"), F.coalesce(F.col("_has_title"), F.lit(False)).alias("_titled"))
     flagged = flagged.join(per_isbn, "isbn", "left")
     supported = F.col("_active") & F.coalesce(F.col("_in_support"), F.lit(False))
-
-    def reach(stage: str, book: F.Column) -> F.Column:
-        return F.struct(F.lit(stage).alias("stage"), book.alias("book"))
-
-    reached = F.array_compact(F.array(
-        reach("lines", F.col("isbn")),
-        F.when(F.col("_parsed"), reach("parsed", F.col("isbn"))),
-        F.when(F.col("_explicit"), reach("explicit", F.col("isbn"))),
-        F.when(F.col("_active"), reach("active_users", F.col("isbn"))),
-        F.when(supported, reach("supported", F.col("isbn"))),
-        F.when(supported & F.col("_titled"), reach("titled", F.col("isbn"))),
-    ))
-    per_stage = flagged.select(F.explode(reached).alias("s"), "user_id").select(
-        F.col("s.stage").alias("stage"), "user_id", F.col("s.book").alias("_book"))
-    counted = per_stage.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct("_book").alias("n_books"),
+    # Stages are nested, so each line has a deepest stage (0 = lines ... 5 = titled).
+    depth = (
+        F.when(supported & F.col("_titled"), 5).when(supported, 4).when(F.col("_active"), 3)
+        .when(F.col("_explicit"), 2).when(F.col("_parsed"), 1).otherwise(0)
     )
-    blank = F.col("stage") == "lines"
-    return counted.select(
-        "stage", "n_rows",
-        F.when(blank, F.lit(None)).otherwise(F.col("n_users")).cast("bigint").alias("n_users"),
-        F.when(blank, F.lit(None)).otherwise(F.col("n_books")).cast("bigint").alias("n_books"),
+    deep = flagged.select("user_id", "isbn", depth.alias("depth"))
+
+    def entry(kind: str, key: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"), F.col("depth"))
+
+    # One row per line for its depth, and one per user and per ISBN reached by a parsed line;
+    # users and ISBNs keep the deepest stage any of their lines reaches.
+    tagged = deep.select(F.explode(F.array_compact(F.array(
+        entry("rows", F.col("depth")),
+        F.when(F.col("depth") >= 1, entry("users", F.col("user_id"))),
+        F.when(F.col("depth") >= 1, entry("books", F.col("isbn"))),
+    ))).alias("t")).select("t.*")
+    per_key = tagged.groupBy("kind", "key").agg(F.max("depth").alias("depth"), F.count(F.lit(1)).alias("n"))
+    per_depth = per_key.groupBy("kind", "depth").agg(
+        F.sum(F.when(F.col("kind") == "rows", F.col("n")).otherwise(F.lit(1))).alias("n"))
+    zeros = lines.sparkSession.range(len(STAGES)).select(
+        F.col("id").cast("int").alias("depth"),
+        F.explode(F.array(F.lit("rows"), F.lit("users"), F.lit("books"))).alias("kind"),
+        F.lit(0).cast("bigint").alias("n"))
+    totals = per_depth.select("kind", "depth", "n").unionByName(zeros).groupBy("kind", "depth").agg(
+        F.sum("n").alias("n"))
+    at_least = Window.partitionBy("kind").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = totals.withColumn("reached", F.sum("n").over(at_least))
+    table = reached.groupBy("depth").pivot("kind", ["rows", "users", "books"]).agg(F.first("reached"))
+    stage = F.element_at(F.array(*[F.lit(s) for s in STAGES]), F.col("depth") + 1)
+    blank = F.col("depth") == 0
+    return table.select(
+        stage.alias("stage"),
+        F.col("rows").cast("bigint").alias("n_rows"),
+        F.when(blank, F.lit(None)).otherwise(F.col("users")).cast("bigint").alias("n_users"),
+        F.when(blank, F.lit(None)).otherwise(F.col("books")).cast("bigint").alias("n_books"),
     )
 
 
