@@ -83,6 +83,11 @@ def explicit_ratings(coerced: DataFrame) -> DataFrame:
     return coerced.where(F.col("rating") != 0)
 
 
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``key`` (users, ISBNs, books), as a one-column table."""
+    return df.where(F.col(key).isNotNull()).select(key).distinct()
+
+
 def user_rating_counts(explicit: DataFrame) -> DataFrame:
     """Explicit lines per user, repeats included: ``user_id, n_lines``."""
     return explicit.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.scores import score_band
 from shelfwise.operators.ordering import rank_within_groups, top_k_per_group
+from shelfwise.operators.prepare import distinct_keys
 from shelfwise.operators.stats import book_stats
 
 
@@ -83,7 +84,7 @@ def dedupe_recs(recs: DataFrame) -> DataFrame:
 
 def requested_users(requests: DataFrame) -> DataFrame:
     """Distinct non-null requested user ids."""
-    return requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    return distinct_keys(requests, "user_id")
 
 
 def lookup_user_recs(recs: DataFrame, requests: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfwise.operators import metrics as M
 from shelfwise.operators import model as ML
 from shelfwise.operators import recommendations as R
 from shelfwise.operators import split as SP
+from shelfwise.operators.prepare import distinct_keys
 from shelfwise.plans.preparation import prepare_book_ratings
 from shelfwise.session import cut_lineage, new_work_dir
 from shelfwise.sources.csv import read_recs_csv, write_csv, write_recs_csv
@@ -87,7 +88,7 @@ def recommend_for_requested_users(spark: SparkSession, folder: str, k: int = 10)
     """Top-k lists only for requested users the model knows (train users)."""
     fitted = fit_on_train(read_book_ratings(spark, folder))
     users = R.requested_users(read_rec_requests(spark, folder)).join(
-        fitted.train.select("user_id").distinct(), "user_id", "left_semi")
+        distinct_keys(fitted.train, "user_id"), "user_id", "left_semi")
     return ML.recommend_for(fitted.model, users, k)
 
 
@@ -135,8 +136,7 @@ def holdout_metrics(fitted: HoldoutModel, k: int = 10, threshold: float = 4.0,
     scored = ML.predict(fitted.model, fitted.test)
     errors = M.regression_report(scored).withColumnRenamed("n", "n_scored")
     truth = M.relevant_pairs(fitted.test, threshold)
-    ranked_users = truth.select("user_id").distinct().join(
-        fitted.train.select("user_id").distinct(), "user_id", "left_semi")
+    ranked_users = distinct_keys(truth, "user_id").join(distinct_keys(fitted.train, "user_id"), "user_id", "left_semi")
     if lists is None:
         lists = ML.recommend_for(fitted.model, ranked_users, k)
     else:
