@@ -97,3 +97,16 @@ def catalog_isbn_conflicts(catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows")
     )
     return variants.join(rows, "isbn").select("isbn", "n_rows", "titles")
+
+
+def monthly_rating_trend(explicit: DataFrame) -> DataFrame:
+    """Per UTC calendar month of ``rated_at``: explicit lines, distinct raters and mean rating.
+
+    Lines without a time are left out. The month is derived from the instant,
+    so the session time zone does not matter.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("rated_at")) / F.lit(86400)).cast("int"))
+    timed = explicit.where(F.col("rated_at").isNotNull()).withColumn("month", F.trunc(day, "month"))
+    return timed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("user_id").alias("n_users"),
+        F.avg("rating").alias("avg_rating"))

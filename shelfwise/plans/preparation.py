@@ -122,3 +122,9 @@ def catalog_isbn_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog ISBNs listed under two or more titles."""
     return Q.catalog_isbn_conflicts(read_book_catalog(spark, folder))
 
+
+
+def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Explicit lines, raters and mean rating per UTC month of rating time."""
+    explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
+    return Q.monthly_rating_trend(explicit)

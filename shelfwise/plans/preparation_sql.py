@@ -106,3 +106,8 @@ CATALOG_ISBN_CONFLICTS_SQL = """WITH t AS (
   SELECT isbn, list_sort(list(DISTINCT title)) AS titles FROM book_catalog
   WHERE title IS NOT NULL GROUP BY isbn HAVING count(DISTINCT title) >= 2)
 SELECT t.isbn, count(*) AS n_rows, t.titles FROM t JOIN book_catalog c USING (isbn) GROUP BY t.isbn, t.titles"""
+
+MONTHLY_RATING_TREND_SQL = f"""WITH {PARSED_LINES}
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
+  count(*) AS n_lines, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM explicit WHERE rated_at IS NOT NULL GROUP BY 1"""

@@ -28,6 +28,7 @@ CASES = {
     "late_rating_lines": (preparation.late_rating_lines, preparation_sql.LATE_RATING_LINES_SQL),
     "uncatalogued_isbns": (preparation.uncatalogued_isbns, preparation_sql.UNCATALOGUED_ISBNS_SQL),
     "catalog_isbn_conflicts": (preparation.catalog_isbn_conflicts, preparation_sql.CATALOG_ISBN_CONFLICTS_SQL),
+    "monthly_rating_trend": (preparation.monthly_rating_trend, preparation_sql.MONTHLY_RATING_TREND_SQL),
     "book_stats": (discovery.book_stats, discovery_sql.BOOK_STATS_SQL),
     "most_rated_books": (discovery.most_rated_books, discovery_sql.MOST_RATED_BOOKS_SQL),
     "highest_rated_books": (discovery.highest_rated_books, discovery_sql.HIGHEST_RATED_BOOKS_SQL),
