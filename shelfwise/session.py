@@ -10,7 +10,6 @@ executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -95,12 +94,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never-used folder path under the shared root for one job run."""
-    root = shared_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, never-used folder path under the shared root for one job run; Spark creates it when it writes."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
