@@ -29,7 +29,10 @@ from shelfwise.session import cut_lineage
 
 BLOCK_WORDS = 64
 SEED = 20240601
-BY_SOURCE = F.asc_nulls_last("source")
+
+
+def _by_source() -> Column:
+    return F.asc_nulls_last("source")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeat: float) -> DataFrame:
@@ -40,14 +43,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     times its source; what a source cannot take goes to the others by weight.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").cast("bigint").alias("source_size"))
-    place = F.row_number().over(Window.orderBy(BY_SOURCE)) - 1
+    place = F.row_number().over(Window.orderBy(_by_source())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights)).cast("int") + 1)
     everything = Window.partitionBy()
     sources = sources.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(max_repeat))
     sources = sources.withColumn("total", share * F.sum("source_size").over(everything))
     # Sources fill up in the order of most / weight. The level is what a unit of weight would get
     # if all earlier sources were full: it rises while sources do fill up, then falls again.
-    fill = Window.orderBy(F.col("most") / F.col("weight"), BY_SOURCE)
+    fill = Window.orderBy(F.col("most") / F.col("weight"), _by_source())
     full = F.coalesce(F.sum("most").over(fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(fill.rowsBetween(0, Window.unboundedFollowing))
     sources = sources.withColumn("level", (F.col("total") - full) / open_weight)
@@ -73,7 +76,7 @@ def block_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
     rows = rows.withColumn("open", F.col("house") - F.sum("sure").over(whole))
     nth = F.explode(F.sequence((F.col("sure") + 1).cast("bigint"), F.col("perhaps").cast("bigint")))
     listed = rows.withColumn("k", nth).withColumn("quotient", F.col("target") / (2 * F.col("k") - 1))
-    rank = F.row_number().over(whole.orderBy(F.desc("quotient"), BY_SOURCE, "k"))
+    rank = F.row_number().over(whole.orderBy(F.desc("quotient"), _by_source(), "k"))
     upto = listed.withColumn("won", (rank <= F.col("open")).cast("bigint")).groupBy("source", "upto").agg(
         (F.first("sure") + F.sum("won")).cast("bigint").alias("blocks"))
     earlier = F.lag("blocks", 1, 0).over(Window.partitionBy("source").orderBy("upto"))
