@@ -23,7 +23,8 @@ from shelfwise.llm.text import beside
 
 UNKNOWN = "und"
 MOST_TRIGRAMS = 100_000
-KNOWN_WORDS = 1 << 18
+LABELLED_DOCUMENTS = 20_000
+KNOWN_WORDS = 1 << 20
 ROUNDS = 8
 PENALTY = 3.0
 WORDS_AT_ONCE = 200_000
@@ -49,11 +50,13 @@ class LanguageProfiles:
     log_probabilities: np.ndarray
 
 
-def fit_profiles(docs: DataFrame, most_trigrams: int = MOST_TRIGRAMS) -> LanguageProfiles:
-    """Profiles from all rows of ``docs`` that have both ``text`` and ``lang``.
+def fit_profiles(docs: DataFrame, most_documents: int = LABELLED_DOCUMENTS,
+                 most_trigrams: int = MOST_TRIGRAMS) -> LanguageProfiles:
+    """Profiles from rows of ``docs`` that have both ``text`` and ``lang``.
 
-    Trigrams are counted over every labelled text; the ``most_trigrams`` most
-    frequent ones make up the profiles.
+    Of more than ``most_documents`` such rows, about that many are taken,
+    chosen by a hash of the text. The ``most_trigrams`` most frequent trigrams
+    of their whole texts make up the profiles.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,6 +73,8 @@ def fit_profiles(docs: DataFrame, most_trigrams: int = MOST_TRIGRAMS) -> Languag
                      pa.array(grams.values(), pa.int64())], ["lang", "gram", "n"])
 
     labelled = docs.where(docs["lang"].isNotNull() & docs["text"].isNotNull())
+    share = most_documents / max(most_documents, docs.where(docs["lang"].isNotNull()).count())
+    labelled = labelled.where(F.pmod(F.xxhash64(docs["text"]), F.lit(1_000_000)) < round(share * 1_000_000))
     counts = labelled.select(docs["lang"], docs["text"].cast("binary")).mapInArrow(count, "lang string, gram string, n bigint")
     counts = counts.groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     counts = counts.groupBy("gram").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by"))
