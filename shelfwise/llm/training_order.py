@@ -109,7 +109,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks: bytes, key: int =
     """
     spark = docs.sparkSession
     stored = f"{new_work_dir(spark, 'sequences')}/packed"
-    packed_sequences(docs, ranks, sequence_tokens).write.parquet(stored)
+    packed_sequences(docs, ranks, sequence_tokens).write.option("compression", "zstd").parquet(stored)
     rows = spark.read.parquet(stored)
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.orderBy("part")) - F.col("n")
@@ -120,7 +120,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks: bytes, key: int =
         return pa.array(feistel_slots(numbers.to_numpy(), total, key))
 
     slot = F.arrow_udf(slots, "bigint").asNondeterministic()(F.col("before") + F.col("nth"))
-    placed = rows.join(parts, "part").select(slot.alias("slot"), "tokens")
+    # One small row per input partition, so the sequences need not move to be numbered.
+    placed = rows.join(F.broadcast(parts), "part").select(slot.alias("slot"), "tokens")
     shard = F.floor(F.col("slot") / rows_per_shard).cast("int")
     ordered = placed.repartitionById(max(1, -(-total // rows_per_shard)), shard).sortWithinPartitions("slot")
     end = END_OF_TEXT.to_bytes(2, "little").decode("latin-1")
