@@ -1,9 +1,9 @@
 """Run one job over a folder of tables from the command line.
 
     python -m shelfwise list
-    python -m shelfwise <job> <tables-folder> [--out PATH] [--format parquet|csv] [--show N]
+    python -m shelfwise <job> <tables-folder> [--set NAME=VALUE ...] [--out PATH] [--format parquet|csv] [--show N]
 
-Without ``--out`` the first rows are printed. The session comes from
+``--set`` passes an argument of the job, such as ``--set query=dune``. Without ``--out`` the first rows are printed. The session comes from
 ``SparkSession.builder`` (so ``spark-submit`` settings apply); a plain
 ``python -m`` run gets a local session.
 """
@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shelfwise.plans import discovery, exports, preparation, streams, training
+from shelfwise.sources.csv import write_csv
 
 MODULES = (preparation, discovery, training, exports, streams)
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shelfwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("folder", nargs="?", help="folder holding the <table>.parquet files")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
@@ -48,19 +50,31 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.folder:
         parser.error("give a job name from 'list' and a tables folder")
+    options = _job_options(registry[args.job], args.set, parser)
     builder = SparkSession.builder.appName(f"shelfwise-{args.job}")
     spark = builder.getOrCreate() if SparkSession.getActiveSession() else _default(builder)
-    result = registry[args.job](spark, args.folder)
-    if args.out:
-        writer = result.write.mode("overwrite")
-        if args.format == "csv":
-            writer = writer.options(header="true", escape='"')
-        getattr(writer, args.format)(args.out)
+    result = registry[args.job](spark, args.folder, **options)
+    if args.out and args.format == "csv":
+        write_csv(result, args.out)
+    elif args.out:
+        result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
 
 
+def _job_options(job, given: list[str], parser: argparse.ArgumentParser) -> dict:
+    """``NAME=VALUE`` texts as arguments of ``job``, numbers where the job takes numbers."""
+    options, known = {}, inspect.signature(job).parameters
+    for text in given:
+        name, equals, value = text.partition("=")
+        if not equals or name not in list(known)[2:]:
+            parser.error(f"{text!r} does not set an argument of the job; it takes {', '.join(list(known)[2:]) or 'none'}")
+        kind = str(known[name].annotation)
+        options[name] = int(value) if kind.startswith("int") else float(value) if kind.startswith("float") else value
+    return options
+
+
 def _default(builder: SparkSession.Builder) -> SparkSession:
     from pyspark import SparkConf
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.recommendations import flatten_recs, list_order
-from shelfwise.operators.ordering import top_k_per_group
+from shelfwise.operators.ordering import number_by_seq, top_k_per_group
 from shelfwise.operators.split import complete_ratings
 from shelfwise.session import cut_lineage, shared_root
 
@@ -43,9 +43,9 @@ def als_input(ratings: DataFrame) -> DataFrame:
 class AlsParams:
     """Model settings.
 
-    Block counts default to the cluster's default parallelism (at least 10),
-    so the factor blocks grow with the cores available; a given seed and
-    block count reproduce the model.
+    A seed and block counts reproduce the model on any cluster. Raise the
+    block counts with the data: a block of users or books, with the factors
+    it needs, has to fit in one task.
     """
 
     rank: int = 20
@@ -53,17 +53,11 @@ class AlsParams:
     reg: float = 0.1
     nonnegative: bool = True
     seed: int = 42
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    user_blocks: int = 10
+    item_blocks: int = 10
     checkpoint_interval: int = 5
 
 
-def _blocks(train: DataFrame, given: int | None) -> int:
-    if given:
-        return given
-    return max(10, train.sparkSession.sparkContext.defaultParallelism)
-
-
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit explicit-feedback ALS on the complete rows of ``train``.
 
@@ -79,8 +73,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         regParam=params.reg,
         nonnegative=params.nonnegative,
         seed=params.seed,
-        numUserBlocks=_blocks(train, params.user_blocks),
-        numItemBlocks=_blocks(train, params.item_blocks),
+        numUserBlocks=params.user_blocks,
+        numItemBlocks=params.item_blocks,
         userCol="user_id",
         itemCol="book_id",
         ratingCol="rating",
@@ -108,48 +102,63 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _top_lists(model: ALSModel, users: DataFrame, k: int, rated: DataFrame | None = None,
+               pool: int | None = None) -> DataFrame:
+    """Exactly the ``k`` best books of each user by score, then book id, without those in ``rated``.
+
+    The blocked top-k routine returns any of several books with equal scores.
+    Every user is therefore asked for ``pool`` more books than ``k``. A list is
+    final when its last score is above the last one returned, or when every
+    book was returned. The remaining users, typically a few with many ties or
+    many rated books, are asked again with a pool four times larger. Users
+    whose factors are all zero score every book alike and get the smallest
+    allowed book ids directly. Each round's lists (at most ``k`` rows per
+    user) are checkpointed to the shared folder.
+    """
+    factors = model.userFactors.select(F.col("id").alias("user_id"), F.forall("features", lambda x: x == 0).alias("_zero"))
+    known = cut_lineage(factors.join(users.select(_narrow("user_id")).distinct(), "user_id", "left_semi"))
+    flat, pending = known.where("_zero").select("user_id"), known.where("NOT _zero").select("user_id")
+    books = number_by_seq(model.itemFactors.select(F.col("id").alias("book_id")), "book_id")
+    done = flat.withColumn("_d", F.lit(0))
+    if rated is not None:
+        counts = rated.join(flat, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+        done = flat.join(counts, "user_id", "left").withColumn("_d", F.coalesce("_d", F.lit(0)))
+    ties = done.select("user_id", F.explode(F.sequence(F.lit(1), (F.col("_d") + k).cast("int"))).alias("n"))
+    candidates = ties.join(books, "n").select(
+        F.col("user_id").cast("bigint"), F.col("book_id").cast("bigint"), F.lit(0.0).cast("float").alias("score"))
+
+    def best(rows: DataFrame) -> DataFrame:
+        allowed = rows if rated is None else rows.join(rated, ["user_id", "book_id"], "left_anti")
+        return top_k_per_group(allowed, ["user_id"], list_order(), k).select("user_id", "rank", "book_id", "score")
+
+    out, pool = best(candidates), pool or k
+    while not pending.isEmpty():
+        asked = cut_lineage(flatten_recs(model.recommendForUserSubset(pending, k + pool)).drop("rank"))
+        top = cut_lineage(best(asked))
+        last = asked.groupBy("user_id").agg(F.min("score").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        ends = top.groupBy("user_id").agg(F.min("score").alias("_end"), F.count(F.lit(1)).alias("_k"))
+        final = (F.col("_n") < k + pool) | ((F.col("_k") == k) & (F.col("_end") > F.col("_last")))
+        settled = cut_lineage(last.join(ends, "user_id", "left").where(final).select("user_id"))
+        out = out.unionByName(top.join(settled, "user_id", "left_semi"))
+        pending = cut_lineage(pending.join(settled, "user_id", "left_anti"))
+        pool *= 4
+    return out
+
+
 def recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
     """Top ``k`` books for every user the model knows: ``user_id, rank, book_id, score``."""
-    return flatten_recs(model.recommendForAllUsers(k))
+    return _top_lists(model, model.userFactors.select(F.col("id").alias("user_id")), k)
 
 
 def recommend_for(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` books for the given ``user_id`` rows that the model knows."""
-    subset = users.select(_narrow("user_id")).distinct()
-    return flatten_recs(model.recommendForUserSubset(subset, k))
+    return _top_lists(model, users, k)
 
 
 def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 10, pool: int | None = None) -> DataFrame:
-    """Top ``k`` books each user has not rated, exactly.
-
-    Every user first gets ``k + pool`` candidates from the blocked top-k
-    routine (``pool`` defaults to ``2 * k``). A user's list is final when at
-    least ``k`` candidates are unrated (the best unrated books are then among
-    them) or when the user rated at most ``pool`` books (the candidates then
-    hold every book the user could be shown). Remaining users, typically a
-    few heavy raters, are asked again with a pool four times larger, so no
-    fixed cap ever drops a recommendation. Each round's lists (at most ``k``
-    rows per user) are checkpointed to the shared folder.
-    """
-    rated = complete_ratings(ratings).select("user_id", "book_id").distinct()
-    pending = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    pool = pool or 2 * k
-    rounds = []
-    while True:
-        candidates = recommend_for(model, pending.select("user_id"), k + pool).drop("rank")
-        unrated = candidates.join(rated, ["user_id", "book_id"], "left_anti")
-        top = cut_lineage(top_k_per_group(unrated, ["user_id"], list_order(), k))
-        full = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-        settled = pending.where(F.col("d") <= pool).select("user_id").unionByName(full.select("user_id"))
-        rounds.append(top.join(settled, "user_id", "left_semi"))
-        pending = cut_lineage(pending.join(settled, "user_id", "left_anti"))
-        if pending.isEmpty():
-            break
-        pool *= 4
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.select("user_id", "rank", "book_id", "score")
+    """Top ``k`` books each user of ``ratings`` has not rated, exactly."""
+    rated = cut_lineage(complete_ratings(ratings).select("user_id", "book_id").distinct())
+    return _top_lists(model, rated.select("user_id"), k, rated, pool or 2 * k)
 
 
 def save_model(model: ALSModel, path: str) -> None:

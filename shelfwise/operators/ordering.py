@@ -8,10 +8,8 @@ keep each task's share bounded:
   number, so a bucket never holds more than ``2**shift`` rows, and adds the
   cumulative size of earlier buckets (a table with one row per bucket).
 * ``prefix_max_before`` uses the same buckets for a running maximum.
-* ``rank_within_groups`` uses a plain per-group window only when the
-  largest group is measured to be small; otherwise it range-partitions by
-  (group, order), so a hot group is split over several tasks, and adds
-  per-(partition, group) offsets.
+* ``rank_within_groups`` range-partitions by (group, order), so a hot group
+  is split over several tasks, and adds per-(partition, group) offsets.
 * ``top_k_per_group`` filters ``row_number() <= k``, which Spark plans as a
   partial group limit before the shuffle, so a hot group sends at most k rows
   per map task.
@@ -78,22 +76,14 @@ def prefix_max_before(df: DataFrame, seq_col: str, value_col: str, out_col: str,
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                       out_col: str = "rank", partitions: int | None = None,
-                       max_group_rows: int = 1 << DEFAULT_SHIFT) -> DataFrame:
+                       out_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position inside each group by ``order``, with no shared ranks.
 
-    ``order`` must make the position unique. The largest group is measured
-    first. When no group exceeds ``max_group_rows``, a window partitioned by
-    group is used: each task then sorts at most that many rows per group.
-    Otherwise the data is range-partitioned by (group, order) and
-    checkpointed so the sampled boundaries stay fixed; a hot group then spans
-    several tasks, each numbering its slice, and the slice offsets come from a
-    per-(partition, group) size table.
+    ``order`` must make the position unique. The data is range-partitioned by
+    (group, order) and checkpointed, so the sampled boundaries stay fixed; a
+    hot group spans several tasks, each numbering its slice, and the slice
+    offsets come from a per-(partition, group) size table.
     """
-    largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= max_group_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(out_col, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(group_cols)

@@ -1,7 +1,6 @@
 """From raw catalog and rating lines to the prepared ratings table.
 
-Pipeline (lazy, except that the strict emptiness check materializes the
-small per-ISBN table it checks):
+Pipeline (lazy, except for the key tables that are materialized):
 
     rating lines --parse--> coerced --rating != 0--> explicit
         --users with >= min_user lines--> active
@@ -14,8 +13,9 @@ books missing from the catalog count toward user activity.
 
 Hot users and bestseller ISBNs are handled by aggregating first (partial
 aggregation before the shuffle) and then semi-joining the qualifying keys,
-never by a window over the hot key; adaptive execution splits skewed join
-partitions and broadcasts key tables that turn out small at run time.
+never by a window over the hot key. Each key table is materialized before it is
+joined: adaptive execution cannot split a hot key whose other join side is an
+aggregation, but it splits one that meets a stored table.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def user_rating_counts(explicit: DataFrame) -> DataFrame:
 def active_user_ratings(explicit: DataFrame, min_user: int = 20) -> DataFrame:
     """Explicit lines of users with at least ``min_user`` explicit lines."""
     active = user_rating_counts(explicit).where(F.col("n_lines") >= min_user).select("user_id")
-    return explicit.join(active, "user_id", "left_semi").select(explicit.columns)
+    return explicit.join(cut_lineage(active), "user_id", "left_semi").select(explicit.columns)
 
 
 def book_rating_counts(active: DataFrame) -> DataFrame:
@@ -124,14 +124,12 @@ def ensure_not_empty(df: DataFrame, what: str) -> None:
 def supported_ratings(active: DataFrame, min_book: int = 20, strict: bool = True) -> DataFrame:
     """Active lines of ISBNs with at least ``min_book`` active lines.
 
-    With ``strict`` the qualifying ISBNs (a table with one row per ISBN) are
-    materialized to the shared checkpoint folder first, checked for emptiness
-    (raising ``ValueError``) and reused by the filter, so the lines are not
-    aggregated twice.
+    The qualifying ISBNs (a table with one row per ISBN) are materialized to
+    the shared checkpoint folder first, so a bestseller's lines can be split
+    over tasks. With ``strict`` an empty table raises ``ValueError``.
     """
-    books = _book_support(active, min_book).select("isbn")
+    books = cut_lineage(_book_support(active, min_book).select("isbn"))
     if strict:
-        books = cut_lineage(books)
         ensure_not_empty(books, "the support filters")
     return active.join(books, "isbn", "left_semi").select(active.columns)
 
@@ -164,19 +162,21 @@ def prepare_ratings(catalog: DataFrame, lines: DataFrame, min_user: int = 20, mi
                     strict: bool = True) -> DataFrame:
     """The prepared ratings table ``user_id, book_id, rating float, title``.
 
-    One row per surviving line, repeats kept. Lines whose ISBN has no titled
+    The lines are read and parsed once; everything else starts from the stored
+    explicit ones. One row per surviving line, repeats kept. Lines whose ISBN has no titled
     catalog entry are dropped after numbering, so ids may have gaps.
 
     The per-ISBN side (support count, first appearance, id and title) is a
     small keyed table built by aggregation; a single join on ISBN then both
     applies the book filter and attaches id and title to the lines.
     """
-    active = active_user_ratings(explicit_ratings(coerce_rating_lines(lines)), min_user)
+    explicit = cut_lineage(explicit_ratings(coerce_rating_lines(lines)).select("seq", "user_id", "isbn", "rating"))
+    active = active_user_ratings(explicit, min_user)
     ids = dense_book_ids(active, min_book)
     if strict:
         ids = cut_lineage(ids)
         ensure_not_empty(ids, "the support filters")
-    per_isbn = ids.join(clean_catalog(catalog), "isbn").select("isbn", "book_id", "title")
+    per_isbn = cut_lineage(ids.join(clean_catalog(catalog), "isbn").select("isbn", "book_id", "title"))
     return active.join(per_isbn, "isbn").select(
         "user_id", "book_id", F.col("rating").cast("float").alias("rating"), "title"
     )
@@ -205,7 +205,7 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
         flagged.where("_explicit").groupBy("user_id").agg(F.count(F.lit(1)).alias("_u"))
         .where(F.col("_u") >= min_user).select("user_id", F.lit(True).alias("_active_user"))
     )
-    flagged = flagged.join(users, "user_id", "left").withColumn(
+    flagged = flagged.join(cut_lineage(users), "user_id", "left").withColumn(
         "_active", F.col("_explicit") & F.coalesce(F.col("_active_user"), F.lit(False)))
     # Surviving ISBNs and book ids correspond one to one, so distinct ISBNs of
     # titled lines count the books of the prepared table without numbering them.
@@ -213,7 +213,7 @@ def prepare_stage_counts(catalog: DataFrame, lines: DataFrame, min_user: int = 2
     titled = clean_catalog(catalog).select("isbn", F.lit(True).alias("_has_title"))
     per_isbn = support.join(titled, "isbn", "left").select(
         "isbn", F.lit(True).alias("_in_support"), F.coalesce(F.col("_has_title"), F.lit(False)).alias("_titled"))
-    flagged = flagged.join(per_isbn, "isbn", "left")
+    flagged = flagged.join(cut_lineage(per_isbn), "isbn", "left")
     supported = F.col("_active") & F.coalesce(F.col("_in_support"), F.lit(False))
     # Stages are nested, so each line has a deepest stage (0 = lines ... 5 = titled).
     depth = (

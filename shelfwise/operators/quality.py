@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ordering import prefix_max_before
+from shelfwise.session import cut_lineage
 
 _LINE_FIELDS = ("user_id", "isbn", "rating", "rated_at")
 
@@ -37,13 +38,13 @@ def late_rating_lines(lines: DataFrame, delay_days: int = 7) -> DataFrame:
     """Lines whose ``rated_at`` is more than ``delay_days`` behind every earlier line's maximum.
 
     ``max_before`` is the largest non-null ``rated_at`` among lines with a
-    smaller ``seq``; ``lateness_seconds`` is the whole seconds between them.
+    smaller ``seq``; a day is 24 hours whatever the session time zone; ``lateness_seconds`` is the whole seconds between them.
     """
     timed = lines.select("seq", "rated_at")
     with_max = prefix_max_before(timed, "seq", "rated_at", "max_before")
     late = with_max.where(
         F.col("rated_at").isNotNull()
-        & (F.col("rated_at") < F.col("max_before") - F.expr(f"INTERVAL {int(delay_days)} DAYS"))
+        & (F.unix_micros("rated_at") < F.unix_micros("max_before") - int(delay_days) * 86_400_000_000)
     )
     seconds = F.floor(
         (F.unix_micros(F.col("max_before")) - F.unix_micros(F.col("rated_at"))) / F.lit(1_000_000)
@@ -83,7 +84,7 @@ def _multi_title(df: DataFrame, key: str) -> DataFrame:
 
 def book_title_variants(ratings: DataFrame) -> DataFrame:
     """Prepared book ids carried under two or more titles, with rows and users."""
-    variants = _multi_title(ratings, "book_id")
+    variants = cut_lineage(_multi_title(ratings, "book_id"))
     sizes = ratings.join(variants.select("book_id"), "book_id", "left_semi").groupBy("book_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("user_id").alias("n_users")
     )

@@ -15,6 +15,7 @@ from shelfwise.functions.scores import score_band
 from shelfwise.operators.ordering import rank_within_groups, top_k_per_group
 from shelfwise.operators.prepare import distinct_keys
 from shelfwise.operators.stats import book_stats
+from shelfwise.session import cut_lineage
 
 
 def list_order() -> list[Column]:
@@ -59,7 +60,7 @@ def one_title_per_book(ratings: DataFrame) -> DataFrame:
 
 def attach_titles(recs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add one title per book; exactly one output row per input row."""
-    return recs.join(one_title_per_book(ratings), "book_id", "left")
+    return recs.join(cut_lineage(one_title_per_book(ratings)), "book_id", "left")
 
 
 def book_rater_counts(ratings: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def book_rater_counts(ratings: DataFrame) -> DataFrame:
 
 def attach_rater_counts(recs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``rated_by_users``, 0 for books without a titled group."""
-    return recs.join(book_rater_counts(ratings), "book_id", "left").withColumn(
+    return recs.join(cut_lineage(book_rater_counts(ratings)), "book_id", "left").withColumn(
         "rated_by_users", F.coalesce(F.col("rated_by_users"), F.lit(0)).cast("bigint"))
 
 
@@ -89,7 +90,7 @@ def requested_users(requests: DataFrame) -> DataFrame:
 
 def lookup_user_recs(recs: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored rows of requested users, unchanged; unknown users give nothing."""
-    return recs.join(requested_users(requests), "user_id", "left_semi")
+    return recs.join(cut_lineage(requested_users(requests)), "user_id", "left_semi")
 
 
 def rank_user_lists(recs: DataFrame) -> DataFrame:
@@ -117,9 +118,12 @@ def request_coverage(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     page is not empty. Known users come from a distinct-users table joined
     to the requests (sized at run time by adaptive execution).
     """
-    known = ratings.select("user_id").distinct().withColumn("_known", F.lit(True))
+    known = cut_lineage(distinct_keys(ratings, "user_id")).withColumn("_known", F.lit(True))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("requested_at")) / F.lit(86400)).cast("int"))
-    tagged = requests.join(known, "user_id", "left").select(
+    # Blank requests match nobody, so they stay out of the join.
+    per_user = requests.where("user_id IS NOT NULL").join(known, "user_id", "left").unionByName(
+        requests.where("user_id IS NULL"), allowMissingColumns=True)
+    tagged = per_user.select(
         day.alias("day"),
         F.col("user_id").isNull().alias("_blank"),
         F.coalesce(F.col("_known"), F.lit(False)).alias("_served"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import pattern_is_valid, strip_text, title_contains, title_matches
 from shelfwise.operators.ordering import top_k, top_k_per_group
 from shelfwise.operators.stats import book_stats
+from shelfwise.session import cut_lineage
 
 
 
@@ -87,7 +88,7 @@ def co_liked_stats(likers: DataFrame, ratings: DataFrame, exclude_book: int, min
     """Other books liked by ``likers`` (a ``user_id`` table): distinct co-likers and mean liked rating."""
     liked = ratings.where(
         (F.col("rating") >= min_rating) & (F.col("book_id") != F.lit(exclude_book)) & F.col("title").isNotNull()
-    ).join(likers.select("user_id").distinct(), "user_id", "left_semi")
+    ).join(cut_lineage(likers.select("user_id").distinct()), "user_id", "left_semi")
     return book_stats(liked)
 
 
@@ -282,30 +283,17 @@ def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: i
     return out
 
 
-# Up to this many distinct patterns, every title is simply tested against all
-# of them (work linear in titles). Beyond it, plain-text patterns use the index.
-SCAN_ALL_PATTERNS = 2_000
-
-
-def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS,
-                 use_index: bool | None = None) -> DataFrame:
+def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS) -> DataFrame:
     """(q, title) pairs where ``title`` matches pattern ``q``; both inputs distinct.
 
-    A regular expression has no join key, so patterns are broadcast behind a
-    count check and every title is tested against them. When there are more
-    than ``SCAN_ALL_PATTERNS`` patterns (or ``use_index`` is set), plain
-    ASCII-text patterns of three or more characters instead go through a
-    trigram index of the titles (an equi-join), and only true regular
-    expressions are scanned, in rounds of ``max_broadcast``.
+    Plain ASCII-text patterns of three or more characters go through a trigram
+    index of the titles (an equi-join). Other patterns have no join key: they
+    are broadcast, in rounds of bounded size, and every title is tested
+    against them.
     """
-    if use_index is None:
-        use_index = patterns.count() > SCAN_ALL_PATTERNS
-    if not use_index:
-        return _match_by_broadcast(patterns, titles, max_broadcast)
     plain = F.col("q").rlike(_PLAIN_ASCII)
     indexed = _match_by_trigram(patterns.where(plain), titles)
-    scanned = _match_by_broadcast(patterns.where(~plain), titles, max_broadcast)
-    return indexed.unionByName(scanned)
+    return indexed.unionByName(_match_by_broadcast(patterns.where(~plain), titles, max_broadcast))
 
 
 def batch_match_stats(searches: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

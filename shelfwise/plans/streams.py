@@ -1,7 +1,7 @@
 """Streaming jobs run to completion over the tables present in a folder.
 
 Each run takes fresh sink and checkpoint folders under the shared root,
-processes every available file (one file per micro-batch) and returns the
+processes every available file (``files_per_batch`` in each micro-batch) and returns the
 resulting table. Pointing a later run at the same folders resumes from the
 recorded progress instead of starting over.
 """
@@ -20,33 +20,38 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def stream_clean_rating_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_clean_rating_lines(spark: SparkSession, folder: str, work: str | None = None,
+                              files_per_batch: int = 100) -> DataFrame:
     """Stream rating lines into a clean explicit-ratings table (unreadable lines quarantined)."""
     root = work or new_work_dir(spark, "clean-rating-lines")
-    _finish(I.start_clean_rating_lines(I.rating_lines_stream(spark, folder), f"{root}/clean",
+    _finish(I.start_clean_rating_lines(I.rating_lines_stream(spark, folder, files_per_batch), f"{root}/clean",
                                        f"{root}/quarantine", f"{root}/_checkpoint"))
     return I.read_batches(spark, f"{root}/clean", I.CLEAN_SCHEMA)
 
 
-def stream_book_rating_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_book_rating_counts(spark: SparkSession, folder: str, work: str | None = None,
+                              files_per_batch: int = 100) -> DataFrame:
     """Running explicit lines and raters per ISBN."""
     root = work or new_work_dir(spark, "book-rating-counts")
-    _finish(I.start_book_rating_counts(I.rating_lines_stream(spark, folder), f"{root}/counts",
+    _finish(I.start_book_rating_counts(I.rating_lines_stream(spark, folder, files_per_batch), f"{root}/counts",
                                        f"{root}/_checkpoint"))
     return I.read_book_rating_counts(spark, f"{root}/counts")
 
 
-def stream_daily_rating_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_daily_rating_counts(spark: SparkSession, folder: str, work: str | None = None,
+                               files_per_batch: int = 100) -> DataFrame:
     """Explicit lines, raters and mean rating per UTC day, late lines included."""
     root = work or new_work_dir(spark, "daily-rating-counts")
-    _finish(I.start_daily_rating_counts(I.rating_lines_stream(spark, folder), f"{root}/days",
+    _finish(I.start_daily_rating_counts(I.rating_lines_stream(spark, folder, files_per_batch), f"{root}/days",
                                         f"{root}/_checkpoint"))
     return I.read_daily_rating_counts(spark, f"{root}/days")
 
 
-def incremental_book_stats(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Book statistics kept current by per-batch upserts of the changed groups."""
+def incremental_book_stats(spark: SparkSession, folder: str, work: str | None = None,
+                           files_per_batch: int = 100) -> DataFrame:
+    """Book statistics kept current by per-batch upserts, published with one row per group."""
     root = work or new_work_dir(spark, "incremental-book-stats")
-    _finish(I.start_incremental_book_stats(I.book_ratings_stream(spark, folder), f"{root}/stats",
+    _finish(I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, files_per_batch), f"{root}/stats",
                                            f"{root}/_checkpoint"))
-    return I.read_book_stats(spark, f"{root}/stats")
+    I.read_book_stats(spark, f"{root}/stats").write.mode("overwrite").parquet(f"{root}/published")
+    return spark.read.parquet(f"{root}/published")

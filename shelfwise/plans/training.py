@@ -59,7 +59,7 @@ class HoldoutModel:
 
 
 def fit_on_train(ratings: DataFrame, params: ML.AlsParams = ML.AlsParams()) -> HoldoutModel:
-    """Hash-split ``ratings`` and fit on the train side (train is cached while fitting)."""
+    """Hash-split ``ratings`` and fit on the train side."""
     split = SP.hash_split(ratings)
     train = SP.side(split, "train")
     test = SP.side(split, "test")
@@ -113,6 +113,17 @@ def save_and_reload_model(spark: SparkSession, folder: str, model_dir: str | Non
         "prediction_fitted", "prediction_loaded")
 
 
+def recommend_from_saved_model(spark: SparkSession, folder: str, model_dir: str, k: int = 10) -> DataFrame:
+    """Top-k books for the requested users from the model stored in ``model_dir``, without fitting again."""
+    return ML.recommend_for(ML.load_model(model_dir), R.requested_users(read_rec_requests(spark, folder)), k)
+
+
+def stored_recommendation_view(spark: SparkSession, folder: str, recommendations: str) -> DataFrame:
+    """Requested users' lists from a stored recommendations CSV, with titles, rater counts and score bands."""
+    recs = read_recs_csv(spark, recommendations)
+    return R.user_recommendation_view(recs, read_book_ratings(spark, folder), read_rec_requests(spark, folder))
+
+
 def recommendation_coverage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Share of the train catalog that appears in at least one user's top-k list."""
     fitted = fit_on_train(read_book_ratings(spark, folder))
@@ -156,7 +167,7 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 def learned_holdout_metrics(spark: SparkSession, folder: str, k: int = 10, threshold: float = 4.0) -> DataFrame:
     """Holdout error and ranking quality of the model fitted on the train split."""
     fitted = fit_on_train(read_book_ratings(spark, folder))
-    report = holdout_metrics(fitted, k, threshold)
+    report = cut_lineage(holdout_metrics(fitted, k, threshold))
     _log_report(report)
     return report
 

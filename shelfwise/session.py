@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# The driver tracks a block per map task and shuffle partition, so both numbers stay bounded.
+MAX_PARTITIONS = 50_000
+
 
 def local_session(app_name: str = "shelfwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs are tuned for.
@@ -44,13 +47,14 @@ def cluster_conf(total_cores: int, input_bytes: int, target_partition_bytes: int
 
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
     of input (at least two per core), which keeps sort and aggregation buffers
-    within executor memory; adaptive execution then merges small partitions,
+    within executor memory, and at most ``MAX_PARTITIONS``; adaptive execution then merges small partitions,
     splits skewed ones and broadcasts join sides only after measuring them.
     Pass the result to ``SparkSession.builder.config(map=...)`` or
     ``spark-submit --conf``; ``spark.checkpoint.dir`` must be set separately
     to a folder every executor can reach.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    partitions = max(2 * total_cores, min(MAX_PARTITIONS, -(-input_bytes // target_partition_bytes)))
+    split_bytes = max(target_partition_bytes, -(-input_bytes // (2 * MAX_PARTITIONS)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,7 +63,10 @@ def cluster_conf(total_cores: int, input_bytes: int, target_partition_bytes: int
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        # De-duplication state of long-running streams belongs on disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.default.parallelism": str(2 * total_cores),
         "spark.sql.session.timeZone": "UTC",
     }

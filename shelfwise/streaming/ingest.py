@@ -46,9 +46,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, spec: dict[str, st
     return (
         spark.readStream.schema(_ddl(spec))
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -114,15 +112,20 @@ def _schema_of(df: DataFrame, cols: list[str]) -> str:
 
 def _latest(spark: SparkSession, root: str, schema: str, keys: list[str], values: list[str],
             before: int | None = None) -> DataFrame:
-    """Newest emitted row per key across the batches under ``root`` (optionally only earlier batches)."""
+    """Newest emitted row per key under ``root`` (optionally only from earlier batches), from the last snapshot on."""
     rows = spark.read.schema(f"{schema}, batch bigint").parquet(root)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
+    if before is None:
+        before = (rows.agg(F.max("batch")).first()[0] or 0) + 1
+    snapshot = max(0, before - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    rows = rows.where((F.col("batch") >= snapshot) & (F.col("batch") < before))
     return rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col("batch")).alias(v) for v in values])
 
 
 _TOTALS = ["n", "users", "s", "c"]
 
+# Every so many batches the totals of all groups are written, not only the changed ones.
+SNAPSHOT_EVERY = 20
+
 
 def totals_writer(spark: SparkSession, root: str, keys: list[str], key_schema: str) -> BatchWriter:
     """Per batch: add the batch's deltas to the changed keys' totals and write those keys."""
@@ -140,15 +143,20 @@ def totals_writer(spark: SparkSession, root: str, keys: list[str], key_schema: s
             )
             try:
                 prev = _latest(spark, root, schema, keys, _TOTALS, before=batch_id)
-            except AnalysisException:  # no batch has written yet
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 prev = spark.createDataFrame([], schema)
-            prev = prev.join(deltas.select(*keys), keys, "left_semi")
-            totals = deltas.join(prev, keys, "left").select(
+            # A snapshot takes over every group, so earlier batches are never read again.
+            snapshot = batch_id % SNAPSHOT_EVERY == 0
+            if not snapshot:
+                prev = prev.join(deltas.select(*keys), keys, "left_semi")
+            totals = deltas.join(prev, keys, "outer" if snapshot else "left").select(
                 *keys,
-                (F.coalesce("n", F.lit(0)) + F.col("dn")).alias("n"),
-                (F.coalesce("users", F.lit(0)) + F.col("du")).alias("users"),
+                (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
+                (F.coalesce("users", F.lit(0)) + F.coalesce("du", F.lit(0))).alias("users"),
                 (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
-                (F.coalesce("c", F.lit(0)) + F.col("dc")).alias("c"),
+                (F.coalesce("c", F.lit(0)) + F.coalesce("dc", F.lit(0))).alias("c"),
             )
             _write_batch(totals, root, batch_id)
         finally:

@@ -96,8 +96,8 @@ def test_trigram_index_agrees_with_scanning(spark, data_root):
         classified = S.classify_searches(read_title_searches(spark, folder))
         patterns = classified.where(F.col("status") == "valid").select("q").distinct()
         titles = read_book_ratings(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
-        fast = S.match_titles(patterns, titles, use_index=True)
-        slow = S.match_titles(patterns, titles, use_index=False)
+        fast = S.match_titles(patterns, titles)
+        slow = S._match_by_broadcast(patterns, titles, 20_000)
         assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
 
 
@@ -106,8 +106,8 @@ def test_trigram_index_folds_special_letters(spark):
     titles = spark.createDataFrame([("İstanbul",), ("Maſſ",), ("5 Kelvin",), ("Harbor",),
                                     ("harbour",), ("HARBOR LIGHTS",)], "title string")
     patterns = spark.createDataFrame([("istanbul",), ("mass",), ("5 kelvin",), ("harbor",), ("bou",)], "q string")
-    fast = sorted(map(tuple, S.match_titles(patterns, titles, use_index=True).collect()))
-    slow = sorted(map(tuple, S.match_titles(patterns, titles, use_index=False).collect()))
+    fast = sorted(map(tuple, S.match_titles(patterns, titles).collect()))
+    slow = sorted(map(tuple, S._match_by_broadcast(patterns, titles, 20_000).collect()))
     assert fast == slow
     assert ("harbor", "HARBOR LIGHTS") in fast and ("istanbul", "İstanbul") in fast
 
@@ -137,6 +137,6 @@ def test_broadcast_rounds_agree_with_one_round(spark, data_root):
     classified = S.classify_searches(read_title_searches(spark, folder))
     patterns = classified.where(F.col("status") == "valid").select("q").distinct()
     titles = read_book_ratings(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
-    one = S.match_titles(patterns, titles, use_index=False)
-    many = S.match_titles(patterns, titles, max_broadcast=4, use_index=False)
+    one = S._match_by_broadcast(patterns, titles, 20_000)
+    many = S._match_by_broadcast(patterns, titles, 4)
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect()))
