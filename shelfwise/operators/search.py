@@ -364,6 +364,16 @@ def batch_search_also_liked(searches: DataFrame, ratings: DataFrame, k: int = 10
 
 
 
+def title_word_index(ratings: DataFrame) -> DataFrame:
+    """``word, book_id, title``: each group under every word of its lower-cased title.
+
+    Words are the longest runs of letters, combining marks and numerals.
+    """
+    groups = ratings.where(F.col("title").isNotNull()).select("book_id", "title").distinct()
+    words = F.array_distinct(F.split(F.lower("title"), r"[^\p{L}\p{M}\p{N}]+"))
+    return groups.select(F.explode(words).alias("word"), "book_id", "title").where("word != ''")
+
+
 def search_volume_by_day(searches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Searches per UTC day of ``searched_at`` and outcome, with distinct stripped queries."""
     outcomes = search_query_outcomes(searches, ratings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import quality as Q
 from shelfwise.operators import search as S
 from shelfwise.operators import stats as T
+from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_book_ratings, read_title_searches
 
 DEFAULT_QUERY = "harbor"
@@ -138,3 +139,10 @@ def batch_search_also_liked(spark: SparkSession, folder: str, k: int = 10, min_r
 def search_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per day and outcome, to follow search quality over time."""
     return S.search_volume_by_day(read_title_searches(spark, folder), read_book_ratings(spark, folder))
+
+
+def title_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the word index of all titles, so that literal searches can join on words, and return it."""
+    path = output or new_work_dir(spark, "title-words")
+    S.title_word_index(read_book_ratings(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
 from shelfwise.session import new_work_dir
-from shelfwise.sources.csv import write_ratings_csv
+from shelfwise.sources.csv import read_books_csv, read_ratings_csv, read_raw_ratings_csv, write_ratings_csv
 from shelfwise.sources.tables import read_book_catalog, read_rating_lines
 
 LINE_COLUMNS = ["seq", "user_id", "isbn", "rating"]
@@ -92,6 +92,21 @@ def prepare_book_ratings(spark: SparkSession, folder: str, min_user: int = 20, m
     return stored
 
 
+def prepare_csv_exports(spark: SparkSession, folder: str, min_user: int = 20, min_book: int = 20,
+                        output: str | None = None) -> DataFrame:
+    """Prepare the exported files ``Books.csv`` and ``Ratings.csv`` in ``folder`` and return the written CSV.
+
+    Columns are found by header name, and a missing one fails with its name. A
+    record's position in the ratings file decides "first appearance". The
+    result replaces earlier output.
+    """
+    prepared = P.prepare_ratings(read_books_csv(spark, f"{folder}/Books.csv"),
+                                 read_raw_ratings_csv(spark, f"{folder}/Ratings.csv"), min_user, min_book)
+    path = output or new_work_dir(spark, "prepared-ratings-csv")
+    write_ratings_csv(prepared, path)
+    return read_ratings_csv(spark, path)
+
+
 def prepare_stage_counts(spark: SparkSession, folder: str, min_user: int = 20, min_book: int = 20) -> DataFrame:
     """Rows, users and books left after each preparation stage."""
     return P.prepare_stage_counts(read_book_catalog(spark, folder), read_rating_lines(spark, folder),

@@ -113,9 +113,21 @@ def save_and_reload_model(spark: SparkSession, folder: str, model_dir: str | Non
         "prediction_fitted", "prediction_loaded")
 
 
-def recommend_from_saved_model(spark: SparkSession, folder: str, model_dir: str, k: int = 10) -> DataFrame:
-    """Top-k books for the requested users from the model stored in ``model_dir``, without fitting again."""
-    return ML.recommend_for(ML.load_model(model_dir), R.requested_users(read_rec_requests(spark, folder)), k)
+def recommend_from_saved_model(spark: SparkSession, folder: str, model_dir: str | None = None, k: int = 10,
+                               output: str | None = None) -> DataFrame:
+    """Every known user's titled top-k list from a saved model, without fitting.
+
+    Without ``model_dir`` a model is first fitted on the train split and saved.
+    The lists are also written as CSV to ``output``. A folder without a model
+    fails with its name.
+    """
+    ratings = read_book_ratings(spark, folder)
+    if model_dir is None:
+        model_dir = new_work_dir(spark, "als-model")
+        ML.save_model(fit_on_train(ratings).model, model_dir)
+    lists = cut_lineage(R.attach_titles(ML.recommend_all(ML.load_model(model_dir), k), ratings))
+    write_recs_csv(lists, output or new_work_dir(spark, "user-recommendations"))
+    return lists.select("user_id", "rank", "book_id", "score", "title")
 
 
 def stored_recommendation_view(spark: SparkSession, folder: str, recommendations: str) -> DataFrame:
@@ -124,6 +136,16 @@ def stored_recommendation_view(spark: SparkSession, folder: str, recommendations
     return R.user_recommendation_view(recs, read_book_ratings(spark, folder), read_rec_requests(spark, folder))
 
 
+def serve_stored_recommendations(spark: SparkSession, folder: str, recommendations: str | None = None) -> DataFrame:
+    """Answer the request log from a stored recommendations CSV; a training run writes one if none is given."""
+    if recommendations is None:
+        recommendations = new_work_dir(spark, "user-recommendations")
+        train_evaluate_recommend_run(read_book_ratings(spark, folder), recommendations)
+    view = stored_recommendation_view(spark, folder, recommendations)
+    return view.select("user_id", "rank", "book_id", "title", "rated_by_users",
+                       F.col("score").cast("float").alias("score"), "band")
+
+
 def recommendation_coverage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Share of the train catalog that appears in at least one user's top-k list."""
     fitted = fit_on_train(read_book_ratings(spark, folder))

@@ -129,3 +129,20 @@ def test_regression_report_agrees_with_mllib(fitted):
     for name, value in (("rmse", row.rmse), ("mae", row.mae)):
         ev = RegressionEvaluator(metricName=name, labelCol="rating", predictionCol="prediction")
         assert value == pytest.approx(ev.evaluate(preds), rel=1e-9)
+
+
+def test_tied_books_are_listed_by_id(spark):
+    """Ratings of -1 drive a user's factors to zero, so every book ties for that user."""
+    rows = [(1, b, -1.0) for b in range(1, 41)] + [(u, b, float(1 + (u * b) % 9)) for u in range(2, 12) for b in range(1, 41)]
+    rows = [r for r in rows if r[0] != 1 or r[1] > 3]
+    ratings = spark.createDataFrame(rows, "user_id bigint, book_id bigint, rating float")
+    model = ML.fit_als(ratings, ML.AlsParams(max_iter=3))
+    users = spark.createDataFrame([(1,), (2,), (99,)], "user_id bigint")
+    books = lambda recs: [r.book_id for r in recs.where("user_id = 1").orderBy("rank").collect()]
+    assert books(ML.recommend_all(model, 10)) == books(ML.recommend_for(model, users, 10)) == list(range(1, 11))
+    assert books(ML.recommend_unrated(model, ratings, 10)) == [1, 2, 3]
+
+
+def test_missing_model_is_named(spark):
+    with pytest.raises(Exception, match="no-such-model"):
+        ML.load_model("/tmp/no-such-model")

@@ -140,3 +140,10 @@ def test_broadcast_rounds_agree_with_one_round(spark, data_root):
     one = S._match_by_broadcast(patterns, titles, 20_000)
     many = S._match_by_broadcast(patterns, titles, 4)
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_title_words(spark):
+    rows = [(1, "The Tide's End (Book 1)"), (1, "The Tide's End (Book 1)"), (2, "the THE"), (3, None), (4, "?!")]
+    index = S.title_word_index(spark.createDataFrame(rows, "book_id bigint, title string"))
+    got = sorted((r.word, r.book_id) for r in index.collect())
+    assert got == sorted([(w, 1) for w in ("the", "tide", "s", "end", "book", "1")] + [("the", 2)])

@@ -101,3 +101,21 @@ def test_daily_counts_take_late_lines_in_later_batches(spark, data_root, lines_d
         return sorted((a, b, c, round(d, 9)) for a, b, c, d in df.collect())
 
     assert rounded(I.read_daily_rating_counts(spark, f"{root}/d")) == rounded(want)
+
+
+@pytest.mark.parametrize("job, batch", [
+    ("stream_clean_rating_lines", lambda s, f: P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(s, f))).drop("rated_at")),
+    ("stream_book_rating_counts", lambda s, f: P.book_rating_counts(P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(s, f))))),
+    ("incremental_book_stats", lambda s, f: T.book_stats(read_book_ratings(s, f)))])
+def test_tables_stored_as_folders(spark, data_root, monkeypatch, job, batch):
+    from shelfwise.plans import streams
+
+    monkeypatch.setattr(I, "SNAPSHOT_EVERY", 2)
+    folder = new_work_dir(spark, "folder-tables")
+    for name in ("rating_lines", "book_ratings"):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        table.repartition(5).write.parquet(f"{folder}/{name}.parquet")
+
+    def rounded(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+    assert rounded(getattr(streams, job)(spark, folder, files_per_batch=1)) == rounded(batch(spark, folder))
