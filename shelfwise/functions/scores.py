@@ -10,17 +10,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bucket(seed: int, *ids: Column | str) -> Column:
+    """The first 8 hex digits of ``md5('<seed>:<id>:...')`` read as an integer, modulo 100."""
+    key = F.concat_ws(":", F.lit(str(seed)), *[_col(i).cast("string") for i in ids])
+    return F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint"), F.lit(100))
+
+
 def holdout_bucket(user: Column | str, book: Column | str, seed: int = 42) -> Column:
     """A number in 0..99 fixed by (seed, user, book).
 
-    The first 8 hex digits of ``md5('<seed>:<user>:<book>')`` read as an
-    integer, modulo 100. It depends on nothing but the three values, so a
-    split built on it is reproducible on any partitioning, and all rows of
-    one (user, book) pair land on the same side.
+    It depends on nothing but the three values, so a split built on it is
+    reproducible on any partitioning, and all rows of one (user, book) pair
+    land on the same side.
     """
-    key = F.concat_ws(":", F.lit(str(seed)), _col(user).cast("string"), _col(book).cast("string"))
-    head = F.substring(F.md5(key), 1, 8)
-    return F.pmod(F.conv(head, 16, 10).cast("bigint"), F.lit(100))
+    return _bucket(seed, user, book)
+
+
+def user_bucket(user: Column | str, seed: int = 42) -> Column:
+    """A number in 0..99 fixed by (seed, user), to split whole users."""
+    return _bucket(seed, user)
 
 
 def score_band(score: Column | str, high: float = 8.0, mid: float = 6.0) -> Column:

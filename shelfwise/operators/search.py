@@ -382,3 +382,28 @@ def search_volume_by_day(searches: DataFrame, ratings: DataFrame) -> DataFrame:
         outcomes.select("search_id", "outcome"), "search_id")
     return tagged.groupBy("day", "outcome").agg(
         F.count(F.lit(1)).alias("n_searches"), F.countDistinct("q").alias("n_queries"))
+
+
+def searches_followed_by_ratings(searches: DataFrame, search_users: DataFrame, explicit: DataFrame,
+                                 titles: DataFrame) -> DataFrame:
+    """For each valid search of a known user, the matching books that the user rated later.
+
+    ``explicit`` holds typed rating lines, ``titles`` one title per ISBN. One
+    row per search with ``n_ratings`` (repeated lines counted), ``n_isbns``
+    and the earliest such rating; zeros and NULLs if none follows. The tables
+    joined on a user are stored first, so that Spark can split a heavy user.
+    """
+    signed = classify_searches(searches).where("status = 'valid'").join(
+        search_users.where("user_id IS NOT NULL"), "search_id")
+    signed = cut_lineage(signed.select("search_id", "user_id", "q", "searched_at"))
+    rated = explicit.where("rated_at IS NOT NULL").select("seq", "user_id", "isbn", "rated_at")
+    rated = rated.join(cut_lineage(titles), "isbn")
+    later = signed.join(rated, "user_id").where(
+        (F.col("rated_at") > F.col("searched_at")) & title_matches(F.col("title"), F.col("q")))
+    found = later.groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("isbn").alias("n_isbns"),
+        F.min(F.struct("rated_at", "seq", "isbn")).alias("first"))
+    return signed.join(found, "search_id", "left").select(
+        "search_id", "user_id", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+        F.coalesce("n_isbns", F.lit(0)).alias("n_isbns"), F.col("first.isbn").alias("first_isbn"),
+        F.col("first.rated_at").alias("first_rated_at"))

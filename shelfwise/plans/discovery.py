@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import search as S
 from shelfwise.operators import stats as T
 from shelfwise.session import new_work_dir
-from shelfwise.sources.tables import read_book_ratings, read_title_searches
+from shelfwise.sources.tables import (
+    read_book_catalog, read_book_ratings, read_rating_lines, read_search_users, read_title_searches,
+)
 
 DEFAULT_QUERY = "harbor"
 DEFAULT_LITERAL = "(Book 1)"
@@ -146,3 +149,10 @@ def title_search_index(spark: SparkSession, folder: str, output: str | None = No
     path = output or new_work_dir(spark, "title-words")
     S.title_word_index(read_book_ratings(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def searches_followed_by_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each search by a signed-in user, the matching books that the user rated afterwards."""
+    explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
+    return S.searches_followed_by_ratings(read_title_searches(spark, folder), read_search_users(spark, folder), explicit,
+                                          P.clean_catalog(read_book_catalog(spark, folder)))

@@ -7,14 +7,18 @@ is rank 20, 10 iterations, regularization 0.1, non-negative, seed 42.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.scores import user_bucket
+from shelfwise.operators import baselines as B
 from shelfwise.operators import metrics as M
 from shelfwise.operators import model as ML
+from shelfwise.operators import newcomers as N
 from shelfwise.operators import recommendations as R
 from shelfwise.operators import split as SP
 from shelfwise.operators.prepare import distinct_keys
@@ -194,6 +198,61 @@ def learned_holdout_metrics(spark: SparkSession, folder: str, k: int = 10, thres
     return report
 
 
+def baseline_holdout_report(spark: SparkSession, folder: str, k: int = 10, threshold: float = 4.0) -> DataFrame:
+    """Holdout error of plain averages and ranking quality of one bestseller list, as marks for the model to beat.
+
+    Rows and users are those that ``learned_holdout_metrics`` scores.
+    """
+    split = SP.hash_split(read_book_ratings(spark, folder))
+    train, test = SP.side(split, "train"), SP.side(split, "test")
+    truth = M.relevant_pairs(test, threshold).join(distinct_keys(train, "user_id"), "user_id", "left_semi")
+    lists = B.bestseller_lists(train, distinct_keys(truth, "user_id"), k)
+    ranking = M.ranking_report(M.per_user_ranking_metrics(lists, truth, k))
+    return _side_by_side(B.average_errors(train, test), ranking)
+
+
+def tune_factor_model(spark: SparkSession, folder: str, ranks: Sequence[int] = (10, 20, 40),
+                      regs: Sequence[float] = (0.05, 0.1, 0.2)) -> DataFrame:
+    """Validation error of every rank and regularization, and the best setting's error on the test ratings.
+
+    The train side is split again to fit and to validate. Equal errors go to
+    the smaller rank, then the larger regularization. The test side is only
+    used once the choice is made, with a model refitted on all train rows.
+    """
+    split = SP.hash_split(read_book_ratings(spark, folder))
+    train, test = cut_lineage(SP.side(split, "train")), SP.side(split, "test")
+    inner = SP.hash_split(train, seed=43)
+    fitting, validation = cut_lineage(SP.side(inner, "train")), cut_lineage(SP.side(inner, "test"))
+
+    def errors(params: ML.AlsParams, known: DataFrame, held_out: DataFrame) -> tuple[int, float | None]:
+        report = M.regression_report(ML.predict(ML.fit_als(known, params), held_out))
+        return tuple(report.select("n", "rmse").first())
+
+    tried = {(rank, reg): errors(ML.AlsParams(rank=rank, reg=reg), fitting, validation) for rank in ranks for reg in regs}
+    scored = [(rmse, rank, -reg) for (rank, reg), (n, rmse) in tried.items() if n]
+    chosen, test_rmse = None, None
+    if scored:
+        _, rank, reg = min(scored)
+        chosen = rank, -reg
+        test_rmse = errors(ML.AlsParams(rank=rank, reg=-reg), train, test)[1]
+    rows = [(*setting, *found, setting == chosen, test_rmse if setting == chosen else None)
+            for setting, found in tried.items()]
+    return spark.createDataFrame(
+        rows, "rank int, reg double, n_scored bigint, rmse double, chosen boolean, test_rmse double")
+
+
+def recommend_newcomers(spark: SparkSession, folder: str, k: int = 10, known_share: float = 0.8) -> DataFrame:
+    """Top-k lists for users the model was not fitted on, from their own ratings and the fitted book factors.
+
+    A hash of the user id takes ``known_share`` of the users to fit the model;
+    the others are the newcomers.
+    """
+    ratings = SP.complete_ratings(read_book_ratings(spark, folder))
+    new = user_bucket("user_id") >= round(100 * known_share)
+    params = ML.AlsParams()
+    return N.recommend_to_newcomers(ML.fit_als(ratings.where(~new), params), ratings.where(new), k, params.reg)
+
+
 def _log_report(report: DataFrame) -> None:
     row = report.first()
     if row is None:

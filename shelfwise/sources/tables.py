@@ -39,6 +39,7 @@ RATING_LINES = {"seq": "bigint", "user_id": "string", "isbn": "string", "rating"
 BOOK_CATALOG = {"isbn": "string", "title": "string"}
 BOOK_RATINGS = {"user_id": "bigint", "book_id": "bigint", "rating": "float", "title": "string"}
 TITLE_SEARCHES = {"search_id": "bigint", "query": "string", "searched_at": "timestamp"}
+SEARCH_USERS = {"search_id": "bigint", "user_id": "bigint"}
 REC_REQUESTS = {"request_id": "bigint", "user_id": "bigint", "requested_at": "timestamp"}
 
 
@@ -61,5 +62,9 @@ def read_title_searches(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(read_table(spark, folder, "title_searches"), TITLE_SEARCHES, "title_searches")
 
 
+def read_search_users(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(read_table(spark, folder, "search_users"), SEARCH_USERS, "search_users")
+
+
 def read_rec_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(read_table(spark, folder, "rec_requests"), REC_REQUESTS, "rec_requests")

@@ -47,6 +47,7 @@ CASES = {
     "holdout_split_hash": (training.holdout_split_hash, training_sql.HOLDOUT_SPLIT_HASH_SQL),
     "als_input_ratings": (training.als_input_ratings, training_sql.ALS_INPUT_RATINGS_SQL),
     "relevant_items": (training.relevant_items, training_sql.RELEVANT_ITEMS_SQL),
+    "baseline_holdout_report": (training.baseline_holdout_report, training_sql.BASELINE_HOLDOUT_REPORT_SQL),
     "request_coverage": (training.request_coverage, training_sql.REQUEST_COVERAGE_SQL),
     "csv_roundtrip_book_ratings": (exports.csv_roundtrip_book_ratings, exports_sql.CSV_ROUNDTRIP_BOOK_RATINGS_SQL),
     "stream_clean_rating_lines": (streams.stream_clean_rating_lines, streams_sql.STREAM_CLEAN_RATING_LINES_SQL),
