@@ -31,7 +31,6 @@ from shelfwise.operators.stats import book_stats
 from shelfwise.session import cut_lineage
 
 
-
 def match_order() -> list[Column]:
     """Order of matching groups on the search page."""
     return [F.desc("rating_count"), F.desc_nulls_last("avg_rating"), F.asc("book_id"), F.asc("title")]
@@ -240,10 +239,6 @@ def _trigrams(c: Column) -> Column:
     return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def _verified(pairs: DataFrame) -> DataFrame:
-    return pairs.where(title_matches(F.col("title"), F.col("q"))).select("q", "title")
-
-
 def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     """Plain-text patterns: candidate titles share the pattern's rarest trigram, then the regex decides.
 
@@ -251,12 +246,13 @@ def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     candidate join on the rarest one never misses a match; it is an
     equi-join, so no pattern is tested against every title.
     """
-    title_grams = titles.select("title", F.explode(_trigrams(_folded(F.col("title")))).alias("gram"))
+    title_grams = titles.select("*", F.explode(_trigrams(_folded(F.col("title")))).alias("gram"))
     freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     pattern_grams = patterns.select("q", F.explode(_trigrams(F.lower(F.col("q")))).alias("gram"))
     rarest = pattern_grams.join(freq, "gram", "left").groupBy("q").agg(
         F.min_by("gram", F.coalesce(F.col("n"), F.lit(0))).alias("gram"))
-    return _verified(rarest.join(title_grams, "gram"))
+    candidates = rarest.join(title_grams, "gram").where(title_matches(F.col("title"), F.col("q")))
+    return candidates.select("q", *titles.columns)
 
 
 def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: int,
@@ -271,7 +267,7 @@ def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: i
     rounds = max(1, -(-n // max_broadcast), -(-(4 * chars) // max_bytes))
 
     def one(p: DataFrame) -> DataFrame:
-        return titles.join(F.broadcast(p), title_matches(F.col("title"), F.col("q"))).select("q", "title")
+        return titles.join(F.broadcast(p), title_matches(F.col("title"), F.col("q"))).select("q", *titles.columns)
 
     if rounds == 1:
         return one(patterns)
@@ -284,37 +280,43 @@ def _match_by_broadcast(patterns: DataFrame, titles: DataFrame, max_broadcast: i
 
 
 def match_titles(patterns: DataFrame, titles: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS) -> DataFrame:
-    """(q, title) pairs where ``title`` matches pattern ``q``; both inputs distinct.
+    """``q`` and the columns of ``titles`` where ``title`` matches pattern ``q``; both inputs distinct.
 
     Plain ASCII-text patterns of three or more characters go through a trigram
     index of the titles (an equi-join). Other patterns have no join key: they
     are broadcast, in rounds of bounded size, and every title is tested
-    against them.
+    against them. Both inputs are read several times, so they are stored.
     """
+    patterns, titles = cut_lineage(patterns), cut_lineage(titles)
     plain = F.col("q").rlike(_PLAIN_ASCII)
     indexed = _match_by_trigram(patterns.where(plain), titles)
     return indexed.unionByName(_match_by_broadcast(patterns.where(~plain), titles, max_broadcast))
 
 
-def batch_match_stats(searches: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classified searches and the matching groups of every valid pattern.
+def _valid_patterns(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("status") == "valid").select("q").distinct()
+
 
-    Returns ``(classified, matches)`` with ``matches`` = (q, book_id, title,
-    rating_count, avg_rating). Statistics are computed once for all groups
-    and patterns are tested once per distinct title, not per rating row.
+def _best_matches(classified: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """The ``k`` first matching groups of every valid pattern.
+
+    No pattern can list more than the ``k`` first groups of one title, so each
+    title carries only those. A pattern is tested once per title, and of its
+    matches each task passes on the ``k`` first.
     """
-    classified = classify_searches(searches)
-    patterns = classified.where(F.col("status") == "valid").select("q").distinct()
-    stats = book_stats(ratings, "rating_count")
-    titles = stats.select("title").distinct()
-    pairs = match_titles(patterns, titles)
-    return classified, pairs.join(stats, "title").select("q", "book_id", "title", "rating_count", "avg_rating")
+    group = ["book_id", "rating_count", "avg_rating"]
+    first = top_k_per_group(book_stats(ratings, "rating_count"), ["title"], match_order(), k)
+    titles = first.groupBy("title").agg(F.collect_list(F.struct(*group)).alias("groups"))
+    matches = match_titles(_valid_patterns(classified), titles).select("q", "title", F.inline("groups"))
+    return top_k_per_group(matches, ["q"], match_order(), k)
 
 
 def search_query_outcomes(searches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every search with outcome blank / invalid / no_match / matched and its matching group count."""
-    classified, matches = batch_match_stats(searches, ratings)
-    counts = matches.groupBy("q").agg(F.count(F.lit(1)).alias("n_groups"))
+    classified = classify_searches(searches)
+    titles = ratings.select("book_id", "title").where("title IS NOT NULL").distinct().groupBy("title").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = match_titles(_valid_patterns(classified), titles).groupBy("q").agg(F.sum("n").alias("n_groups"))
     joined = classified.join(counts, "q", "left")
     outcome = (
         F.when(F.col("status") != "valid", F.col("status"))
@@ -332,38 +334,44 @@ def _per_search(classified: DataFrame, per_q: DataFrame) -> DataFrame:
 
 
 def batch_search_targets(searches: DataFrame, ratings: DataFrame) -> DataFrame:
-    classified, matches = batch_match_stats(searches, ratings)
-    targets = top_k_per_group(matches, ["q"], match_order(), 1)
+    classified = classify_searches(searches)
+    targets = _best_matches(classified, ratings, 1)
     return _per_search(classified, targets).select("search_id", "book_id", "title", "rating_count", "avg_rating")
 
 
 def batch_search_top_matches(searches: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    classified, matches = batch_match_stats(searches, ratings)
-    ranked = top_k_per_group(matches, ["q"], match_order(), k)
+    classified = classify_searches(searches)
+    ranked = _best_matches(classified, ratings, k)
     return _per_search(classified, ranked).select(
         "search_id", "rank", "book_id", "title", "rating_count", "avg_rating")
 
 
 def batch_search_also_liked(searches: DataFrame, ratings: DataFrame, k: int = 10,
                             min_rating: float = 8.0, slice_size: int = DEFAULT_SLICE) -> DataFrame:
-    """Also-liked lists for every logged search, computed once per distinct pattern."""
-    classified, matches = batch_match_stats(searches, ratings)
-    targets = top_k_per_group(matches, ["q"], match_order(), 1).select(
-        "q", F.col("book_id").alias("target_book"))
+    """Also-liked lists for every logged search.
+
+    A search's high raters follow from its target book and from which of that
+    book's titles match. Searches that agree in both share one list.
+    """
+    classified = classify_searches(searches)
+    targets = _best_matches(classified, ratings, 1).select("q", F.col("book_id").alias("target_book"))
     likes = ratings.where((F.col("rating") >= min_rating) & F.col("title").isNotNull())
-    # High raters: liked rows of the target book whose title matches the pattern.
-    target_likes = likes.join(targets, likes["book_id"] == targets["target_book"]).select(
-        "q", "target_book", "user_id", "title")
-    likers = target_likes.join(matches.select("q", "title").distinct(), ["q", "title"], "left_semi").select(
-        "q", "target_book", "user_id").distinct()
-    groups = co_liked_groups(likers, likes.select("user_id", "book_id", "title", "rating"), ["q", "target_book"],
+    titles = likes.select(F.col("book_id").alias("target_book"), "title").distinct()
+    matching = targets.join(titles, "target_book").where(title_matches(F.col("title"), F.col("q")))
+    matching = matching.groupBy("q", "target_book").agg(F.array_sort(F.collect_list("title")).alias("titles"))
+    matching = cut_lineage(matching.withColumn("choice", F.md5(F.to_json("titles").cast("binary"))))
+    choices = matching.groupBy("target_book", "choice").agg(F.first("titles").alias("titles"))
+    choices = cut_lineage(choices.select("target_book", "choice", F.explode("titles").alias("title")))
+    likers = likes.withColumnRenamed("book_id", "target_book").join(choices, ["target_book", "title"]).select(
+        "target_book", "choice", "user_id").distinct()
+    groups = co_liked_groups(likers, likes.select("user_id", "book_id", "title", "rating"), ["target_book", "choice"],
                              exclude_col="target_book", slice_size=slice_size)
-    ranked = top_k_per_group(groups, ["q"], liked_order(), k)
-    return _per_search(classified, ranked).select(
+    ranked = top_k_per_group(groups, ["target_book", "choice"], liked_order(), k)
+    per_q = matching.select("q", "target_book", "choice").join(ranked, ["target_book", "choice"])
+    return _per_search(classified, per_q).select(
         "search_id", "rank", "book_id", "title", "rated_by_users", "avg_rating")
 
 
-
 def title_word_index(ratings: DataFrame) -> DataFrame:
     """``word, book_id, title``: each group under every word of its lower-cased title.
 
