@@ -17,9 +17,16 @@ from shelfwise.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a recognisable language; texts without letters go."""
+    """Keep documents with a recognisable language; texts without letters go.
+
+    When no document names its language there is none to recognise, and every
+    text with a letter stays.
+    """
+    profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"])
-    found = language.identify_languages(rows, language.fit_profiles(docs))
+    found = language.identify_languages(rows, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 
 

@@ -52,7 +52,7 @@ class LanguageProfiles:
 
 def fit_profiles(docs: DataFrame, most_documents: int = LABELLED_DOCUMENTS,
                  most_trigrams: int = MOST_TRIGRAMS) -> LanguageProfiles:
-    """Profiles from rows of ``docs`` that have both ``text`` and ``lang``.
+    """Profiles from rows of ``docs`` that have both ``text`` and ``lang``; ``und`` names no language.
 
     Of more than ``most_documents`` such rows, about that many are taken,
     chosen by a hash of the text. The ``most_trigrams`` most frequent trigrams
@@ -72,8 +72,8 @@ def fit_profiles(docs: DataFrame, most_documents: int = LABELLED_DOCUMENTS,
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams.keys(), pa.string()),
                      pa.array(grams.values(), pa.int64())], ["lang", "gram", "n"])
 
-    labelled = docs.where(docs["lang"].isNotNull() & docs["text"].isNotNull())
-    share = most_documents / max(most_documents, docs.where(docs["lang"].isNotNull()).count())
+    labelled = docs.where((docs["lang"] != UNKNOWN) & docs["text"].isNotNull())
+    share = most_documents / max(most_documents, labelled.count())
     labelled = labelled.where(F.pmod(F.xxhash64(docs["text"]), F.lit(1_000_000)) < round(share * 1_000_000))
     counts = labelled.select(docs["lang"], docs["text"].cast("binary")).mapInArrow(count, "lang string, gram string, n bigint")
     counts = counts.groupBy("gram", "lang").agg(F.sum("n").alias("n"))

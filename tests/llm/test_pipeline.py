@@ -27,6 +27,14 @@ def test_stages_accept_an_empty_table(spark, data_root):
         assert stage(spark, docs, folder).count() == 0
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_when_no_language_is_known(spark, lang):
+    texts = ["A plain text.", "день", "12 !!", "", None]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
+
+
 def test_language_predictions_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
