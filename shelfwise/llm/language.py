@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import beside
+from shelfwise.session import cut_lineage
 
 UNKNOWN = "und"
 MOST_TRIGRAMS = 100_000
-LABELLED_DOCUMENTS = 20_000
+LABELLED_DOCUMENTS = 5_000
+HASHES = 1 << 40
 KNOWN_WORDS = 1 << 20
 ROUNDS = 8
 PENALTY = 3.0
@@ -50,13 +52,36 @@ class LanguageProfiles:
     log_probabilities: np.ndarray
 
 
+def _distinct_texts(docs: DataFrame, most_documents: int) -> DataFrame:
+    """``lang, text``: about ``most_documents`` different texts of each language, or all it has, chosen by a hash."""
+    labelled = docs.where((docs["lang"] != UNKNOWN) & docs["text"].isNotNull()).select(docs["lang"], docs["text"])
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).where(F.col("n") > most_documents)
+    limits = [F.lit(x) for lang, n in sizes.collect() for x in (lang, int(most_documents / n * HASHES))]
+    if limits:
+        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(HASHES))
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < limit)
+    return labelled.distinct()
+
+
+def _is_frequent(counts: DataFrame, most_trigrams: int) -> Column:
+    """Whether a row of ``lang, gram, n`` is among the ``most_trigrams`` most frequent of its language."""
+    frequent = F.lit(True)
+    for lang, _ in counts.groupBy("lang").count().where(F.col("count") > most_trigrams).collect():
+        top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(most_trigrams)
+        gram, n = top.agg(F.max_by(F.struct("gram", "n"), F.struct(-F.col("n"), "gram"))).first()[0]
+        frequent &= (F.col("lang") != lang) | (F.col("n") > n) | ((F.col("n") == n) & (F.col("gram") <= gram))
+    return frequent
+
+
 def fit_profiles(docs: DataFrame, most_documents: int = LABELLED_DOCUMENTS,
                  most_trigrams: int = MOST_TRIGRAMS) -> LanguageProfiles:
     """Profiles from rows of ``docs`` that have both ``text`` and ``lang``; ``und`` names no language.
 
-    Of more than ``most_documents`` such rows, about that many are taken,
-    chosen by a hash of the text. The ``most_trigrams`` most frequent trigrams
-    of their whole texts make up the profiles.
+    Both bounds hold for each language by itself, so a rare language is learned
+    from all its texts however large the others are. Of a language with more
+    than ``most_documents`` different texts about that many are taken; copies
+    of a text count once. The ``most_trigrams`` most frequent trigrams of every
+    language make up the profiles.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,19 +97,21 @@ def fit_profiles(docs: DataFrame, most_documents: int = LABELLED_DOCUMENTS,
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams.keys(), pa.string()),
                      pa.array(grams.values(), pa.int64())], ["lang", "gram", "n"])
 
-    labelled = docs.where((docs["lang"] != UNKNOWN) & docs["text"].isNotNull())
-    share = most_documents / max(most_documents, labelled.count())
-    labelled = labelled.where(F.pmod(F.xxhash64(docs["text"]), F.lit(1_000_000)) < round(share * 1_000_000))
-    counts = labelled.select(docs["lang"], docs["text"].cast("binary")).mapInArrow(count, "lang string, gram string, n bigint")
-    counts = counts.groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by"))
-    top = counts.orderBy(F.desc("all"), "gram").limit(most_trigrams).collect()
+    texts = _distinct_texts(docs, most_documents).select("lang", F.col("text").cast("binary"))
+    counts = texts.mapInArrow(count, "lang string, gram string, n bigint")
+    counts = cut_lineage(counts.groupBy("gram", "lang").agg(F.sum("n").alias("n")))
+    by_gram = counts.withColumn("frequent", _is_frequent(counts, most_trigrams)).groupBy("gram").agg(
+        F.max("frequent").alias("frequent"), F.collect_list(F.struct("lang", "n")).alias("by"))
+    top = by_gram.where("frequent").select("gram", "by").collect()
     languages = sorted({lang for row in top for lang, _ in row["by"]})
     column = {lang: i for i, lang in enumerate(languages)}
-    table = np.full((len(top) + 1, len(languages)), 0.5)
+    table = np.zeros((len(top) + 1, len(languages)))
     for i, row in enumerate(top, 1):
         for lang, n in row["by"]:
             table[i, column[lang]] += n
+    # Brought to the size of the largest, so that an unseen trigram does not speak for the language with the fewest texts.
+    sizes = table.sum(0)
+    table = table * (sizes.max(initial=0) / sizes) + 0.5
     return LanguageProfiles(languages, {row["gram"]: i for i, row in enumerate(top, 1)}, np.log(table / table.sum(0)).T.copy())
 
 

@@ -298,3 +298,21 @@ def test_languages_on_held_out_texts_and_mixtures(spark):
     assert found[20].score == pytest.approx(0.7, abs=0.02) and found[21].score == 0
     nothing = language.fit_profiles(spark.createDataFrame([], "text string, lang string"))
     assert language.identify_languages(spark.createDataFrame(rows, "text string, lang string"), nothing).first().lang_pred == "und"
+
+
+def test_rare_languages_are_learned_beside_large_ones(spark):
+    """Texts made up from different syllables; one of them stands for half of all rows."""
+    common = [(prose(i, 30, "ba be bo da de do".split()), "aa") for i in range(1000)]
+    rare = [(prose(i, 30, "ki ku ri ru ti tu".split()), "bb") for i in range(5)]
+    schema = "text string, lang string"
+    for bounds in ({"most_documents": 20}, {"most_trigrams": 9}):
+        found = []
+        for copies in (0, 1000):
+            table = spark.createDataFrame(common + common[:1] * copies + rare, schema)
+            profiles = language.fit_profiles(table, **bounds)
+            assert profiles.languages == ["aa", "bb"]
+            found.append({gram: profiles.log_probabilities[:, i].tolist() for gram, i in profiles.columns.items()})
+        assert found[0] == found[1]
+        predicted = language.identify_languages(spark.createDataFrame(common[:20] + rare, schema), profiles).collect()
+        assert all(r.lang_pred == r.lang for r in predicted)
+    assert len(found[0]) == 18
