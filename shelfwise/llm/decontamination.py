@@ -1,6 +1,6 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, units and capitalised words become
+Texts are reduced to templates: numbers (in digits or words), units and capitalised words become
 typed placeholders, other words lose case and outer punctuation. Documents and
 benchmark items share a question when a run of template words occurs in both.
 Each such match is then checked slot by slot: within the run, equal values in
@@ -8,6 +8,10 @@ the item must be equal in the document and different values different, so a
 question with "Ann" and "Tom" exchanged for "Eva" and "Max" is caught, while
 an unrelated text of the same shape is not.
 
+Items that are too short or have too many placeholders for a telling template
+are looked up by their words as they stand and found where all of them occur
+in a row.
+
 The benchmark is a set of queries against all documents. It is indexed in
 blocks of bounded size; each block is broadcast and every text is looked up in
 it.
@@ -32,7 +36,7 @@ LEAST_PLAIN = 0.5
 BLOCK_BYTES = 16 << 20
 KNOWN_WORDS = 1 << 19
 FILTER_BITS = 1 << 22
-NUMBER, UNIT, NAME = 1, 2, 3
+NUMBER, UNIT, NAME, SPELLED = 1, 2, 3, 4
 NUMERIC = regex.compile(r"[+\-(]*[$€£]?\d[\d.,:/%]*\p{L}{0,4}")
 OUTER = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
 UNITS = frozenset(
@@ -40,29 +44,31 @@ UNITS = frozenset(
     "ounces ton tons ml cl l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
     "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees".split())
 
+NUMBER_WORDS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion "
+    "trillion".split())
+
+
+def _bare(word: bytes) -> str:
+    return OUTER.sub("", word.decode()).lower()
+
 
-class Templates(dict):
-    """Template codes of words: 0 for a word without letters or digits, a small number for a placeholder, else a hash."""
+class Words(dict):
+    """Codes of words as they stand, but for case and outer punctuation: 0 without letters or digits, else a hash."""
+
+    def code(self, word: bytes) -> int:
+        bare = _bare(word)
+        return max(xxhash.xxh64_intdigest(bare), SPELLED + 1) if bare else 0
 
     def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        bare = OUTER.sub("", text)
-        if not bare:
-            code = 0
-        elif NUMERIC.match(text):
-            code = NUMBER
-        elif bare.lower() in UNITS:
-            code = UNIT
-        elif bare[0].isupper() and not bare[1:].isupper():
-            code = NAME
-        else:
-            code = max(xxhash.xxh64_intdigest(bare.lower()), 4)
+        code = self.code(word)
         if len(self) < KNOWN_WORDS:
             self[word] = code
         return code
 
     def of(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """The template of a text and the words that its codes stand for."""
+        """The codes of a text, without zeros, and the words that they stand for."""
         words = text.split()
         codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         if codes.all():
@@ -70,8 +76,33 @@ class Templates(dict):
         return codes[codes > 0], [w for w, c in zip(words, codes) if c]
 
 
-def _bare(word: bytes) -> str:
-    return OUTER.sub("", word.decode()).lower()
+class Templates(Words):
+    """Template codes of words: as in ``Words``, but a small number for a placeholder."""
+
+    def code(self, word: bytes) -> int:
+        text = word.decode()
+        bare = OUTER.sub("", text)
+        if bare and NUMERIC.match(text):
+            return NUMBER
+        if bare and NUMBER_WORDS.issuperset(bare.lower().split("-")):
+            return SPELLED
+        if bare.lower() in UNITS:
+            return UNIT
+        if bare and bare[0].isupper() and not bare[1:].isupper():
+            return NAME
+        return super().code(word)
+
+    def of(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The template of a text and the words that its codes stand for; "two hundred" is one number."""
+        codes, words = super().of(text)
+        spelled = codes == SPELLED
+        if not spelled.any():
+            return codes, words
+        codes, first = np.where(spelled, np.uint64(NUMBER), codes), np.ones(len(codes), bool)
+        for at in np.flatnonzero(spelled[1:] & spelled[:-1]) + 1:
+            first[at] = not words[at - 1][-1:].isalpha()
+        starts = np.flatnonzero(first).tolist()
+        return codes[first], [b" ".join(words[a:b]) for a, b in zip(starts, [*starts[1:], len(words)])]
 
 
 def same_slots(codes: np.ndarray, item: list[bytes], text: list[bytes]) -> bool:
@@ -86,13 +117,14 @@ def same_slots(codes: np.ndarray, item: list[bytes], text: list[bytes]) -> bool:
 
 
 class BenchmarkIndex:
-    """Runs of template words of a block of benchmark items."""
+    """Runs of template words of a block of benchmark items, and the words of items that runs could miss."""
 
     def __init__(self, items: list[tuple[int | None, str | None]], run_words: int = RUN_WORDS):
         self.runs: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-        templates = Templates()
+        self.literal: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+        self.words, templates = Words(), Templates()
         for item_id, text in items:
-            text = (text or "").strip()
+            text, indexed = (text or "").strip(), False
             for form in dict.fromkeys((text, text.lower())):
                 codes, words = templates.of(form.encode())
                 length = min(run_words, len(codes))
@@ -102,15 +134,33 @@ class BenchmarkIndex:
                 for at, run in enumerate(run_hashes(codes, length).tolist()):
                     if plain[at] >= LEAST_PLAIN * length:
                         self.runs[length][run].append((item_id, codes[at:at + length], words[at:at + length]))
+                        indexed |= form == text
+            codes, words = self.words.of(text.encode())
+            # A number word at an end of the item could join one next to it in a document.
+            if words and (not indexed or SPELLED in (templates[words[0]], templates[words[-1]])):
+                length = min(run_words, len(codes))
+                self.literal[length][int(run_hashes(codes[:length], length)[0])].append((item_id, codes))
         self.runs = {length: dict(runs) for length, runs in self.runs.items()}
-        self.filters = {}
-        for length, runs in self.runs.items():
-            self.filters[length] = np.zeros(FILTER_BITS, bool)
-            self.filters[length][np.fromiter(runs, np.uint64, len(runs)) % np.uint64(FILTER_BITS)] = True
+        self.literal = {length: dict(starts) for length, starts in self.literal.items()}
+        self.filters = {length: self._filter(runs) for length, runs in self.runs.items()}
+        self.literal_filters = {length: self._filter(starts) for length, starts in self.literal.items()}
+
+    @staticmethod
+    def _filter(hashes: dict[int, list]) -> np.ndarray:
+        bits = np.zeros(FILTER_BITS, bool)
+        bits[np.fromiter(hashes, np.uint64, len(hashes)) % np.uint64(FILTER_BITS)] = True
+        return bits
 
     def matches(self, text: bytes, templates: Templates) -> dict[int | None, int]:
-        """Matching runs by item."""
+        """Matching runs by item; an item found by its words as they stand counts once more for each such place."""
         found: dict = {}
+        codes, _ = self.words.of(text) if self.literal else (None, None)
+        for length, starts in self.literal.items():
+            hashes = run_hashes(codes, length)
+            for at in np.flatnonzero(self.literal_filters[length][hashes % np.uint64(FILTER_BITS)]):
+                for item_id, item in starts.get(int(hashes[at]), ()):
+                    if np.array_equal(item, codes[at:at + len(item)]):
+                        found[item_id] = found.get(item_id, 0) + 1
         if not self.runs:
             return found
         codes, words = templates.of(text)
@@ -142,8 +192,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = RUN_WORDS, blo
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found by
     ``run_words`` template words in a row, at least half of them plain words;
-    an item with fewer words (but six or more) is found as a whole. Null texts
-    and shorter items match nothing. A text without a match has an empty array.
+    an item with fewer words (but six or more) is found as a whole. Shorter
+    items and those with mostly numbers, units and names are found where all
+    their words stand in a row unchanged, so an item of one word is in every
+    text with that word. Null texts and items without letters or digits match
+    nothing. A text without a match has an empty array.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     blocks = max(1, -(-(benchmark.agg(F.sum(size)).first()[0] or 0) // block_bytes))

@@ -286,6 +286,20 @@ def test_benchmark_leaks_and_changed_parameters(spark):
     assert clean.columns == docs.columns and {4, 5, 6} <= {r.doc_id for r in clean.collect()}
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    """The questions and the texts that hold them are made up for the test."""
+    items = ["What is 7 times 8?", "1, 4, 9, 16, 25, 36, what comes next?", "?!",
+             "he buys three pens and gives two hundred pens to the school, how many are left?",
+             "three friends share a big cake among them", "Ann Tom Eva Max Kim Lee met Joe"]
+    texts = [f"Quiz: {items[0]} Think.", f"So: {items[1].upper()}", "What is 7 times 9? 1, 4, 9, 16, 25, 37, what comes next?", "?!",
+             items[3].replace("three", "twenty-one").replace("two hundred", "5"), items[3].replace("three", "nine"), f"Question two\n{items[4]}",
+             items[5], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert found == {(0, 0), (1, 1), (4, 3), (5, 3), (6, 4), (7, 5)}
+
+
 def test_languages_on_held_out_texts_and_mixtures(spark):
     """Two languages made up from different syllables."""
     a, b = "ba be bo da de do".split(), "ki ku ri ru ti tu".split()
