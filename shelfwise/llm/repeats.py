@@ -1,12 +1,13 @@
-"""Remove passages that a corpus repeats, by seed and extend.
+"""Remove passages that a corpus repeats, by seeds and window hashes.
 
 A passage counts as repeated when a run of ``window`` words starts in more
 than one place. Winnowing picks seeds: of the short word sequences in every
 such run, the one with the smallest hash. Equal runs pick equal seeds, so two
-places can only match if they share one. Where a seed that occurs elsewhere
-too is found, the match is extended both ways, window by window, as long as
-the same window is met again. Adjoining windows make up the maximal repeats,
-which are cut out.
+places can only match if they share one. Every window whose seed occurs
+elsewhere too is hashed as a whole, and windows with equal hashes are repeats.
+Adjoining ones make up the maximal repeats, which are cut out. Extending
+matches from shared seeds would give the same passages, but needs the pairs of
+places that share a seed, and their number grows with the square of the copies.
 
 Seeds that occur twice or more are kept as a bit filter of bounded size that
 every task gets. A filter that is too full lets more windows through to the
@@ -124,7 +125,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, seed_words: int = SEE
     shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
     names = ["hash", "text_hash", "first", "last", "n"]
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, bits = WordHashes(), shared.value
         last_bit = np.uint64(len(bits) * 64 - 1)
         for batch in batches:
@@ -159,7 +160,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, seed_words: int = SEE
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     rows = docs.select(docs["text"].cast("binary")).mapInArrow(
-        extend, "hash bigint, text_hash bigint, first bigint, last bigint, n bigint")
+        hash_windows, "hash bigint, text_hash bigint, first bigint, last bigint, n bigint")
     rows = rows.select("hash", "text_hash", F.col("first").cast("int"), F.col("last").cast("int"), F.col("n").cast("int"))
     met = rows.withColumn("met", F.sum("n").over(Window.partitionBy("hash"))).where("met > 1 AND last >= 0")
     ranges = met.groupBy("text_hash").agg(F.collect_set(F.struct("first", "last")).alias("r"))
