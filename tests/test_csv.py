@@ -31,11 +31,11 @@ def test_recs_bound_by_header_name(spark):
         map(tuple, df.collect()), key=str)
 
 
-def test_raw_exports_read_by_name_in_file_order(spark):
+def test_raw_exports_read_by_name_in_file_order(spark, tmp_path):
     from shelfwise.operators import prepare as P
     from shelfwise.sources.csv import read_books_csv, read_raw_ratings_csv
 
-    folder = new_work_dir(spark, "csv-raw").removeprefix("file:")
+    folder = str(tmp_path)
     # made-up export files; extra and reordered columns are bound by header name
     with open(f"{folder}/Books.csv", "w") as f:
         f.write('Book-Author,ISBN,Book-Title\nX,0001,"Dune, ""Book 1"""\nY,0002,"two\nlines"\n')
