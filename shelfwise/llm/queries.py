@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    decontamination, language, mixing, quality, repeats, sharding, simhash, token_counts, training_order, warc,
+    decontamination, language, mixing, quality, ranked_search, repeats, sharding, simhash, token_counts, training_order,
+    warc,
 )
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
@@ -23,7 +24,7 @@ TOKEN_LIMIT = 2048
 HELD_OUT = 2
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -65,13 +66,13 @@ def materialize_training_order(spark: SparkSession, folder: str) -> DataFrame:
     """A row for every token sequence in the binary shards written for training, in slot order within a shard."""
     shards = f"{new_work_dir(spark, 'training-order')}/shards"
     training_order.write_training_order(
-        read_table(spark, folder, "documents"), shards, _tokenizer_file("byte_bpe_50k.tiktoken"))
+        read_table(spark, folder, "documents"), shards, tokenizer_file("byte_bpe_50k.tiktoken"))
     return training_order.training_manifest(spark, shards)
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds 2,048 tokens."""
-    counts = token_counts.token_counts(read_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"))
+    counts = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -94,3 +95,8 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.fit_profiles(docs.where(~held_out))
     found = language.identify_languages(docs.select("doc_id", "text"), profiles)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item's words best."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

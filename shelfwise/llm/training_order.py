@@ -38,7 +38,7 @@ ROUND_KEYS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4
 
 
 @functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def bpe_encoding(ranks: bytes) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
@@ -73,7 +73,7 @@ def packed_sequences(docs: DataFrame, ranks: bytes, sequence_tokens: int = SEQUE
     width = sequence_tokens - 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, nth = _encoding(ranks).encode_to_numpy, 0
+        encode, nth = bpe_encoding(ranks).encode_to_numpy, 0
         rest, end = np.zeros(0, np.uint16), np.array([END_OF_TEXT])
 
         def rows(flat: np.ndarray) -> pa.RecordBatch:
