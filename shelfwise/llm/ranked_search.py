@@ -2,13 +2,14 @@
 
 A score adds up, over an item's terms, how rare the term is times how often the
 document holds it, damped for long documents; all in 64-bit integers. That is
-an inner product of two sparse vectors, so the search runs over ball trees: a
-node knows the centre of its documents' vectors and the distance of the
-farthest one. No document below a node can score above
+an inner product of two sparse vectors (rarity on the item's side), so the
+search runs over ball trees: a node knows the centre of its documents' vectors
+and the distance of the farthest one. No document below a node can score above
 
     item . centre + length of item * radius
 
-Nodes are visited best-first, and the search for an item ends when no node left
+where the item's length leaves out terms that no document below the node has:
+those are 0 in the centre, too. Nodes are visited best-first, and the search for an item ends when no node left
 can beat the documents found so far. Bounds are floating-point numbers rounded
 up; the scores at the leaves are integers, so the result is exact.
 
@@ -35,7 +36,7 @@ from shelfwise.session import new_work_dir
 
 # Bytes of item text that are searched together. A longer item is a block of its own size.
 BLOCK_BYTES = 1 << 20
-LEAF = 64
+LEAF = 32
 # Numbers in all centres of one tree.
 TREE_CELLS = 1 << 23
 TREE_DOCUMENTS = 1 << 13
@@ -117,18 +118,20 @@ class Item:
 
     item_id: int | None
     terms: np.ndarray
-    counts: np.ndarray
+    weights: np.ndarray
     best: list[tuple[int, int]]
 
     def bound(self, ball: Ball) -> float:
         """No vector in the ball has a larger inner product with the item."""
-        exact = ball.centre[self.terms] @ self.counts + math.sqrt(self.counts @ self.counts) * ball.radius
+        centre = ball.centre[self.terms]
+        held = self.weights * (centre > 0.0)
+        exact = centre @ self.weights + math.sqrt(held @ held) * ball.radius
         return exact * (1 + 1e-9) + 1
 
     def search(self, tree: Ball, k: int, width: int) -> None:
         """Take the tree's documents among the item's ``k`` best, equal scores by smaller id."""
         query = np.zeros(width, np.int64)
-        query[self.terms] = self.counts
+        query[self.terms] = self.weights
         waiting = [(-self.bound(tree), 0, tree)]
         tie = 0
         while waiting and (len(self.best) < k or -waiting[0][0] >= self.best[0][0]):
@@ -159,8 +162,10 @@ def _best_of_block(docs: DataFrame, items: dict[int | None, Counter], k: int) ->
     weights = np.zeros(width, np.int64)
     for term, df in held:
         weights[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1)))
-    queries = [(item_id, np.array([vocabulary[t] for t in terms]), np.array(list(terms.values())))
-               for item_id, terms in items.items() if terms]
+    queries = []
+    for item_id, terms in items.items():
+        places = np.array([vocabulary[t] for t in terms], np.int64)
+        queries.append((item_id, places, weights[places] * np.array(list(terms.values()), np.int64)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [Item(*query, []) for query in queries]
@@ -174,7 +179,7 @@ def _best_of_block(docs: DataFrame, items: dict[int | None, Counter], k: int) ->
                     continue
                 m = np.repeat(75 + 25 * n.to_numpy() * n_docs // n_terms, sizes)
                 places, tf = terms.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64)
-                values = weights[places] * (10**9 * tf // (1000 * tf + 12 * m))
+                values = 10**9 * tf // (1000 * tf + 12 * m)
                 starts = (np.cumsum(sizes) - sizes)[used]
                 tree = Ball(Vectors(ids.to_numpy()[used], starts, places, values), width)
                 for item in found:
@@ -205,7 +210,8 @@ def search_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFram
         words: dict[int | None, Counter] = {}
         for item_id, text in texts.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect():
             words.setdefault(item_id, Counter()).update(terms_of(text))
-        if any(words.values()):
+        words = {item_id: terms for item_id, terms in words.items() if terms}
+        if words:
             found = found.unionByName(_best_of_block(docs, words, k))
     ranked = top_k_per_group(found, ["item_id"], [F.desc("score"), F.asc("doc_id")], k)
     return ranked.select("item_id", "rank", "doc_id", "score")
