@@ -8,9 +8,12 @@ the item must be equal in the document and different values different, so a
 question with "Ann" and "Tom" exchanged for "Eva" and "Max" is caught, while
 an unrelated text of the same shape is not.
 
-Items that are too short or have too many placeholders for a telling template
-are looked up by their words as they stand and found where all of them occur
-in a row.
+Items that are too short for a telling template are matched against whole
+sentences and lines, without regard to case; only numbers and units may differ.
+Items of a few words or with too many placeholders are
+also looked up by their words as they stand and found where all of them occur
+in a row; items of fewer words are not, so "yes" is not in every text with that
+word.
 
 The benchmark is a set of queries against all documents. It is indexed in
 blocks of bounded size; each block is broadcast and every text is looked up in
@@ -20,6 +23,7 @@ it.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +37,14 @@ from shelfwise.llm.repeats import run_hashes
 RUN_WORDS = 10
 LEAST_RUN = 6
 LEAST_PLAIN = 0.5
+LEAST_LITERAL = 4
+LEAST_PLAIN_WORDS = 2
 BLOCK_BYTES = 16 << 20
 KNOWN_WORDS = 1 << 19
 FILTER_BITS = 1 << 22
 NUMBER, UNIT, NAME, SPELLED = 1, 2, 3, 4
 NUMERIC = regex.compile(r"[+\-(]*[$€£]?\d[\d.,:/%]*\p{L}{0,4}")
+SENTENCE_END = regex.compile(rb"(?<=[.!?])\s+")
 OUTER = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds ounce "
@@ -122,6 +129,7 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int | None, str | None]], run_words: int = RUN_WORDS):
         self.runs: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         self.literal: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+        self.sentences: dict[int, list] = defaultdict(list)
         self.words, templates = Words(), Templates()
         for item_id, text in items:
             text, indexed = (text or "").strip(), False
@@ -135,11 +143,17 @@ class BenchmarkIndex:
                     if plain[at] >= LEAST_PLAIN * length:
                         self.runs[length][run].append((item_id, codes[at:at + length], words[at:at + length]))
                         indexed |= form == text
+            codes, words = templates.of(text.lower().encode())
+            if 0 < len(codes) < LEAST_RUN:
+                self.sentences[int(run_hashes(codes, len(codes))[0])].append((item_id, codes, words))
+                if len(words) < LEAST_LITERAL:
+                    continue
             codes, words = self.words.of(text.encode())
             # A number word at an end of the item could join one next to it in a document.
             if words and (not indexed or SPELLED in (templates[words[0]], templates[words[-1]])):
                 length = min(run_words, len(codes))
                 self.literal[length][int(run_hashes(codes[:length], length)[0])].append((item_id, codes))
+        self.sentences = dict(self.sentences)
         self.runs = {length: dict(runs) for length, runs in self.runs.items()}
         self.literal = {length: dict(starts) for length, starts in self.literal.items()}
         self.filters = {length: self._filter(runs) for length, runs in self.runs.items()}
@@ -151,6 +165,17 @@ class BenchmarkIndex:
         bits[np.fromiter(hashes, np.uint64, len(hashes)) % np.uint64(FILTER_BITS)] = True
         return bits
 
+    def _whole_sentences(self, text: bytes, templates: Templates) -> Iterator[int | None]:
+        """Items that make up a whole line or sentence of the text."""
+        for line in text.decode().lower().encode().splitlines():
+            for piece in {line, *SENTENCE_END.split(line)}:
+                codes, words = templates.of(piece) if piece.strip() else ((), ())
+                if 0 < len(codes) < LEAST_RUN:
+                    for item_id, template, item in self.sentences.get(int(run_hashes(codes, len(codes))[0]), ()):
+                        telling = (template > NAME).sum() >= LEAST_PLAIN_WORDS
+                        if same_slots(template, item, words) if telling else [*map(_bare, item)] == [*map(_bare, words)]:
+                            yield item_id
+
     def matches(self, text: bytes, templates: Templates) -> dict[int | None, int]:
         """Matching runs by item; an item found by its words as they stand counts once more for each such place."""
         found: dict = {}
@@ -161,6 +186,8 @@ class BenchmarkIndex:
                 for item_id, item in starts.get(int(hashes[at]), ()):
                     if np.array_equal(item, codes[at:at + len(item)]):
                         found[item_id] = found.get(item_id, 0) + 1
+        for item_id in self._whole_sentences(text, templates) if self.sentences else ():
+            found[item_id] = found.get(item_id, 0) + 1
         if not self.runs:
             return found
         codes, words = templates.of(text)
@@ -193,10 +220,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = RUN_WORDS, blo
     ``benchmark`` has ``item_id`` and ``text``. An item is found by
     ``run_words`` template words in a row, at least half of them plain words;
     an item with fewer words (but six or more) is found as a whole. Shorter
-    items and those with mostly numbers, units and names are found where all
-    their words stand in a row unchanged, so an item of one word is in every
-    text with that word. Null texts and items without letters or digits match
-    nothing. A text without a match has an empty array.
+    items are found where they make up a whole sentence or line. Those of four
+    words or more, and longer ones with mostly numbers, units and names, are
+    also found wherever their words stand in a row unchanged. Repeated items are found once for every row. Null texts and items
+    without letters or digits match nothing, and an empty benchmark matches no
+    text. A text without a match has an empty array.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     blocks = max(1, -(-(benchmark.agg(F.sum(size)).first()[0] or 0) // block_bytes))

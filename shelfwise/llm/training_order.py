@@ -8,8 +8,9 @@ numbers nor a stored list. Shard ``s`` holds the slots from ``s * rows`` on,
 one fixed stride each: slot ``n`` starts at byte ``(n - s * rows) * stride``.
 A reader that stopped at a slot seeks there and reads on.
 
-Token ids are unsigned 16-bit numbers, lowest byte first. Every sequence ends
-with the end-of-text id, which Spark's writer puts after each row.
+Token ids are unsigned 16-bit numbers, lowest byte first. Spark's writer puts a
+separator after every row; it takes the room of one token, holds no token's
+number, and readers leave it out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from shelfwise.session import cut_lineage, new_work_dir
 # The split pattern published with the vocabulary's rank file.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = 50256
+SEPARATOR = b"\xff\xff"
 SEQUENCE_TOKENS = 1024
 ROWS_PER_SHARD = 8192
 ROUNDS = 4
@@ -64,13 +66,12 @@ def feistel_slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 def packed_sequences(docs: DataFrame, ranks: bytes, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``part, nth, tokens``: the texts of ``docs`` as sequences, numbered within each input partition.
 
-    ``tokens`` holds one id less than ``sequence_tokens``; the end-of-text id
-    that closes every sequence is added on writing. An end-of-text id also
-    follows each document. Documents run on from one sequence to the next;
-    the last sequence of a partition is filled up with end-of-text ids. A null
-    or empty text is an empty document.
+    An end-of-text id follows each document and stands nowhere else, except
+    that it fills up the last sequence of a partition. Documents run on from one
+    sequence to the next. A null or empty text is an empty document, a repeated
+    row one more document; an empty table gives no sequences.
     """
-    width = sequence_tokens - 1
+    width = sequence_tokens
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, nth = bpe_encoding(ranks).encode_to_numpy, 0
@@ -124,23 +125,23 @@ def write_training_order(docs: DataFrame, folder: str, ranks: bytes, key: int =
     placed = rows.join(F.broadcast(parts), "part").select(slot.alias("slot"), "tokens")
     shard = F.floor(F.col("slot") / rows_per_shard).cast("int")
     ordered = placed.repartitionById(max(1, -(-total // rows_per_shard)), shard).sortWithinPartitions("slot")
-    end = END_OF_TEXT.to_bytes(2, "little").decode("latin-1")
     ordered.select(F.col("tokens").cast("string").alias("value")).write.options(
-        lineSep=end, encoding="ISO-8859-1").text(folder)
+        lineSep=SEPARATOR.decode("latin-1"), encoding="ISO-8859-1").text(folder)
     return total
 
 
 def read_sequences(shard: bytes | memoryview, sequence_tokens: int = SEQUENCE_TOKENS, first: int = 0) -> np.ndarray:
     """The sequences of one shard file from row ``first`` on, as a table of token ids."""
-    return np.frombuffer(shard, "<u2", offset=2 * sequence_tokens * first).reshape(-1, sequence_tokens)
+    stride = sequence_tokens + 1
+    return np.frombuffer(shard, "<u2", offset=2 * stride * first).reshape(-1, stride)[:, :-1]
 
 
 def training_manifest(spark: SparkSession, folder: str, sequence_tokens: int = SEQUENCE_TOKENS,
                       rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """``slot, shard, byte_offset, n_tokens, n_document_ends, crc32`` for every sequence, read from the shards.
 
-    ``n_tokens`` leaves out end-of-text ids; ``n_document_ends`` counts those
-    before the closing one, fill included.
+    ``n_tokens`` leaves out end-of-text ids; ``n_document_ends`` counts them,
+    fill included.
     """
     names = ["slot", "shard", "byte_offset", "n_tokens", "n_document_ends", "crc32"]
 
@@ -151,8 +152,8 @@ def training_manifest(spark: SparkSession, folder: str, sequence_tokens: int = S
                 rows = read_sequences(memoryview(content.as_buffer()), sequence_tokens)
                 nth = np.arange(len(rows))
                 ends = (rows == END_OF_TEXT).sum(1)
-                columns = [shard * rows_per_shard + nth, np.full(len(rows), shard), nth * 2 * sequence_tokens,
-                           sequence_tokens - ends, ends - 1, np.array([zlib.crc32(r.tobytes()) for r in rows], np.int64)]
+                columns = [shard * rows_per_shard + nth, np.full(len(rows), shard), nth * 2 * (sequence_tokens + 1),
+                           sequence_tokens - ends, ends, np.array([zlib.crc32(r.tobytes()) for r in rows], np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names)
 
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content")

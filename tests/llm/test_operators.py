@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from shelfwise.llm import (
-    boosting, components, decontamination, language, mixing, quality, repeats, sharding, simhash, token_counts,
+    boosting, components, decontamination, language, mixing, quality, queries, repeats, sharding, simhash, token_counts,
     training_order, warc,
 )
 
@@ -229,18 +229,32 @@ def test_training_order_is_a_permutation_of_all_tokens(spark, docs, tmp_path):
     total = training_order.write_training_order(docs, folder, ranks, sequence_tokens=64, rows_per_shard=16)
     manifest = training_order.training_manifest(spark, folder, sequence_tokens=64, rows_per_shard=16)
     assert sorted(r.slot for r in manifest.collect()) == list(range(total))
-    encoding = training_order._encoding(ranks)
+    encoding = training_order.bpe_encoding(ranks)
     expected = Counter(t for r in docs.collect() for t in encoding.encode_ordinary(r.text or ""))
     got = Counter()
     for name in os.listdir(folder):
         if name.startswith("part-"):
             rows = training_order.read_sequences((tmp_path / "shards" / name).read_bytes(), 64)
-            assert (rows[:, -1] == training_order.END_OF_TEXT).all()
             got.update(rows.ravel().tolist())
     del got[training_order.END_OF_TEXT]
     assert got == expected
 
 
+def test_long_documents_have_one_end(spark, tmp_path):
+    """Sequences put back from their slots give every document whole and in order."""
+    ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding, texts = training_order.bpe_encoding(ranks), [prose(1, 4000), "short", prose(2, 3000)]
+    folder = str(tmp_path / "shards")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    total = training_order.write_training_order(docs, folder, ranks, sequence_tokens=64, rows_per_shard=16)
+    shards = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    stored = np.concatenate([training_order.read_sequences((tmp_path / "shards" / n).read_bytes(), 64) for n in shards])
+    tokens = stored[training_order.feistel_slots(np.arange(total), total, 1)].ravel().tolist()
+    expected = [t for text in texts for t in [*encoding.encode_ordinary(text), training_order.END_OF_TEXT]]
+    assert tokens[:len(expected)] == expected
+    assert set(tokens[len(expected):]) <= {training_order.END_OF_TEXT} and len(tokens) - len(expected) < 64
+
+
 @pytest.mark.parametrize("common", [5, 1 << 17])
 def test_token_counts_match_the_tokenizer(spark, docs, common):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -297,7 +311,16 @@ def test_short_and_number_heavy_items_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()}
-    assert found == {(0, 0), (1, 1), (4, 3), (5, 3), (6, 4), (7, 5)}
+    assert found == {(0, 0), (1, 1), (2, 0), (4, 3), (5, 3), (6, 4), (7, 5)}
+
+
+def test_items_of_few_words_are_whole_sentences(spark):
+    """Made-up answers and questions: common words alone give no document away."""
+    bench = spark.createDataFrame([(1, "yes"), (2, "42"), (3, "Who is Ann?"), (4, "yes")], "item_id bigint, text string")
+    texts = ["Oh yes, they said yes to it.", "It took 42 days.", "17\nWho is Tom? He is Ann.", "no\n Yes! \nno", "a b c. Who is Ann? d", "42"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert found == {(3, 1), (3, 4), (4, 3), (5, 2)}
 
 
 def test_languages_on_held_out_texts_and_mixtures(spark):
