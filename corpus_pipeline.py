@@ -7,6 +7,8 @@ the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,24 @@ from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a recognisable language; texts without letters go.
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str,
+                      languages: Collection[str] | None = None) -> DataFrame:
+    """Name the language of documents that lack one; texts without letters go.
 
-    When no document names its language there is none to recognise, and every
-    text with a letter stays.
+    With ``languages`` only documents in one of these stay. When no document
+    names its language there is none to recognise: every text with a letter
+    stays, or none if ``languages`` asks for some.
     """
     profiles = language.fit_profiles(docs)
     if not profiles.languages:
-        return docs.where(docs["text"].rlike(r"\p{L}"))
+        return docs.where(docs["text"].rlike(r"\p{L}") if languages is None else F.lit(False))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"])
-    found = language.identify_languages(rows, profiles)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
+    found = language.identify_languages(rows, profiles).where(F.col("lang_pred") != language.UNKNOWN)
+    named = F.when(F.col("doc.lang") != language.UNKNOWN, F.col("doc.lang")).otherwise(F.col("lang_pred"))
+    found = found.select("doc.*", named.alias("_named"))
+    if languages is not None:
+        found = found.where(F.col("_named").isin(*languages))
+    return found.withColumn("lang", F.col("_named")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
