@@ -35,6 +35,17 @@ def test_texts_stay_when_no_language_is_known(spark, lang):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
 
 
+def test_documents_get_the_language_they_lack(spark):
+    """Two languages made up from different syllables."""
+    texts = [("ba be bo da de do " * 9, "aa"), ("ki ku ri ru ti tu " * 9, "bb")]
+    rows = [(i, *texts[i % 2]) for i in range(20)] + [(20, texts[0][0] + "da", None), (21, texts[1][0] + "ri", "und"), (22, "7", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    named = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert named == {i: texts[i % 2][1] for i in range(22)}
+    kept = corpus_pipeline.identify_language(spark, docs, "", ["bb"])
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(1, 22, 2))
+
+
 def test_language_predictions_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
