@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
+from shelfwise.operators import readers as R
 from shelfwise.operators import search as S
+from shelfwise.operators import search_history as H
 from shelfwise.operators import stats as T
-from shelfwise.session import new_work_dir
+from shelfwise.operators import title_search as W
+from shelfwise.session import cut_lineage, new_work_dir
 from shelfwise.sources.tables import (
     read_book_catalog, read_book_ratings, read_rating_lines, read_search_users, read_title_searches,
 )
 
+log = logging.getLogger(__name__)
+
 DEFAULT_QUERY = "harbor"
 DEFAULT_LITERAL = "(Book 1)"
 DEFAULT_BOOK = 1
@@ -151,8 +158,49 @@ def title_search_index(spark: SparkSession, folder: str, output: str | None = No
     return spark.read.parquet(path)
 
 
+def _explicit(spark: SparkSession, folder: str) -> DataFrame:
+    return P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
+
+
+def ranked_title_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The titles that fit every logged search's words best, rare words and short titles first."""
+    return W.ranked_title_search(read_title_searches(spark, folder), read_book_ratings(spark, folder), k)
+
+
+def misspelt_title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles meant by every logged search, with up to two typing errors."""
+    return W.misspelt_title_search(read_title_searches(spark, folder), read_book_ratings(spark, folder))
+
+
+def search_results_as_of(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Every logged search replayed with the ratings given until that moment."""
+    return H.search_results_as_of(read_title_searches(spark, folder), _explicit(spark, folder),
+                                  P.clean_catalog(read_book_catalog(spark, folder)), k)
+
+
 def searches_followed_by_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """For each search by a signed-in user, the matching books that the user rated afterwards."""
-    explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
-    return S.searches_followed_by_ratings(read_title_searches(spark, folder), read_search_users(spark, folder), explicit,
+    return S.searches_followed_by_ratings(read_title_searches(spark, folder), read_search_users(spark, folder),
+                                          _explicit(spark, folder),
                                           P.clean_catalog(read_book_catalog(spark, folder)))
+
+
+def similar_readers(spark: SparkSession, folder: str, min_rating: float = 8.0, min_similarity: float = R.MIN_SIMILARITY,
+                    report: str | None = None) -> DataFrame:
+    """Pairs of users who like largely the same books.
+
+    How many of the similar pairs are found is measured on some of the users;
+    the figures are logged and stored as a one-row table in ``report``.
+    """
+    liked = cut_lineage(R.likes(read_book_ratings(spark, folder), min_rating))
+    found = cut_lineage(R.similar_readers(liked, min_similarity))
+    path = report or new_work_dir(spark, "similar-readers-report")
+    R.found_share(liked, found, min_similarity).write.mode("overwrite").parquet(path)
+    measured = spark.read.parquet(path).first()
+    log.info("similar readers: %s of %s measured pairs found; report in %s", measured["n_found"], measured["n_pairs"], path)
+    return found
+
+
+def reading_order_patterns(spark: SparkSession, folder: str, min_users: int = 20, min_share: float = 0.01) -> DataFrame:
+    """Books that readers usually take up one after another."""
+    return R.reading_order_patterns(_explicit(spark, folder), min_users, min_share)

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import editions as E
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
+from shelfwise.operators import rating_reports as R
 from shelfwise.session import new_work_dir
 from shelfwise.sources.csv import read_books_csv, read_ratings_csv, read_raw_ratings_csv, write_ratings_csv
-from shelfwise.sources.tables import read_book_catalog, read_rating_lines
+from shelfwise.sources.tables import read_book_catalog, read_editions, read_rating_lines
 
 LINE_COLUMNS = ["seq", "user_id", "isbn", "rating"]
 
@@ -138,8 +140,34 @@ def catalog_isbn_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.catalog_isbn_conflicts(read_book_catalog(spark, folder))
 
 
+def editions_of_a_work(spark: SparkSession, folder: str) -> DataFrame:
+    """For every catalog ISBN the work it is an edition of, and the work's number of editions."""
+    return E.editions_of_a_work(read_editions(spark, folder))
+
 
 def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Explicit lines, raters and mean rating per UTC month of rating time."""
     explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
     return Q.monthly_rating_trend(explicit)
+
+
+def rating_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and raters by year, score and ISBN, with all subtotals."""
+    return R.rating_cube(P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder))))
+
+
+def summarize_daily_raters(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    """Store one summary of raters per UTC day, replacing earlier ones, and return their folder."""
+    path = output or new_work_dir(spark, "daily-raters")
+    explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
+    R.daily_raters(explicit).write.mode("overwrite").parquet(path)
+    return path
+
+
+def raters_in_any_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Estimated raters from the start of any month to the end of any later one, from stored daily summaries.
+
+    Without ``summaries`` they are made first.
+    """
+    stored = spark.read.parquet(summaries or summarize_daily_raters(spark, folder))
+    return R.raters_between(stored, R.month_pairs(stored))

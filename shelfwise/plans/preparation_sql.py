@@ -111,3 +111,9 @@ MONTHLY_RATING_TREND_SQL = f"""WITH {PARSED_LINES}
 SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
   count(*) AS n_lines, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
 FROM explicit WHERE rated_at IS NOT NULL GROUP BY 1"""
+
+RATING_CUBE_SQL = f"""WITH {PARSED_LINES},
+dated AS (SELECT CAST(year(timezone('UTC', rated_at)) AS INTEGER) AS year, rating, isbn, user_id FROM explicit)
+SELECT year, rating, isbn, grouping(year) = 1 AS all_years, grouping(rating) = 1 AS all_ratings, grouping(isbn) = 1 AS all_isbns,
+  count(*) AS n_lines, count(DISTINCT user_id) AS n_users
+FROM dated GROUP BY CUBE (year, rating, isbn)"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import new_work_dir
 from shelfwise.streaming import ingest as I
+from shelfwise.streaming import sessions as R
 
 
 def _finish(query) -> None:
@@ -55,3 +56,11 @@ def incremental_book_stats(spark: SparkSession, folder: str, work: str | None =
                                            f"{root}/_checkpoint"))
     I.read_book_stats(spark, f"{root}/stats").write.mode("overwrite").parquet(f"{root}/published")
     return spark.read.parquet(f"{root}/published")
+
+
+def stream_reading_sessions(spark: SparkSession, folder: str, work: str | None = None,
+                            files_per_batch: int = 100) -> DataFrame:
+    """Every user's reading sessions, separated by more than seven days without a rating."""
+    root = work or new_work_dir(spark, "reading-sessions")
+    _finish(R.start_reading_sessions(I.rating_lines_stream(spark, folder, files_per_batch), root, f"{root}/_checkpoint"))
+    return R.read_reading_sessions(spark, root)

@@ -15,3 +15,13 @@ SELECT CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n_lines, coun
 FROM explicit WHERE rated_at IS NOT NULL GROUP BY 1"""
 
 INCREMENTAL_BOOK_STATS_SQL = BOOK_STATS_SQL
+
+STREAM_READING_SESSIONS_SQL = f"""WITH {PARSED_LINES},
+timed AS (SELECT user_id, isbn, rated_at FROM explicit WHERE rated_at IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN rated_at - lag(rated_at) OVER w <= INTERVAL 7 DAY THEN 0 ELSE 1 END AS starts
+  FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY rated_at) AS session FROM flagged)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_lines, count(DISTINCT isbn) AS n_isbns
+FROM numbered GROUP BY user_id, session"""

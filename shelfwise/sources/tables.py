@@ -37,6 +37,7 @@ def _typed(df: DataFrame, spec: dict[str, str], table: str) -> DataFrame:
 
 RATING_LINES = {"seq": "bigint", "user_id": "string", "isbn": "string", "rating": "string", "rated_at": "timestamp"}
 BOOK_CATALOG = {"isbn": "string", "title": "string"}
+EDITIONS = {"isbn": "string", "title": "string", "author": "string"}
 BOOK_RATINGS = {"user_id": "bigint", "book_id": "bigint", "rating": "float", "title": "string"}
 TITLE_SEARCHES = {"search_id": "bigint", "query": "string", "searched_at": "timestamp"}
 SEARCH_USERS = {"search_id": "bigint", "user_id": "bigint"}
@@ -53,6 +54,11 @@ def read_book_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(read_table(spark, folder, "book_catalog"), BOOK_CATALOG, "book_catalog")
 
 
+def read_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's ISBN, title and author."""
+    return _typed(read_table(spark, folder, "book_catalog"), EDITIONS, "book_catalog")
+
+
 def read_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared ratings: ``user_id, book_id, rating float, title``."""
     return _typed(read_table(spark, folder, "book_ratings"), BOOK_RATINGS, "book_ratings")

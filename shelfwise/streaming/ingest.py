@@ -59,11 +59,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
-def _run(query_builder, checkpoint: str, writer: BatchWriter, available_now: bool) -> StreamingQuery:
+def run_stream(query_builder, checkpoint: str, writer: BatchWriter, available_now: bool) -> StreamingQuery:
     w = query_builder.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
@@ -79,8 +79,8 @@ def clean_lines_writer(output: str, quarantine: str) -> BatchWriter:
         batch.persist()
         try:
             clean = P.explicit_ratings(P.coerce_rating_lines(batch)).select("seq", "user_id", "isbn", "rating")
-            _write_batch(clean, output, batch_id)
-            _write_batch(P.rejected_rating_lines(batch), quarantine, batch_id)
+            write_batch(clean, output, batch_id)
+            write_batch(P.rejected_rating_lines(batch), quarantine, batch_id)
         finally:
             batch.unpersist()
 
@@ -90,7 +90,7 @@ def clean_lines_writer(output: str, quarantine: str) -> BatchWriter:
 def start_clean_rating_lines(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Append each batch's explicit lines to ``output``; unreadable ones go to ``quarantine``."""
-    return _run(lines.writeStream, checkpoint, clean_lines_writer(output, quarantine), available_now)
+    return run_stream(lines.writeStream, checkpoint, clean_lines_writer(output, quarantine), available_now)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -158,7 +158,7 @@ def totals_writer(spark: SparkSession, root: str, keys: list[str], key_schema: s
                 (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"),
                 (F.coalesce("c", F.lit(0)) + F.coalesce("dc", F.lit(0))).alias("c"),
             )
-            _write_batch(totals, root, batch_id)
+            write_batch(totals, root, batch_id)
         finally:
             batch.unpersist()
 
@@ -180,7 +180,7 @@ def start_running_totals(rows: DataFrame, keys: list[str], user: str, value: str
     tagged = base.withColumn("kind", F.lit("row")).unionByName(
         base.dropDuplicates([*keys, "user"]).withColumn("kind", F.lit("first")))
     writer = totals_writer(rows.sparkSession, root, keys, _schema_of(rows, keys))
-    return _run(tagged.writeStream, checkpoint, writer, available_now)
+    return run_stream(tagged.writeStream, checkpoint, writer, available_now)
 
 
 def read_running_totals(spark: SparkSession, root: str, key_schema: str, keys: list[str]) -> DataFrame:
@@ -189,14 +189,14 @@ def read_running_totals(spark: SparkSession, root: str, key_schema: str, keys: l
     return _latest(spark, root, schema, keys, _TOTALS)
 
 
-def _explicit_lines(lines: DataFrame) -> DataFrame:
+def explicit_lines(lines: DataFrame) -> DataFrame:
     return P.explicit_ratings(P.coerce_rating_lines(lines))
 
 
 def start_book_rating_counts(lines: DataFrame, output: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Explicit lines and distinct users per exact ISBN, as lines stream in."""
-    return start_running_totals(_explicit_lines(lines), ["isbn"], "user_id", "rating", output, checkpoint,
+    return start_running_totals(explicit_lines(lines), ["isbn"], "user_id", "rating", output, checkpoint,
                                 available_now)
 
 
@@ -212,7 +212,7 @@ def start_daily_rating_counts(lines: DataFrame, output: str, checkpoint: str,
     No watermark: a line counts in its own day however late it arrives, so
     earlier days are updated when late lines come in.
     """
-    timed = _explicit_lines(lines).where(F.col("rated_at").isNotNull()).withColumn("day", utc_day("rated_at"))
+    timed = explicit_lines(lines).where(F.col("rated_at").isNotNull()).withColumn("day", utc_day("rated_at"))
     return start_running_totals(timed, ["day"], "user_id", "rating", output, checkpoint, available_now)
 
 

@@ -29,6 +29,7 @@ CASES = {
     "uncatalogued_isbns": (preparation.uncatalogued_isbns, preparation_sql.UNCATALOGUED_ISBNS_SQL),
     "catalog_isbn_conflicts": (preparation.catalog_isbn_conflicts, preparation_sql.CATALOG_ISBN_CONFLICTS_SQL),
     "monthly_rating_trend": (preparation.monthly_rating_trend, preparation_sql.MONTHLY_RATING_TREND_SQL),
+    "rating_cube": (preparation.rating_cube, preparation_sql.RATING_CUBE_SQL),
     "book_stats": (discovery.book_stats, discovery_sql.BOOK_STATS_SQL),
     "most_rated_books": (discovery.most_rated_books, discovery_sql.MOST_RATED_BOOKS_SQL),
     "highest_rated_books": (discovery.highest_rated_books, discovery_sql.HIGHEST_RATED_BOOKS_SQL),
@@ -53,6 +54,7 @@ CASES = {
     "stream_clean_rating_lines": (streams.stream_clean_rating_lines, streams_sql.STREAM_CLEAN_RATING_LINES_SQL),
     "stream_book_rating_counts": (streams.stream_book_rating_counts, streams_sql.STREAM_BOOK_RATING_COUNTS_SQL),
     "stream_daily_rating_counts": (streams.stream_daily_rating_counts, streams_sql.STREAM_DAILY_RATING_COUNTS_SQL),
+    "stream_reading_sessions": (streams.stream_reading_sessions, streams_sql.STREAM_READING_SESSIONS_SQL),
     "incremental_book_stats": (streams.incremental_book_stats, streams_sql.INCREMENTAL_BOOK_STATS_SQL),
 }
 

@@ -9,6 +9,7 @@ from shelfwise.operators import stats as T
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_book_ratings, read_rating_lines
 from shelfwise.streaming import ingest as I
+from shelfwise.streaming import sessions as R
 
 
 def _split_into_files(df, folder, name, parts):
@@ -103,6 +104,37 @@ def test_daily_counts_take_late_lines_in_later_batches(spark, data_root, lines_d
     assert rounded(I.read_daily_rating_counts(spark, f"{root}/d")) == rounded(want)
 
 
+def test_sessions_over_late_lines_full_batches_and_restarts(spark, data_root, lines_dir, monkeypatch):
+    """Lines come in random order over several batches and a restart; the sessions equal those of all lines at once."""
+    monkeypatch.setattr(R, "SNAPSHOT_EVERY", 2)
+    root = new_work_dir(spark, "stream-out")
+    folder = new_work_dir(spark, "stream-input").removeprefix("file:")
+    os.makedirs(folder)
+    names = sorted(n for n in os.listdir(lines_dir) if n.endswith(".parquet"))
+    for arrived in (names[:3], names[3:], []):
+        for name in arrived:
+            os.link(os.path.join(lines_dir, name), os.path.join(folder, name))
+        R.start_reading_sessions(I.rating_lines_stream(spark, folder, 1), root, f"{root}/_cp").awaitTermination()
+    lines = P.coerce_rating_lines(read_rating_lines(spark, os.path.join(data_root, "sf0.001")))
+    want = R.sessions_of(R.rating_cells(P.explicit_ratings(lines)))
+    assert _rows(R.read_reading_sessions(spark, root)) == _rows(want)
+
+
+def test_a_late_line_joins_two_sessions(spark, tmp_path):
+    """Made-up lines: exactly seven days apart is one session, a moment more is two."""
+    root, folder = new_work_dir(spark, "stream-out"), str(tmp_path)
+    batches = [["2024-01-01 10:00:00", "2024-01-08 10:00:00", "2024-01-15 10:00:00.000001"], ["2024-01-12 00:00:00"]]
+    for n, times in enumerate(batches):
+        rows = [(10 * n + i, "7", f"isbn-{i}", "5") for i in range(len(times))]
+        lines = spark.createDataFrame([(*r, t) for r, t in zip(rows, times)], "seq bigint, user_id string, isbn string, rating string, at string")
+        part = lines.selectExpr("seq", "user_id", "isbn", "rating", "CAST(at AS TIMESTAMP) AS rated_at").coalesce(1)
+        part.write.parquet(f"{folder}/rating_lines-{n}.parquet")
+        stream = I.rating_lines_stream(spark, folder)
+        R.start_reading_sessions(stream, root, f"{root}/_cp").awaitTermination()
+        found = sorted((r.n_lines, r.n_isbns) for r in R.read_reading_sessions(spark, root).collect())
+        assert found == ([(1, 1), (2, 2)] if n == 0 else [(4, 3)])
+
+
 @pytest.mark.parametrize("job, batch", [
     ("stream_clean_rating_lines", lambda s, f: P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(s, f))).drop("rated_at")),
     ("stream_book_rating_counts", lambda s, f: P.book_rating_counts(P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(s, f))))),
