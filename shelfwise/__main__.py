@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shelfwise.plans import discovery, exports, preparation, streams, training
+from shelfwise.plans import discovery, exports, interest, preparation, streams, training
 from shelfwise.sources.csv import write_csv
 
-MODULES = (preparation, discovery, training, exports, streams)
+MODULES = (preparation, discovery, training, interest, exports, streams)
 
 
 def jobs() -> dict:

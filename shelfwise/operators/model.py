@@ -56,10 +56,13 @@ class AlsParams:
     user_blocks: int = 10
     item_blocks: int = 10
     checkpoint_interval: int = 5
+    # With a value, ratings say only that a user took up a book: pairs with a rating aim at 1 and weigh
+    # 1 + alpha * rating, all others aim at 0 and weigh 1.
+    implicit_alpha: float | None = None
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit explicit-feedback ALS on the complete rows of ``train``.
+    """Fit ALS on the complete rows of ``train``.
 
     The factor lineage is checkpointed to the shared folder every
     ``checkpoint_interval`` iterations, so a lost executor does not replay
@@ -78,7 +81,8 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         userCol="user_id",
         itemCol="book_id",
         ratingCol="rating",
-        implicitPrefs=False,
+        implicitPrefs=params.implicit_alpha is not None,
+        alpha=params.implicit_alpha or 1.0,
         coldStartStrategy="drop",
     )
     return als.fit(als_input(train))

@@ -144,6 +144,17 @@ def dense_book_ids(active: DataFrame, min_book: int = 20) -> DataFrame:
     return number_by_seq(support, "first_seq", ["isbn"], out_col="book_id").select("isbn", "book_id", "first_seq")
 
 
+def extend_book_ids(books: DataFrame, known: DataFrame) -> DataFrame:
+    """``isbn, book_id`` of the ISBNs in ``books`` that ``known`` lacks, numbered on from its largest id.
+
+    ``books`` has ``isbn, first_seq``, and new ids follow ``first_seq``;
+    ``known`` has ``isbn, book_id`` and may be empty.
+    """
+    last = known.agg(F.max("book_id")).first()[0] or 0
+    new = number_by_seq(books.join(known, "isbn", "left_anti"), "first_seq", ["isbn"], out_col="n")
+    return new.select("isbn", (F.col("n") + last).alias("book_id"))
+
+
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """One title per ISBN: the smallest non-null title in code-point order.
 
@@ -158,6 +169,19 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
+def active_lines(lines: DataFrame, min_user: int = 20) -> DataFrame:
+    """``seq, user_id, isbn, rating``: explicit lines of active users, from raw lines that are read and parsed once."""
+    explicit = cut_lineage(explicit_ratings(coerce_rating_lines(lines)).select("seq", "user_id", "isbn", "rating"))
+    return active_user_ratings(explicit, min_user)
+
+
+def with_ids_and_titles(active: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``user_id, book_id, rating float, title`` for the lines whose ISBN has an id and a title."""
+    per_isbn = cut_lineage(ids.join(clean_catalog(catalog), "isbn").select("isbn", "book_id", "title"))
+    return active.join(per_isbn, "isbn").select(
+        "user_id", "book_id", F.col("rating").cast("float").alias("rating"), "title")
+
+
 def prepare_ratings(catalog: DataFrame, lines: DataFrame, min_user: int = 20, min_book: int = 20,
                     strict: bool = True) -> DataFrame:
     """The prepared ratings table ``user_id, book_id, rating float, title``.
@@ -170,16 +194,12 @@ def prepare_ratings(catalog: DataFrame, lines: DataFrame, min_user: int = 20, mi
     small keyed table built by aggregation; a single join on ISBN then both
     applies the book filter and attaches id and title to the lines.
     """
-    explicit = cut_lineage(explicit_ratings(coerce_rating_lines(lines)).select("seq", "user_id", "isbn", "rating"))
-    active = active_user_ratings(explicit, min_user)
+    active = active_lines(lines, min_user)
     ids = dense_book_ids(active, min_book)
     if strict:
         ids = cut_lineage(ids)
         ensure_not_empty(ids, "the support filters")
-    per_isbn = cut_lineage(ids.join(clean_catalog(catalog), "isbn").select("isbn", "book_id", "title"))
-    return active.join(per_isbn, "isbn").select(
-        "user_id", "book_id", F.col("rating").cast("float").alias("rating"), "title"
-    )
+    return with_ids_and_titles(active, ids, catalog)
 
 
 STAGES = ("lines", "parsed", "explicit", "active_users", "supported", "titled")

@@ -316,8 +316,9 @@ def search_query_outcomes(searches: DataFrame, ratings: DataFrame) -> DataFrame:
     classified = classify_searches(searches)
     titles = ratings.select("book_id", "title").where("title IS NOT NULL").distinct().groupBy("title").agg(
         F.count(F.lit(1)).alias("n"))
+    # Stored, so that the searches for a popular text can be split over tasks.
     counts = match_titles(_valid_patterns(classified), titles).groupBy("q").agg(F.sum("n").alias("n_groups"))
-    joined = classified.join(counts, "q", "left")
+    joined = classified.join(cut_lineage(counts), "q", "left")
     outcome = (
         F.when(F.col("status") != "valid", F.col("status"))
         .when(F.col("n_groups").isNull(), "no_match")
@@ -330,7 +331,8 @@ def search_query_outcomes(searches: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _per_search(classified: DataFrame, per_q: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") == "valid").select("search_id", "q").join(per_q, "q")
+    """Each valid search with its query's rows, which are stored so that a popular query can be split over tasks."""
+    return classified.where(F.col("status") == "valid").select("search_id", "q").join(cut_lineage(per_q), "q")
 
 
 def batch_search_targets(searches: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -398,16 +400,19 @@ def searches_followed_by_ratings(searches: DataFrame, search_users: DataFrame, e
 
     ``explicit`` holds typed rating lines, ``titles`` one title per ISBN. One
     row per search with ``n_ratings`` (repeated lines counted), ``n_isbns``
-    and the earliest such rating; zeros and NULLs if none follows. The tables
-    joined on a user are stored first, so that Spark can split a heavy user.
+    and the earliest such rating; zeros and NULLs if none follows. Each distinct
+    query is matched with the titles once; its searches then meet only ratings
+    of the same user and a matching ISBN. Joined tables are stored first, so
+    that Spark can split a heavy user or a popular query.
     """
     signed = classify_searches(searches).where("status = 'valid'").join(
         search_users.where("user_id IS NOT NULL"), "search_id")
     signed = cut_lineage(signed.select("search_id", "user_id", "q", "searched_at"))
+    titles = cut_lineage(titles.select("isbn", "title"))
+    matches = match_titles(signed.select("q").distinct(), titles.select("title").distinct())
+    matches = cut_lineage(matches.join(titles, "title").select("q", "isbn"))
     rated = explicit.where("rated_at IS NOT NULL").select("seq", "user_id", "isbn", "rated_at")
-    rated = rated.join(cut_lineage(titles), "isbn")
-    later = signed.join(rated, "user_id").where(
-        (F.col("rated_at") > F.col("searched_at")) & title_matches(F.col("title"), F.col("q")))
+    later = signed.join(matches, "q").join(rated, ["user_id", "isbn"]).where(F.col("rated_at") > F.col("searched_at"))
     found = later.groupBy("search_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("isbn").alias("n_isbns"),
         F.min(F.struct("rated_at", "seq", "isbn")).alias("first"))

@@ -7,12 +7,13 @@ lazy result DataFrame (``prepare_book_ratings`` also writes its table).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import editions as E
 from shelfwise.operators import prepare as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import rating_reports as R
-from shelfwise.session import new_work_dir
+from shelfwise.session import cut_lineage, new_work_dir
 from shelfwise.sources.csv import read_books_csv, read_ratings_csv, read_raw_ratings_csv, write_ratings_csv
 from shelfwise.sources.tables import read_book_catalog, read_editions, read_rating_lines
 
@@ -94,6 +95,37 @@ def prepare_book_ratings(spark: SparkSession, folder: str, min_user: int = 20, m
     return stored
 
 
+def store_book_ids(lines: DataFrame, book_ids: str, min_user: int = 20, min_book: int = 20) -> None:
+    """Store under ``book_ids`` the id of every ISBN that preparing ``lines`` would number; an empty table if none."""
+    ids = P.dense_book_ids(P.active_lines(lines, min_user), min_book)
+    ids.select("isbn", "book_id").write.mode("overwrite").parquet(book_ids)
+
+
+def prepare_later_export(spark: SparkSession, folder: str, book_ids: str | None = None, output: str | None = None,
+                         min_user: int = 20, min_book: int = 20, first_run_before: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Prepare the ratings of a later export; every book of an earlier run keeps its id.
+
+    ``book_ids`` is the table of ids that earlier runs stored; new ISBNs are
+    added to it. They are stored before the ratings are written, so a run that
+    is repeated gives the same ids. Without ``book_ids``, a first run over the
+    lines rated before ``first_run_before`` makes the table. The result
+    replaces earlier output; the job fails when no line survives.
+    """
+    catalog, lines = read_book_catalog(spark, folder), read_rating_lines(spark, folder)
+    if book_ids is None:
+        book_ids = new_work_dir(spark, "book-ids")
+        store_book_ids(lines.where(F.col("rated_at") < F.lit(first_run_before).cast("timestamp")), book_ids, min_user, min_book)
+    active = P.active_lines(lines, min_user)
+    surviving = cut_lineage(P.dense_book_ids(active, min_book).select("isbn", "first_seq"))
+    P.ensure_not_empty(surviving, "the support filters")
+    new = cut_lineage(P.extend_book_ids(surviving, spark.read.parquet(book_ids)))
+    new.write.mode("append").parquet(book_ids)
+    ids = spark.read.parquet(book_ids).join(surviving, "isbn", "left_semi")
+    path = output or new_work_dir(spark, "prepared-ratings")
+    P.with_ids_and_titles(active, ids, catalog).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def prepare_csv_exports(spark: SparkSession, folder: str, min_user: int = 20, min_book: int = 20,
                         output: str | None = None) -> DataFrame:
     """Prepare the exported files ``Books.csv`` and ``Ratings.csv`` in ``folder`` and return the written CSV.
@@ -156,18 +188,19 @@ def rating_cube(spark: SparkSession, folder: str) -> DataFrame:
     return R.rating_cube(P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder))))
 
 
-def summarize_daily_raters(spark: SparkSession, folder: str, output: str | None = None) -> str:
-    """Store one summary of raters per UTC day, replacing earlier ones, and return their folder."""
+def daily_raters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a mergeable summary of each UTC day's raters, replacing earlier ones, and return them."""
     path = output or new_work_dir(spark, "daily-raters")
     explicit = P.explicit_ratings(P.coerce_rating_lines(read_rating_lines(spark, folder)))
     R.daily_raters(explicit).write.mode("overwrite").parquet(path)
-    return path
+    return spark.read.parquet(path)
 
 
 def raters_in_any_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
     """Estimated raters from the start of any month to the end of any later one, from stored daily summaries.
 
-    Without ``summaries`` they are made first.
+    ``summaries`` names the folder that ``daily_raters`` wrote; without it they
+    are made first. The rating lines are not read again.
     """
-    stored = spark.read.parquet(summaries or summarize_daily_raters(spark, folder))
+    stored = spark.read.parquet(summaries) if summaries else daily_raters(spark, folder)
     return R.raters_between(stored, R.month_pairs(stored))

@@ -50,12 +50,11 @@ def stream_daily_rating_counts(spark: SparkSession, folder: str, work: str | Non
 
 def incremental_book_stats(spark: SparkSession, folder: str, work: str | None = None,
                            files_per_batch: int = 100) -> DataFrame:
-    """Book statistics kept current by per-batch upserts, published with one row per group."""
+    """Book statistics kept current: after every batch the published table has one row per group."""
     root = work or new_work_dir(spark, "incremental-book-stats")
     _finish(I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, files_per_batch), f"{root}/stats",
-                                           f"{root}/_checkpoint"))
-    I.read_book_stats(spark, f"{root}/stats").write.mode("overwrite").parquet(f"{root}/published")
-    return spark.read.parquet(f"{root}/published")
+                                           f"{root}/_checkpoint", table=f"{root}/published"))
+    return I.read_published_book_stats(spark, f"{root}/published")
 
 
 def stream_reading_sessions(spark: SparkSession, folder: str, work: str | None = None,

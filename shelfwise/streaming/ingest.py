@@ -166,7 +166,7 @@ def totals_writer(spark: SparkSession, root: str, keys: list[str], key_schema: s
 
 
 def start_running_totals(rows: DataFrame, keys: list[str], user: str, value: str, root: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, after: Callable[[int], None] | None = None) -> StreamingQuery:
     """Keep, per key, rows seen, distinct users, and the sum and count of ``value``.
 
     The stream carries every row ('row') plus, from Spark's streaming
@@ -174,13 +174,20 @@ def start_running_totals(rows: DataFrame, keys: list[str], user: str, value: str
     ('first'). A batch therefore knows its new users per key without reading
     any per-user table; it reads only the changed keys' previous totals and
     upserts their new totals under ``root``. The de-duplication state is the
-    only per-(key, user) data, and Spark keeps it in the checkpoint.
+    only per-(key, user) data, and Spark keeps it in the checkpoint. ``after``
+    is called with each batch's number once its totals are written.
     """
     base = rows.select(*keys, F.col(user).alias("user"), F.col(value).alias("value"))
     tagged = base.withColumn("kind", F.lit("row")).unionByName(
         base.dropDuplicates([*keys, "user"]).withColumn("kind", F.lit("first")))
-    writer = totals_writer(rows.sparkSession, root, keys, _schema_of(rows, keys))
-    return run_stream(tagged.writeStream, checkpoint, writer, available_now)
+    totals = totals_writer(rows.sparkSession, root, keys, _schema_of(rows, keys))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals(batch, batch_id)
+        if after:
+            after(batch_id)
+
+    return run_stream(tagged.writeStream, checkpoint, write, available_now)
 
 
 def read_running_totals(spark: SparkSession, root: str, key_schema: str, keys: list[str]) -> DataFrame:
@@ -222,12 +229,35 @@ def read_daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
                     (F.col("s") / F.col("c")).alias("avg_rating"))
 
 
+# Folders that the published statistics are spread over; a batch rewrites those in which a group has changed.
+PUBLISHED_BUCKETS = 64
+BOOK_STATS = "book_id bigint, title string, rated_by_users bigint, avg_rating double"
+
+
+def publish_book_stats(spark: SparkSession, stats_root: str, table: str, batch_id: int) -> None:
+    """Bring ``table``, with one row per (book, title), up to date with the groups that a batch has changed."""
+    bucket = F.pmod(F.xxhash64("book_id", "title"), F.lit(PUBLISHED_BUCKETS)).alias("bucket")
+    changed = spark.read.parquet(_batch_path(stats_root, batch_id)).select(bucket).distinct()
+    current = read_book_stats(spark, stats_root).select("*", bucket).join(changed, "bucket", "left_semi")
+    current.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket").parquet(table)
+
+
+def read_published_book_stats(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(f"{BOOK_STATS}, bucket bigint").parquet(table).drop("bucket")
+
+
 def start_incremental_book_stats(ratings: DataFrame, stats_root: str, checkpoint: str,
-                                 available_now: bool = True) -> StreamingQuery:
-    """Per-(book, title) distinct raters and rating sums, upserted for the groups each batch changes."""
+                                 available_now: bool = True, table: str | None = None) -> StreamingQuery:
+    """Per-(book, title) distinct raters and rating sums, upserted for the groups each batch changes.
+
+    With ``table`` the statistics are also published there after every batch.
+    """
     titled = ratings.where(F.col("title").isNotNull())
+    spark = ratings.sparkSession
+    publish = (lambda batch_id: publish_book_stats(spark, stats_root, table, batch_id)) if table else None
     return start_running_totals(titled, ["book_id", "title"], "user_id", "rating", stats_root, checkpoint,
-                                available_now)
+                                available_now, publish)
 
 
 def read_book_stats(spark: SparkSession, stats_root: str) -> DataFrame:

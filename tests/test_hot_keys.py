@@ -37,3 +37,13 @@ def test_hot_key_is_split(ratings, join):
     rows = result.collect()
     assert len(rows) == 60_000
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job, columns", [
+    (S.search_query_outcomes, 3), (S.batch_search_targets, 5), (S.batch_search_top_matches, 6)])
+def test_popular_search_is_split(ratings, spark, job, columns):
+    """Made-up log in which nine of ten searches are for one text."""
+    searches = spark.range(60_000).selectExpr("id AS search_id", "IF(id % 10 < 9, 't49', CONCAT('t', id % 50, '9')) AS query").repartition(12)
+    result = job(searches, ratings)
+    assert len(result.columns) == columns and len(result.collect()) >= 54_000
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

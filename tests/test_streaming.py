@@ -69,6 +69,25 @@ def test_incremental_book_stats(spark, data_root):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_book_stats_are_published_after_every_batch(spark, data_root, monkeypatch):
+    ratings = read_book_ratings(spark, os.path.join(data_root, "sf0.001"))
+    folder = new_work_dir(spark, "stream-input").removeprefix("file:")
+    _split_into_files(ratings, folder, "book_ratings", 3)
+    root, groups, publish = new_work_dir(spark, "stream-out"), [], I.publish_book_stats
+
+    def checked(session, stats, table, batch_id):
+        publish(session, stats, table, batch_id)
+        stored = I.read_published_book_stats(session, table)
+        groups.append(stored.count())
+        assert stored.select("book_id", "title").distinct().count() == groups[-1]
+
+    monkeypatch.setattr(I, "publish_book_stats", checked)
+    I.start_incremental_book_stats(I.book_ratings_stream(spark, folder, 1), f"{root}/s", f"{root}/_cp",
+                                   table=f"{root}/published").awaitTermination()
+    assert len(groups) == 3 and groups == sorted(groups)
+    assert _rows(I.read_published_book_stats(spark, f"{root}/published")) == _rows(I.read_book_stats(spark, f"{root}/s"))
+
+
 def test_incremental_book_stats_resumes_after_restart(spark, data_root):
     ratings = read_book_ratings(spark, os.path.join(data_root, "odd"))
     first, second = ratings.randomSplit([0.5, 0.5], seed=3)
