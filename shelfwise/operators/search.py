@@ -233,10 +233,17 @@ def _folded(c: Column) -> Column:
 
 
 def _trigrams(c: Column) -> Column:
-    """Distinct 3-character substrings of ``c`` (empty for shorter text)."""
-    n = F.length(c)
-    grams = F.transform(F.sequence(F.lit(1), n - 2), lambda i: c.substr(i, F.lit(3)))
-    return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    """Distinct 3-character substrings of ``c`` (empty for shorter text).
+
+    The text is bound to a name first: used as it stands inside the inner
+    function, its expression would be evaluated again for every substring.
+    """
+    def of(text: Column) -> Column:
+        n = F.length(text)
+        grams = F.transform(F.sequence(F.lit(1), n - 2), lambda i: text.substr(i, F.lit(3)))
+        return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+    return F.element_at(F.transform(F.array(c), of), 1)
 
 
 def _match_by_trigram(patterns: DataFrame, titles: DataFrame) -> DataFrame:
