@@ -1,19 +1,21 @@
-"""Remove passages that a corpus repeats, by seeds and window hashes.
+"""Remove passages that a corpus repeats: shared anchors, extended both ways.
 
 A passage counts as repeated when a run of ``window`` words starts in more
-than one place. Winnowing picks seeds: of the short word sequences in every
-such run, the one with the smallest hash. Equal runs pick equal seeds, so two
-places can only match if they share one. Every window whose seed occurs
-elsewhere too is hashed as a whole, and windows with equal hashes are repeats.
-Adjoining ones make up the maximal repeats, which are cut out. Extending
-matches from shared seeds would give the same passages, but needs the pairs of
-places that share a seed, and their number grows with the square of the copies.
-
-Seeds that occur twice or more are kept as a bit filter of bounded size that
-every task gets. A filter that is too full lets more windows through to the
-exact comparison and never hides one. Windows met twice within a batch are
-settled there and sent on once, so a passage that a third of all documents
-share gives at most one row per batch, and no list of pairs is ever made.
+than one place. Winnowing picks anchors: of the short word sequences in every
+such run, the one with the smallest hash, the first of equals. Equal runs have
+equal anchors at the same place, so only places that share an anchor can match.
+
+Places are joined on their anchors. Each is then extended to its span: all runs
+that have this anchor, from the first word of the first to the last word of the
+last. Where spans agree as a whole, all their runs are repeated. That settles
+copies and the inside of long passages. Spans that share an anchor but differ
+somewhere, as at the ends of a passage or around a changed word, are compared
+run by run, each different span once. Adjoining repeated runs make up the maximal
+repeats, which are cut out.
+
+Places are never paired with each other. They are grouped by their anchor, span
+or run, and what goes back to them is one row per group. Spans and runs are
+compared by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,17 +26,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import cut_lineage
 
 WINDOW = 35
-SEED_WORDS = 10
+ANCHOR_WORDS = 10
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-FILTER_BITS = (1 << 20, 1 << 27)
 KNOWN_WORDS = 1 << 18
+ROWS_AT_ONCE = 1 << 18
+TEXT = ["text_hash", "text_check"]
 
 
 class WordHashes(dict):
@@ -46,6 +49,10 @@ class WordHashes(dict):
             self[word] = value
         return value
 
+    def of(self, text: bytes) -> np.ndarray:
+        words = text.split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     powers = np.full(n, base)
@@ -65,118 +72,126 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over every ``width`` neighbours, in about log2(width) steps."""
-    have = 1
+def anchored_spans(words: np.ndarray, window: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a text's windows: each one's hash, and the first and last window that has it."""
+    hashes, width = run_hashes(words, anchor_words), window - anchor_words + 1
+    if len(hashes) < width:
+        return hashes[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # The place of the lowest hash among ``have`` neighbours, doubled until it covers a window.
+    lowest, have = np.arange(len(hashes)), 1
     while have < width:
         step = min(have, width - have)
-        values = pick(values[:-step], values[step:])
+        left, right = lowest[:-step], lowest[step:]
+        lowest = np.where(hashes[right] < hashes[left], right, left)
         have += step
-    return values
+    firsts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+    return hashes[lowest[firsts]], firsts, np.append(firsts[1:], len(lowest)) - 1
 
 
-def window_seeds(words: np.ndarray, window: int, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The seed hash of every window, and the hashes at all places that are a seed."""
-    hashes, width = run_hashes(words, seed_words), window - seed_words + 1
-    if len(hashes) < width:
-        return hashes[:0], hashes[:0]
-    lowest = _sliding(hashes, width, np.minimum)
-    # A place is a seed if its hash is the lowest of some window around it.
-    highest = _sliding(np.pad(lowest, width - 1), width, np.maximum)
-    return lowest, hashes[hashes == highest]
+def _digests(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """128-bit hashes, as two columns, of the words from each of ``firsts`` up to each of ``ends``."""
+    raw = memoryview(words.tobytes())
+    found = [xxhash.xxh3_128_digest(raw[8 * a:8 * b]) for a, b in zip(firsts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
 
 
-def _word_hashes(text: bytes, known: WordHashes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+def _in_batches(tables: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Record batches of at least ``ROWS_AT_ONCE`` rows from lists of equally long columns."""
+    waiting, size = [], 0
 
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
 
-def _repeated_seeds(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            found = [window_seeds(_word_hashes(t, known), window, seed_words)[1] for t in batch.column(0).to_pylist() if t]
-            seeds, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], ["seed", "n"])
+    for columns in tables:
+        waiting.append(columns)
+        size += len(columns[0])
+        if size >= ROWS_AT_ONCE:
+            yield batch()
+            waiting, size = [], 0
+    if waiting:
+        yield batch()
 
-    rows = docs.select(docs["text"].cast("binary")).mapInArrow(find, "seed bigint, n bigint")
-    return rows.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
 
+def _text_key(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias(TEXT[0]), F.xxhash64(F.lit(1), text).alias(TEXT[1])]
 
-def _bit_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit for each seed, about 16 bits a seed within the bounds of ``FILTER_BITS``."""
-    least, most = FILTER_BITS
-    bits = min(most, max(least, 1 << (16 * seeds.count()).bit_length()))
-    place = F.col("seed").bitwiseAND(F.lit(bits - 1))
-    words = seeds.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(seed & 63 AS int))")).alias("bits")).toArrow()
-    table = np.zeros(bits // 64, np.int64)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint64)
 
+def _places(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """A row for every anchor of every text: its span's hash, first and last window, and the copies of the text."""
+    names = ["anchor", "span", "span_check", *TEXT, "first", "last", "copies"]
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
-    """``text_hash, firsts, lasts``: for each text, the first words of windows that occur more than once.
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        known = WordHashes()
+        for batch in batches:
+            for (text, *key), copies in Counter(zip(*(c.to_pylist() for c in batch.columns))).items():
+                words = known.of(text)
+                anchors, firsts, lasts = anchored_spans(words, window, anchor_words)
+                if len(anchors):
+                    spans = _digests(words, firsts, lasts + window)
+                    fixed = [np.full(len(anchors), value) for value in (*key, copies)]
+                    yield [anchors.view(np.int64), *spans.T, *fixed[:2], firsts, lasts, fixed[2]]
+
+    texts = docs.where(docs["text"].isNotNull()).select(docs["text"].cast("binary"), *_text_key(docs["text"]))
+    return texts.mapInArrow(lambda batches: _in_batches(tables(batches), names), ", ".join(f"{n} bigint" for n in names))
 
-    ``firsts`` and ``lasts`` bound runs of such first words. ``text_hash`` is
-    Spark's ``xxhash64`` of the text; texts without a repeat are left out.
-    """
-    seeds = cut_lineage(_repeated_seeds(docs, window, seed_words))
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
-    names = ["hash", "text_hash", "first", "last", "n"]
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, bits = WordHashes(), shared.value
-        last_bit = np.uint64(len(bits) * 64 - 1)
+def _runs(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """``run, run_check, span, settled, first`` and the text's key for every window in ``spans``."""
+    names = ["run", "run_check", "span", "settled", "first", *TEXT]
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        known, previous = WordHashes(), None
         for batch in batches:
-            hashes, texts, firsts, times = [], [], [], []
-            for text, copies in Counter(batch.column(0).to_pylist()).items():
-                words = _word_hashes(text or b"", known)
-                at = window_seeds(words, window, seed_words)[0] & last_bit
-                first = np.flatnonzero(bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
-                if len(first):
-                    hashes.append(run_hashes(words, window)[first])
-                    texts.append(np.full(len(first), xxhash.xxh64_intdigest(text, 42), np.uint64))
-                    firsts.append(first)
-                    times.append(np.full(len(first), copies))
-            if not hashes:
-                continue
-            hashes, texts, firsts, times = map(np.concatenate, (hashes, texts, firsts, times))
-            distinct, where = np.unique(hashes, return_inverse=True)
-            settled = np.bincount(where, times) > 1
-            single = ~settled[where]
-            # Settled windows go on as runs, under a key of their own, and once each to settle others elsewhere.
-            at, of = firsts[~single], texts[~single]
-            starts = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (of[1:] != of[:-1]))[:len(at)])
-            ends = np.append(starts[1:], len(at))[:len(starts)] - 1
-            heralds = distinct[settled]
-            none = np.zeros(len(heralds), np.int64)
-            columns = [
-                np.concatenate([hashes[single], of[starts] + at[starts].astype(np.uint64) * BASE, heralds]).view(np.int64),
-                np.concatenate([texts[single], of[starts], none.view(np.uint64)]).view(np.int64),
-                np.concatenate([firsts[single], at[starts], none]),
-                np.concatenate([firsts[single], at[ends], none - 1]),
-                np.concatenate([np.ones(single.sum(), np.int64), np.full(len(starts) + len(heralds), 2)])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    rows = docs.select(docs["text"].cast("binary")).mapInArrow(
-        hash_windows, "hash bigint, text_hash bigint, first bigint, last bigint, n bigint")
-    rows = rows.select("hash", "text_hash", F.col("first").cast("int"), F.col("last").cast("int"), F.col("n").cast("int"))
-    met = rows.withColumn("met", F.sum("n").over(Window.partitionBy("hash"))).where("met > 1 AND last >= 0")
-    ranges = met.groupBy("text_hash").agg(F.collect_set(F.struct("first", "last")).alias("r"))
-    return ranges.select("text_hash", F.col("r.first").alias("firsts"), F.col("r.last").alias("lasts"))
-
-
-def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
+            for text, spans, *key in zip(*(c.to_pylist() for c in batch.columns)):
+                if key == previous:
+                    continue
+                words, previous = known.of(text), key
+                for span in spans:
+                    at = np.arange(span["first"], span["last"] + 1)
+                    fixed = [np.full(len(at), value) for value in (span["span"], int(span["settled"]), *key)]
+                    yield [*_digests(words, at, at + window).T, *fixed[:2], at, *fixed[2:]]
+
+    of_text = cut_lineage(spans.groupBy(*TEXT).agg(F.collect_set(F.struct("span", "settled", "first", "last")).alias("spans")))
+    texts = docs.select(docs["text"].cast("binary").alias("text"), *_text_key(docs["text"])).join(of_text, TEXT)
+    return texts.select("text", "spans", *TEXT).mapInArrow(
+        lambda batches: _in_batches(tables(batches), names), ", ".join(f"{n} bigint" for n in names))
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """``text_hash, text_check, firsts, lasts``: for each text, the first words of windows that occur more than once.
+
+    ``firsts`` and ``lasts`` bound runs of such first words. The text's key is
+    made of two hashes; texts without a repeat are left out.
+    """
+    places = cut_lineage(_places(docs, window, anchor_words))
+    shared = places.groupBy("anchor").agg(
+        F.sum("copies").alias("n"), (F.min("span") != F.max("span")).alias("differ")).where("n > 1").drop("n")
+    joined = cut_lineage(places.join(cut_lineage(shared), "anchor"))
+    alike, differing = joined.where(~F.col("differ")), joined.where("differ")
+    # Of the texts that hold a span, the one with the smallest hash has it compared run by run.
+    spans = differing.groupBy("span", "span_check").agg(
+        (F.sum("copies") > 1).alias("settled"), F.min("text_hash").alias("teller"))
+    differing = cut_lineage(differing.join(cut_lineage(spans), ["span", "span_check"]))
+    runs = cut_lineage(_runs(docs, differing.where(F.col("text_hash") == F.col("teller")), window))
+    repeated = runs.groupBy("run", "run_check").agg((F.min("span") != F.max("span")).alias("repeated")).where("repeated")
+    single = runs.where("settled = 0").join(cut_lineage(repeated), ["run", "run_check"])
+    found = alike.select(*TEXT, "first", "last").union(
+        differing.where("settled").select(*TEXT, "first", "last")).union(single.select(*TEXT, "first", F.col("first")))
+    ranges = found.groupBy(*TEXT).agg(F.collect_set(F.struct("first", "last")).alias("r"))
+    return ranges.select(*TEXT, F.col("r.first").alias("firsts"), F.col("r.last").alias("lasts"))
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """``doc, n_words, n_removed, kept`` for every row of ``docs`` (column ``text``).
 
     ``doc`` is the whole input row as a struct. Every word inside a run of
     ``window`` words that also starts anywhere else, in this document or
     another, is removed; all runs are judged on the input. ``kept`` has the
     remaining words with single spaces between them. Repeated rows are
-    repeats of each other. A null text has no words.
+    repeats of each other. A null text has no words, and an empty table gives
+    no rows.
     """
-    ranges = cut_lineage(repeated_ranges(docs, window, seed_words))
+    ranges = cut_lineage(repeated_ranges(docs, window, anchor_words))
 
     def cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
         columns = [[], [], []]
@@ -195,7 +210,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
                                           ["n_words", "n_removed", "kept"])
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"),
-                       F.xxhash64(docs["text"]).alias("text_hash"))
+                       *_text_key(docs["text"]))
     result = F.arrow_udf(cut, "n_words bigint, n_removed bigint, kept string").asNondeterministic()
-    rows = rows.join(ranges, "text_hash", "left")
+    rows = rows.join(ranges, TEXT, "left")
     return rows.select("doc", result(F.col("text").cast("binary"), "firsts", "lasts").alias("r")).select("doc", "r.*")

@@ -268,7 +268,23 @@ def test_token_counts_match_the_tokenizer(spark, docs, common):
         for r in table.collect())
 
 
-def test_repeats_match_brute_force(spark, docs):
+def overlapping_passages():
+    """Made-up texts cut from one another at any word, some with a changed word, and one word said over and over."""
+    rng, base = random.Random(6), prose(6, 400).split()
+    texts = []
+    for n in range(60):
+        a, size = rng.randrange(360), rng.randrange(30, 120)
+        part = base[a:a + size]
+        if n % 3 == 0:
+            part[rng.randrange(len(part))] = "changed"
+        texts.append(" ".join(prose(100 + n, rng.randrange(20)).split() + part + prose(200 + n, rng.randrange(20)).split()))
+    return [*texts, "again " * 90, "x " + "again " * 40]
+
+
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_repeats_match_brute_force(spark, docs, overlapping):
+    if overlapping:
+        docs = spark.createDataFrame(list(enumerate(overlapping_passages())), "doc_id bigint, text string")
     rows = docs.collect()
     texts = [words(r.text) for r in rows]
     runs = Counter(tuple(w[i:i + 35]) for w in texts for i in range(len(w) - 34))
@@ -279,6 +295,7 @@ def test_repeats_match_brute_force(spark, docs):
     for table in (docs, docs.repartition(7)):
         got = repeats.remove_repeats(table).select("doc.doc_id", "n_words", "n_removed", "kept")
         assert Counter(map(tuple, got.collect())) == expected
+    assert repeats.remove_repeats(docs.limit(0)).isEmpty()
 
 
 def test_benchmark_leaks_and_changed_parameters(spark):
