@@ -15,7 +15,9 @@ repeats, which are cut out.
 
 Places are never paired with each other. They are grouped by their anchor, span
 or run, and what goes back to them is one row per group. Spans and runs are
-compared by 128-bit hashes.
+compared by two 64-bit hashes, their own and that of their anchor. What later
+steps read again is stored in a column format, in which the many rows of a text
+or span take little room.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, new_work_dir
 
 WINDOW = 35
 ANCHOR_WORDS = 10
@@ -37,7 +39,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KNOWN_WORDS = 1 << 18
 ROWS_AT_ONCE = 1 << 18
-TEXT = ["text_hash", "text_check"]
+TEXT = ["text_hash", "text_bytes"]
 
 
 class WordHashes(dict):
@@ -89,10 +91,10 @@ def anchored_spans(words: np.ndarray, window: int, anchor_words: int) -> tuple[n
 
 
 def _digests(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """128-bit hashes, as two columns, of the words from each of ``firsts`` up to each of ``ends``."""
+    """Hashes of the words from each of ``firsts`` up to each of ``ends``."""
     raw = memoryview(words.tobytes())
-    found = [xxhash.xxh3_128_digest(raw[8 * a:8 * b]) for a, b in zip(firsts.tolist(), ends.tolist())]
-    return np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
+    found = (xxhash.xxh3_64_intdigest(raw[8 * a:8 * b]) for a, b in zip(firsts.tolist(), ends.tolist()))
+    return np.fromiter(found, np.uint64, len(firsts)).view(np.int64)
 
 
 def _in_batches(tables: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -113,12 +115,18 @@ def _in_batches(tables: Iterator[list], names: list[str]) -> Iterator[pa.RecordB
 
 
 def _text_key(text: Column) -> list[Column]:
-    return [F.xxhash64(text).alias(TEXT[0]), F.xxhash64(F.lit(1), text).alias(TEXT[1])]
+    return [F.xxhash64(text).alias(TEXT[0]), F.octet_length(text).cast("bigint").alias(TEXT[1])]
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = f"{new_work_dir(rows.sparkSession, 'repeats')}/rows"
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _places(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """A row for every anchor of every text: its span's hash, first and last window, and the copies of the text."""
-    names = ["anchor", "span", "span_check", *TEXT, "first", "last", "copies"]
+    names = ["anchor", "span", *TEXT, "first", "last", "copies"]
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         known = WordHashes()
@@ -129,15 +137,15 @@ def _places(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
                 if len(anchors):
                     spans = _digests(words, firsts, lasts + window)
                     fixed = [np.full(len(anchors), value) for value in (*key, copies)]
-                    yield [anchors.view(np.int64), *spans.T, *fixed[:2], firsts, lasts, fixed[2]]
+                    yield [anchors.view(np.int64), spans, *fixed[:2], firsts, lasts, fixed[2]]
 
     texts = docs.where(docs["text"].isNotNull()).select(docs["text"].cast("binary"), *_text_key(docs["text"]))
     return texts.mapInArrow(lambda batches: _in_batches(tables(batches), names), ", ".join(f"{n} bigint" for n in names))
 
 
 def _runs(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """``run, run_check, span, settled, first`` and the text's key for every window in ``spans``."""
-    names = ["run", "run_check", "span", "settled", "first", *TEXT]
+    """``anchor, run, span, settled, first`` and the text's key for every window in ``spans``."""
+    names = ["anchor", "run", "span", "settled", "first", *TEXT]
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         known, previous = WordHashes(), None
@@ -148,33 +156,33 @@ def _runs(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                 words, previous = known.of(text), key
                 for span in spans:
                     at = np.arange(span["first"], span["last"] + 1)
-                    fixed = [np.full(len(at), value) for value in (span["span"], int(span["settled"]), *key)]
-                    yield [*_digests(words, at, at + window).T, *fixed[:2], at, *fixed[2:]]
+                    anchor, *fixed = [np.full(len(at), v) for v in (span["anchor"], span["span"], int(span["settled"]), *key)]
+                    yield [anchor, _digests(words, at, at + window), *fixed[:2], at, *fixed[2:]]
 
-    of_text = cut_lineage(spans.groupBy(*TEXT).agg(F.collect_set(F.struct("span", "settled", "first", "last")).alias("spans")))
+    of_text = cut_lineage(spans.groupBy(*TEXT).agg(F.collect_set(F.struct("anchor", "span", "settled", "first", "last")).alias("spans")))
     texts = docs.select(docs["text"].cast("binary").alias("text"), *_text_key(docs["text"])).join(of_text, TEXT)
     return texts.select("text", "spans", *TEXT).mapInArrow(
         lambda batches: _in_batches(tables(batches), names), ", ".join(f"{n} bigint" for n in names))
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """``text_hash, text_check, firsts, lasts``: for each text, the first words of windows that occur more than once.
+    """``text_hash, text_bytes, firsts, lasts``: for each text, the first words of windows that occur more than once.
 
     ``firsts`` and ``lasts`` bound runs of such first words. The text's key is
-    made of two hashes; texts without a repeat are left out.
+    its hash and its size; texts without a repeat are left out.
     """
-    places = cut_lineage(_places(docs, window, anchor_words))
+    places = _stored(_places(docs, window, anchor_words))
     shared = places.groupBy("anchor").agg(
         F.sum("copies").alias("n"), (F.min("span") != F.max("span")).alias("differ")).where("n > 1").drop("n")
-    joined = cut_lineage(places.join(cut_lineage(shared), "anchor"))
+    joined = _stored(places.join(cut_lineage(shared), "anchor"))
     alike, differing = joined.where(~F.col("differ")), joined.where("differ")
     # Of the texts that hold a span, the one with the smallest hash has it compared run by run.
-    spans = differing.groupBy("span", "span_check").agg(
+    spans = differing.groupBy("anchor", "span").agg(
         (F.sum("copies") > 1).alias("settled"), F.min("text_hash").alias("teller"))
-    differing = cut_lineage(differing.join(cut_lineage(spans), ["span", "span_check"]))
-    runs = cut_lineage(_runs(docs, differing.where(F.col("text_hash") == F.col("teller")), window))
-    repeated = runs.groupBy("run", "run_check").agg((F.min("span") != F.max("span")).alias("repeated")).where("repeated")
-    single = runs.where("settled = 0").join(cut_lineage(repeated), ["run", "run_check"])
+    differing = _stored(differing.join(cut_lineage(spans), ["anchor", "span"]))
+    runs = _stored(_runs(docs, differing.where(F.col("text_hash") == F.col("teller")), window))
+    repeated = runs.groupBy("anchor", "run").agg((F.min("span") != F.max("span")).alias("repeated")).where("repeated")
+    single = runs.where("settled = 0").join(cut_lineage(repeated), ["anchor", "run"])
     found = alike.select(*TEXT, "first", "last").union(
         differing.where("settled").select(*TEXT, "first", "last")).union(single.select(*TEXT, "first", F.col("first")))
     ranges = found.groupBy(*TEXT).agg(F.collect_set(F.struct("first", "last")).alias("r"))
@@ -209,8 +217,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor_words: int = AN
         return pa.StructArray.from_arrays([pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.binary()).cast(pa.string())],
                                           ["n_words", "n_removed", "kept"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"),
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
                        *_text_key(docs["text"]))
     result = F.arrow_udf(cut, "n_words bigint, n_removed bigint, kept string").asNondeterministic()
     rows = rows.join(ranges, TEXT, "left")
-    return rows.select("doc", result(F.col("text").cast("binary"), "firsts", "lasts").alias("r")).select("doc", "r.*")
+    return rows.select("doc", result(F.col("doc.text").cast("binary"), "firsts", "lasts").alias("r")).select("doc", "r.*")
