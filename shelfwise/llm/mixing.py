@@ -89,8 +89,8 @@ def _overlap(start: Column, size: Column, end: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeat: int = 2,
-        block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """What the mix takes of each document: ``doc, size, source_size, target, first_pass, second_pass``.
+        block_words: int = BLOCK_WORDS, seed: int = SEED, shards: int = 1) -> DataFrame:
+    """What the mix takes of each document: ``doc, size, source_size, target, first_pass, second_pass, pieces``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``doc`` is the whole
     input row as a struct, so its columns cannot clash. ``first_pass`` counts
@@ -99,6 +99,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     differ from its target by less than a block. Null and wordless texts have
     size 0 and are never taken; equal rows may be taken differently only when
     the end of the mix falls among them. ``max_repeat`` is 1 or 2.
+
+    ``pieces`` tells which output shard the words go to, as an array of
+    ``shard, words``. A source's blocks fill its quota in the first shard, then
+    that in the next, so every shard is mixed to the weights. A document is in
+    more than one shard where a quota ends inside it or it is taken twice.
     """
     if max_repeat not in (1, 2):
         raise ValueError("max_repeat must be 1 or 2")
@@ -109,23 +114,36 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     rows = rows.withColumn("slice", F.pmod("place", F.lit(slices)))
     cells = cut_lineage(rows.groupBy("source", "slice").agg(F.sum("size").cast("bigint").alias("size")))
     targets = cut_lineage(source_targets(cells, weights, share, max_repeat))
-    quota = block_quotas(targets, block_words).groupBy("source").agg(
-        (F.sum("blocks") * block_words).alias("quota"))
+    quota = block_quotas(targets, block_words, shards).groupBy("source").agg(
+        (F.sum("blocks") * block_words).alias("quota"),
+        F.array_sort(F.collect_list(F.struct("shard", (F.col("blocks") * block_words).alias("words")))).alias("by_shard"))
+    # Where each shard's part of the source's stream begins and ends.
+    end = lambda shard: F.aggregate(F.slice("by_shard", 1, shard + 1), F.lit(0).cast("bigint"), lambda sum_, s: sum_ + s["words"])
+    parts = F.transform("by_shard", lambda s: F.struct(
+        s["shard"].alias("shard"), (end(s["shard"]) - s["words"]).alias("begin"), end(s["shard"]).alias("end")))
+    quota = quota.select("source", "quota", parts.alias("parts"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
     plan = targets.alias("t").join(quota.alias("q"), F.col("t.source").eqNullSafe(F.col("q.source")), "left")
-    plan = plan.select("t.*", F.coalesce("quota", F.lit(0)).alias("quota"))
+    plan = plan.select("t.*", F.coalesce("quota", F.lit(0)).alias("quota"), "parts")
     cells = cells.select("source", "slice", before.alias("offset")).alias("c")
     cells = cells.join(plan.alias("p"), F.col("c.source").eqNullSafe(F.col("p.source")))
     cells = cut_lineage(cells.select(F.col("c.source").alias("cell_source"), F.col("slice").alias("cell_slice"),
-                                     "offset", "source_size", "target", "quota"))
+                                     "offset", "source_size", "target", "quota", "parts"))
     inside = Window.partitionBy("source", "slice").orderBy("place", "size")
     start = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rows = rows.withColumn("start", start).join(
         cells, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("slice") == F.col("cell_slice")))
     at = F.col("start") + F.col("offset")
     again = _overlap(at + F.col("source_size"), F.col("size"), F.col("quota")) if max_repeat > 1 else F.lit(0).cast("bigint")
-    return rows.select("doc", "size", "source_size", "target",
-                       _overlap(at, F.col("size"), F.col("quota")).alias("first_pass"), again.alias("second_pass"))
+
+    def words_in(part: Column) -> Column:
+        passes = [at] if max_repeat == 1 else [at, at + F.col("source_size")]
+        return sum((_overlap(p, F.col("size"), part["end"]) - _overlap(p, F.col("size"), part["begin"]) for p in passes), F.lit(0))
+
+    pieces = F.filter(F.transform(F.coalesce("parts", F.array()), lambda part: F.struct(
+        part["shard"].alias("shard"), words_in(part).cast("bigint").alias("words"))), lambda piece: piece["words"] > 0)
+    return rows.select("doc", "size", "source_size", "target", _overlap(at, F.col("size"), F.col("quota")).alias("first_pass"),
+                       again.alias("second_pass"), pieces.alias("pieces"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
+MIX_SHARDS = 8
 HELD_OUT = 2
 
 
@@ -30,10 +31,11 @@ def tokenizer_file(name: str) -> bytes:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of the sources with weights 5, 2 and 1 takes."""
+    """How many words of each document a mix of the sources with weights 5, 2 and 1 takes, and for which of its shards."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     taken = F.col("first_pass") + F.col("second_pass")
-    return mixing.mix(docs).select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mixing.mix(docs, shards=MIX_SHARDS).select(
+        "doc.doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ separator. A gzip member ends with its content's length in four bytes, lowest
 first; records are kept below 16 MiB, so the last byte is always zero, and that
 zero is the separator. The files are therefore plain sequences of gzip members.
 Longer payloads are split into continuation records, as the format provides.
+Records are handed to the writer in packs of a few MB and a file takes a fixed
+number of packs, so archives are bounded by bytes, however large the pages are.
 
 Reading is sequential: each member is inflated piece by piece, the record's
 head is parsed, its block is framed by Content-Length, and the digests are
@@ -30,6 +32,8 @@ from shelfwise.session import cut_lineage, new_work_dir
 
 SEGMENT_BYTES = 15 << 20
 PIECE = 1 << 16
+PACK_BYTES = 4 << 20
+PACKS_PER_FILE = 16
 SEPARATOR = "\x00"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -142,14 +146,16 @@ def _page(fields: dict[str, str], block: bytes) -> dict:
             "payload": None if revisit else payload}
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, records_per_file: int = 5_000) -> None:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, pack_bytes: int = PACK_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) into new archives under ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the largest page_id keeps the payload and the others become
     revisits of it; of repeated rows with that id, one keeps it. A null html
     is an empty payload, a null page_id counts as the smallest, and a null url
-    is left out. An empty table gives a folder without records.
+    is left out. An empty table gives a folder without records. A file holds
+    at most ``PACKS_PER_FILE`` packs, each of less than ``pack_bytes`` bytes
+    and one more page.
     """
     payload = F.coalesce(pages["html"].cast("binary"), F.lit(b""))
     rows = pages.select(pages["page_id"].cast("bigint").alias("page_id"), pages["url"].alias("url"),
@@ -173,13 +179,23 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, re
             "keeper.page_id", "keeper.url", "payload", F.col("copy") > 1, F.col("keeper.page_id")))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = bytearray()
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([bytes(pack[:-1])], pa.binary())], ["value"])
+
         for batch in batches:
-            packed = [record_members(**r)[:-1] for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
+            for at in range(batch.num_rows):
+                pack += record_members(**batch.slice(at, 1).to_pylist()[0])
+                if len(pack) >= pack_bytes:
+                    yield row()
+                    pack.clear()
+        if pack:
+            yield row()
 
     records = records.mapInArrow(members, "value binary")
     records.select(F.col("value").cast("string")).write.options(
-        lineSep=SEPARATOR, encoding="ISO-8859-1", maxRecordsPerFile=records_per_file).text(folder)
+        lineSep=SEPARATOR, encoding="ISO-8859-1", maxRecordsPerFile=PACKS_PER_FILE).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,19 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs):
     assert sum(len(words(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_every_shard_is_mixed_to_the_weights(spark):
+    docs = spark.createDataFrame([(i, prose(i, 1 + i % 50), "abc"[i % 7 % 3]) for i in range(300)], "doc_id bigint, text string, source string")
+    rows = mixing.mix(docs, block_words=4, shards=5).collect()
+    assert all(sum(p.words for p in r.pieces) == r.first_pass + r.second_pass for r in rows)
+    targets = {r.doc.source: r.target for r in rows}
+    got = Counter()
+    for r in rows:
+        for piece in r.pieces:
+            got[r.doc.source, piece.shard] += piece.words
+    assert {shard for _, shard in got} == set(range(5))
+    assert all(abs(got[source, shard] - target / 5) <= 8 for source, target in targets.items() for shard in range(5))
+
+
 def test_block_quotas_follow_highest_quotients(spark):
     targets = {"a": 503.0, "b": 211.0, "c": 97.0, "d": 3.0, "e": 0.0}
     quotas = mixing.block_quotas(spark.createDataFrame(list(targets.items()), "source string, target double"), 10, 4)
@@ -160,6 +173,15 @@ def test_archives_round_trip(spark):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    pages = spark.createDataFrame([(i, None, prose(i, 400)) for i in range(200)], "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{tmp_path}/archives", pack_bytes=2000)
+    sizes = [f.stat().st_size for f in (tmp_path / "archives").glob("part-*")]
+    assert len(sizes) > 3 and max(sizes) < warc.PACKS_PER_FILE * 4000
+    assert {(r.page_id, r.payload.decode()) for r in warc.read_archives(spark, f"{tmp_path}/archives").collect()} == {
+        (r.page_id, r.html) for r in pages.collect()}
+
+
 def test_long_records_are_joined_and_damage_is_found():
     payload = random.Random(1).randbytes(5000)
     archive = warc.record_members(1, "u", payload, segment_bytes=700) + warc.record_members(2, "v", b"x")
