@@ -156,7 +156,7 @@ def co_liked_lists(anchors: DataFrame, likes: DataFrame, anchor_cols: Sequence[s
     titles = cut_lineage(likes.select("book_id", "title").distinct().withColumn("_nth", F.row_number().over(by_title)))
     liked = likes.join(titles, ["book_id", "title"]).groupBy("user_id", "book_id", "_nth").agg(
         F.sum(F.col("rating").cast("double")).alias("_sum"), F.count("rating").alias("_cnt"))
-    pairs = pairs_in_blocks(anchors, liked, "user_id", anchor_cols, slice_size).where(F.col("book_id") != F.col(exclude_col))
+    pairs = pairs_in_blocks(anchors, liked, "user_id", anchor_cols, slice_size=slice_size).where(F.col("book_id") != F.col(exclude_col))
     groups = pairs.groupBy("block", *anchor_cols, "book_id", "_nth").agg(
         F.count(F.lit(1)).alias("rated_by_users"), (F.sum("_sum") / F.sum("_cnt")).alias("avg_rating"))
     order = [F.desc("rated_by_users"), F.desc("avg_rating"), F.asc("book_id"), F.asc("_nth")]
@@ -389,18 +389,23 @@ def searches_followed_by_ratings(searches: DataFrame, search_users: DataFrame, e
     ``explicit`` holds typed rating lines, ``titles`` one title per ISBN. One
     row per search with ``n_ratings`` (repeated lines counted), ``n_isbns``
     and the earliest such rating; zeros and NULLs if none follows. Each distinct
-    query is matched with the titles once; its searches then meet only ratings
-    of the same user and a matching ISBN. Joined tables are stored first, so
-    that Spark can split a heavy user or a popular query.
+    query is matched with the titles once, and from there on only titles that
+    the searching user has rated count: a search never meets all the books that
+    match it. Joined tables are stored first, so that Spark can split a heavy
+    user or a popular query.
     """
     signed = classify_searches(searches).where("status = 'valid'").join(
         search_users.where("user_id IS NOT NULL"), "search_id")
     signed = cut_lineage(signed.select("search_id", "user_id", "q", "searched_at"))
     titles = cut_lineage(titles.select("isbn", "title"))
-    matches = match_titles(signed.select("q").distinct(), titles.select("title").distinct())
-    matches = cut_lineage(matches.join(titles, "title").select("q", "isbn"))
-    rated = explicit.where("rated_at IS NOT NULL").select("seq", "user_id", "isbn", "rated_at")
-    later = signed.join(matches, "q").join(rated, ["user_id", "isbn"]).where(F.col("rated_at") > F.col("searched_at"))
+    matches = cut_lineage(match_titles(signed.select("q").distinct(), titles.select("title").distinct()).select("q", "title"))
+    rated = explicit.where("rated_at IS NOT NULL").select("seq", "user_id", "isbn", "rated_at").join(
+        cut_lineage(signed.select("user_id").distinct()), "user_id", "left_semi")
+    rated = cut_lineage(rated.join(titles, "isbn"))
+    sought = rated.select("user_id", "title").distinct().join(matches, "title").join(
+        cut_lineage(signed.select("user_id", "q").distinct()), ["user_id", "q"])
+    later = signed.join(cut_lineage(sought), ["user_id", "q"]).join(rated, ["user_id", "title"]).where(
+        F.col("rated_at") > F.col("searched_at"))
     found = later.groupBy("search_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("isbn").alias("n_isbns"),
         F.min(F.struct("rated_at", "seq", "isbn")).alias("first"))

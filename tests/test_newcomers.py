@@ -90,3 +90,19 @@ def test_searches_followed_by_ratings_by_hand(spark):
     found = {r.search_id: tuple(r)[1:] for r in
              search.searches_followed_by_ratings(searches, users, explicit, titles).collect()}
     assert found == {1: (7, 3, 2, "a", day(6)), 4: (7, 1, 1, "c", day(7)), 6: (7, 0, 0, None, None)}
+
+
+def test_a_search_meets_only_books_that_its_user_rated(spark, monkeypatch):
+    """Made-up log: 50 searches of one user match 500 books, one of which that user has rated."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    titles = spark.createDataFrame([(f"b{i}", "The Harbor") for i in range(500)], "isbn string, title string")
+    searches = spark.createDataFrame([(n, "harbor", day(1)) for n in range(50)], "search_id bigint, query string, searched_at timestamp")
+    users = spark.createDataFrame([(n, 7) for n in range(50)], "search_id bigint, user_id bigint")
+    explicit = spark.createDataFrame([(1, 7, "b3", day(2)), (2, 8, "b4", day(2))], "seq bigint, user_id bigint, isbn string, rated_at timestamp")
+    stored = []
+    keep = search.cut_lineage
+    monkeypatch.setattr(search, "cut_lineage", lambda df: stored.append(keep(df)) or stored[-1])
+    found = search.searches_followed_by_ratings(searches, users, explicit, titles).collect()
+    assert {tuple(r)[1:5] for r in found} == {(7, 1, 1, "b3")} and len(found) == 50
+    # Only the titles themselves are that many, never the books matched by a search.
+    assert sorted(df.count() for df in stored)[-2] <= 50
