@@ -30,6 +30,7 @@ def test_similar_readers_are_exact_and_nearly_complete(spark):
     similar = readers.similar_readers(liked).persist()
     found = {(r.user_id, r.other_user_id): (r.n_shared, r.similarity) for r in similar.collect()}
     assert found.items() <= want.items() and len(found) == similar.count() >= 0.9 * len(want)
+    assert found == want
     measured = readers.found_share(liked, similar, one_in=1).first()
     assert (measured.n_pairs, measured.n_found) == (len(want), len(found))
 
