@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,23 @@ def rating_cube(explicit: DataFrame) -> DataFrame:
 
     A level that is summed over is null and its flag ``all_years``,
     ``all_ratings`` or ``all_isbns`` is true; lines without a time have the year
-    null and the flag false. A user's lines are counted together before they
-    are passed on to the eight groupings.
+    null and the flag false. A user's lines are counted together first, and each
+    of the eight groupings is formed by itself: no task holds the users of all
+    groupings at once.
     """
     lines = explicit.select(F.year(_utc_date("rated_at")).alias("year"), "rating", "isbn", "user_id")
-    lines = lines.groupBy(*LEVELS, "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return lines.cube(*LEVELS).agg(
-        *[(F.grouping(c) == 1).alias(f"all_{c}s") for c in LEVELS],
-        F.sum("n").alias("n_lines"), F.countDistinct("user_id").alias("n_users"))
+    lines = cut_lineage(lines.groupBy(*LEVELS, "user_id").agg(F.count(F.lit(1)).alias("n")))
+    kinds = dict(lines.dtypes)
+
+    def grouping(kept: tuple[str, ...]) -> DataFrame:
+        per_user = lines.groupBy(*kept, "user_id").agg(F.sum("n").alias("n"))
+        groups = per_user.groupBy(*kept).agg(F.sum("n").alias("n_lines"), F.count("user_id").alias("n_users"))
+        return groups.where("n_lines IS NOT NULL").select(
+            *[F.col(c) if c in kept else F.lit(None).cast(kinds[c]).alias(c) for c in LEVELS],
+            *[F.lit(c not in kept).alias(f"all_{c}s") for c in LEVELS], "n_lines", "n_users")
+
+    kept = [c for size in range(len(LEVELS) + 1) for c in combinations(LEVELS, size)]
+    return reduce(DataFrame.unionByName, map(grouping, kept))
 
 
 def daily_raters(explicit: DataFrame) -> DataFrame:

@@ -66,3 +66,9 @@ def test_results_do_not_depend_on_session_settings(spark, data_root):
         finally:
             spark.conf.set(key, before)
         assert problem is None, (key, problem)
+
+
+def test_cube_does_not_hold_the_users_of_all_groupings_at_once(spark, data_root):
+    """Rows repeated for every grouping would all be counted in the same task."""
+    plan = preparation.rating_cube(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
