@@ -35,6 +35,11 @@ END_OF_TEXT = 50256
 SEPARATOR = b"\xff\xff"
 SEQUENCE_TOKENS = 1024
 ROWS_PER_SHARD = 8192
+
+# Shards are written in so many rounds. With this setting Spark drops what a round has shuffled when the round ends.
+WRITE_ROUNDS = 3
+DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 ROUNDS = 4
 ROUND_KEYS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 
@@ -106,7 +111,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks: bytes, key: int =
     """Write the sequences of ``docs`` under ``folder`` in the order that ``key`` gives; returns their number.
 
     The packed sequences are stored first, so the numbers stay fixed if a task
-    has to run again. Part file ``s`` is shard ``s``.
+    has to run again. Part file ``s`` is shard ``s``. Shards are written in
+    rounds, so that only a part of the sequences is held shuffled at a time.
     """
     spark = docs.sparkSession
     stored = f"{new_work_dir(spark, 'sequences')}/packed"
@@ -123,10 +129,18 @@ def write_training_order(docs: DataFrame, folder: str, ranks: bytes, key: int =
     slot = F.arrow_udf(slots, "bigint").asNondeterministic()(F.col("before") + F.col("nth"))
     # One small row per input partition, so the sequences need not move to be numbered.
     placed = rows.join(F.broadcast(parts), "part").select(slot.alias("slot"), "tokens")
-    shard = F.floor(F.col("slot") / rows_per_shard).cast("int")
-    ordered = placed.repartitionById(max(1, -(-total // rows_per_shard)), shard).sortWithinPartitions("slot")
-    ordered.select(F.col("tokens").cast("string").alias("value")).write.options(
-        lineSep=SEPARATOR.decode("latin-1"), encoding="ISO-8859-1").text(folder)
+    placed = placed.withColumn("shard", F.floor(F.col("slot") / rows_per_shard).cast("int"))
+    n_shards = max(1, -(-total // rows_per_shard))
+    before = spark.conf.get(DROP_SHUFFLED)
+    spark.conf.set(DROP_SHUFFLED, "true")
+    try:
+        for nth in range(min(WRITE_ROUNDS, n_shards)):
+            now = placed.where(F.col("shard") % WRITE_ROUNDS == nth)
+            ordered = now.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("slot")
+            ordered.select(F.col("tokens").cast("string").alias("value")).write.mode("append" if nth else "error").options(
+                lineSep=SEPARATOR.decode("latin-1"), encoding="ISO-8859-1").text(folder)
+    finally:
+        spark.conf.set(DROP_SHUFFLED, before)
     return total
 
 

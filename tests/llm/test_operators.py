@@ -277,6 +277,22 @@ def test_long_documents_have_one_end(spark, tmp_path):
     assert set(tokens[len(expected):]) <= {training_order.END_OF_TEXT} and len(tokens) - len(expected) < 64
 
 
+def test_training_order_keeps_no_shuffled_sequences(spark, tmp_path):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+        found = set()
+        while files.hasNext():
+            found.add(files.next().getPath())
+        return {f for f in found if os.path.basename(f).startswith("shuffle_")}
+
+    ranks, earlier = queries.tokenizer_file("byte_bpe_50k.tiktoken"), shuffled()
+    docs = spark.createDataFrame([(prose(n, 2000),) for n in range(60)], "text string")
+    total = training_order.write_training_order(docs, str(tmp_path / "shards"), ranks, sequence_tokens=64, rows_per_shard=512)
+    assert total > 5 * 512
+    left = sum(os.path.getsize(f) for f in shuffled() - earlier if os.path.exists(f))
+    assert left < 0.1 * 2 * 64 * total
+
+
 @pytest.mark.parametrize("common", [5, 1 << 17])
 def test_token_counts_match_the_tokenizer(spark, docs, common):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
